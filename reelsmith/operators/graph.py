@@ -1,0 +1,180 @@
+"""Graph algorithms on edge tables. Each iteration ends in a table on shared storage, which cuts lineage."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelsmith.runtime import materialize, run_together, scratch_path, shuffle_partitions, splittable, write_and_read
+
+# A task contracts about this many edges at a time.
+LOCAL_EDGES = 1_000_000
+
+# A node with more links than this has them split over several tasks.
+SHARD_LINKS = 100_000
+
+
+def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest number connected to each."""
+    root = np.arange(size)
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
+def _label_edges(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Label each node of some edges with the lowest-lot node that these edges connect it to."""
+    edges = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    lots = np.empty(len(ends.dictionary), np.int64)
+    lots[codes] = np.concatenate([edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()])
+    by_lot = np.argsort(lots)
+    root = _roots(*np.split(np.argsort(by_lot)[codes], 2), len(lots))
+    nodes = ends.dictionary.take(by_lot)
+    return pa.record_batch({"node": nodes, "label": nodes.take(root), "lot": lots[by_lot][root]})
+
+
+def _local_labels(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
+    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= local_edges:
+                yield _label_edges(held)
+                held = []
+        if held:
+            yield _label_edges(held)
+
+    id_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        .hint("rebalance", "a")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_lot", f"xxhash64({seed}, b) AS b_lot")
+        .mapInArrow(label_partition, f"node {id_type}, label {id_type}, lot bigint")
+    )
+
+
+def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+    """For each ``node`` of the edges ``a``–``b``, a ``component``: one of the nodes connected to it.
+
+    Each task contracts the neighbourhoods that it is dealt. A node that gets different labels from
+    different tasks joins those labels in the next, smaller graph. Labels are drawn by lot, so the
+    graph shrinks by a constant factor per pass even along chains.
+    """
+    passes = []
+    for seed in count():
+        labels = materialize(_local_labels(edges, seed, local_edges), "labels")
+        leaders = splittable(labels.groupBy("node").agg(F.expr("min(struct(lot, label)).label AS component")))
+        passes.append(leaders)
+        joined = labels.join(leaders, "node").where("label != component").selectExpr("label AS a", "component AS b")
+        edges = materialize(joined.distinct(), "edges")
+        if edges.isEmpty():
+            break
+
+    components = passes.pop()
+    for leaders in reversed(passes):
+        outer = materialize(components, "components").toDF("component", "outer")
+        components = leaders.join(outer, "component", "left").selectExpr("node", "nvl(outer, component) AS component")
+    return splittable(components)
+
+
+def name_groups(members: DataFrame, edges: DataFrame, id_column: str) -> DataFrame:
+    """Add ``group_id``, the smallest id in a member's component, and ``group_size`` to rows with a ``node``."""
+    placed = members.join(connected_components(edges), "node", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")).drop("node"), "placed")
+    groups = placed.groupBy("component").agg(F.min(id_column).alias("group_id"), F.count("*").alias("group_size"))
+    return placed.join(splittable(groups), "component").drop("component")
+
+
+class Network:
+    """People joined through works, ready to be walked many times without shuffling the links again.
+
+    Walks go from person to work to person, so a cast costs its size and not its pairs. The links are
+    cached once per direction, partitioned by their source; those of a hub are split into shards. Use
+    it in a ``with`` block, which releases the cache.
+    """
+
+    def __init__(self, links: DataFrame, shard_links: int = SHARD_LINKS):
+        """``links`` are distinct rows of ``person`` and ``work``."""
+        self._spark = links.sparkSession
+        links = materialize(links, "links")
+
+        def numbered(side: str) -> tuple[DataFrame, int, int]:
+            nodes = links.groupBy(side).agg(F.count("*").alias("degree"))
+            nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), side)
+            return nodes, *nodes.selectExpr("count(*)", "nvl(max(degree), 0)").first()
+
+        people, works = run_together(self._spark, [lambda: numbered("person"), lambda: numbered("work")])
+        self._people, self._person_count, _ = people
+        self._shards = f"int(ceil(degree / {shard_links}))" if max(people[2], works[2]) > shard_links else None
+        for side, nodes in (("person", people[0]), ("work", works[0])):
+            links = links.join(nodes, side).withColumn(side, F.struct("node", "degree")).drop("node", "degree")
+        links = materialize(links, "numbered-links")
+        self._to_works = self._direction(links, "person", "work")
+        self._to_people = self._direction(links, "work", "person")
+
+    def __enter__(self) -> Network:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._to_works.unpersist()
+        self._to_people.unpersist()
+
+    @property
+    def _keys(self) -> list[str]:
+        return ["node", "shard"] if self._shards else ["node"]
+
+    def _direction(self, links: DataFrame, source: str, target: str) -> DataFrame:
+        rows = links.selectExpr(f"{source}.*", f"{target}.node AS target", f"{target}.degree AS target_degree")
+        if self._shards:
+            rows = rows.withColumn("shard", F.expr(f"pmod(hash(target), {self._shards})"))
+        partitioned = rows.drop("degree").repartition(shuffle_partitions(self._spark), *self._keys)
+        return partitioned.sortWithinPartitions(*self._keys).persist()
+
+    def _hop(self, nodes: DataFrame, direction: DataFrame) -> DataFrame:
+        """The neighbours of some nodes, each with the ``score`` it gets when all share theirs equally."""
+        if self._shards:
+            nodes = nodes.selectExpr("*", f"explode(sequence(0, {self._shards} - 1)) AS shard")
+        return (
+            direction.join(nodes.hint("merge"), self._keys)
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr("max(target_degree) AS degree"), F.expr("sum(score / degree) AS score"))
+        )
+
+    def _step(self, people: DataFrame) -> DataFrame:
+        return self._hop(self._hop(people, self._to_works), self._to_people)
+
+    def distances(self, sources: DataFrame) -> DataFrame:
+        """The ``distance`` in shared works of each ``person`` who can be reached from the sources."""
+        folder = scratch_path(self._spark, "distances")
+        reached = self._people.join(sources, "person", "left_semi")
+        previous = reached.select("node").limit(0)
+        for distance in count():
+            frontier = write_and_read(reached.select("node", "degree"), f"{folder}/distance={distance}")
+            if frontier.isEmpty():
+                break
+            # A step can lead back to the last two levels only, so older ones need not be read.
+            seen = frontier.select("node").union(previous)
+            reached = self._step(frontier.withColumn("score", F.lit(1.0))).join(seen, "node", "left_anti")
+            previous = frontier.select("node")
+        levels = self._spark.read.schema("node bigint, distance int").parquet(folder)
+        return self._people.join(levels, "node").select("person", "distance")
+
+    def influence(self, steps: int, damping: float, steps_per_table: int = 4) -> DataFrame:
+        """The PageRank ``score`` of each ``person`` after a fixed number of steps. Scores add up to 1."""
+        share = 1 / max(self._person_count, 1)
+        damped = F.lit((1 - damping) * share) + F.col("score") * damping
+        scores = self._people.select("node", "degree", F.lit(share).alias("score"))
+        for step in range(1, steps + 1):
+            scores = self._step(scores).withColumn("score", damped)
+            if step % steps_per_table == 0 or step == steps:
+                scores = materialize(scores, "scores")
+        return self._people.join(scores, "node").select("person", "score")
