@@ -57,8 +57,9 @@ def split_cells(record: Column | str) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """A cell without its enclosing quotes, and with doubled quotes made single."""
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    """A cell without its enclosing quotes, doubled quotes made single. Text after the closing quote stays."""
+    up_to_next_quote = r'(?s)\G(?:\A")?+([^"]*+)"("|.*+)'
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, up_to_next_quote, "$1$2")).otherwise(cell)
 
 
 def column_name(cell: Column) -> Column:

@@ -166,7 +166,8 @@ class Network:
             reached = self._step(frontier.withColumn("score", F.lit(1.0))).join(seen, "node", "left_anti")
             previous = frontier.select("node")
         levels = self._spark.read.schema("node bigint, distance int").parquet(folder)
-        return self._people.join(levels, "node").select("person", "distance")
+        others = self._people.join(levels.where("distance > 0"), "node").select("person", "distance")
+        return others.union(sources.selectExpr("person", "0"))
 
     def influence(self, steps: int, damping: float, steps_per_table: int = 4) -> DataFrame:
         """The PageRank ``score`` of each ``person`` after a fixed number of steps. Scores add up to 1."""
