@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsmith.functions.text import strip
-
 # What a director or cast reads as when its label is absent.
 UNKNOWN_CREDIT = "Unknown"
 
@@ -31,8 +29,8 @@ def _any_of(labels: tuple[str, ...]) -> str:
 
 def _credit(credits: Column | str, pattern: str) -> Column:
     # The captured text begins with the label's colon, which tells an empty credit from an absent one.
-    found = F.regexp_extract(credits, f"(?ius){pattern}", 1)
-    return F.when(found != "", strip(F.substr(found, F.lit(2)))).otherwise(UNKNOWN_CREDIT)
+    found = F.nullif(F.regexp_extract(credits, f"(?ius){pattern}", 1), F.lit(""))
+    return F.coalesce(F.trim(F.substr(found, F.lit(2))), F.lit(UNKNOWN_CREDIT))
 
 
 def director_credit(credits: Column | str, labels: CreditLabels = CreditLabels()) -> Column:
@@ -41,5 +39,5 @@ def director_credit(credits: Column | str, labels: CreditLabels = CreditLabels()
 
 
 def cast_credit(credits: Column | str, labels: CreditLabels = CreditLabels()) -> Column:
-    """All text after the first cast label."""
+    """All text after the first cast label, in credits with collapsed white space."""
     return _credit(credits, f"{_any_of(labels.cast)}(:.*)")

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to a whole folder and quietly mends broken records. Deliveries
 each have a header of their own and must be refused when broken, so they are cut up here instead.
-All quantifiers are possessive: matching takes linear time and constant stack for cells of any size.
+Nothing is matched twice: matching takes linear time and constant stack for cells of any size.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ MISSING_MARKERS = (
     "null",
 )
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?>[^"]+|"")*+"'
+_CELL = rf'(?:{_QUOTED}|(?!"))(?>[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_NEXT_RECORD = rf"\G(?:\A﻿)?+(?: *+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.++))"
+_NEXT_RECORD = rf"\G(?:\A﻿)?+(?: *+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.+))"
 
 
 def split_records(text: Column | str) -> Column:
@@ -53,7 +53,7 @@ def first_record(lines: Column | str) -> Column:
 
 def split_cells(record: Column | str) -> Column:
     """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G((?:{_QUOTED})?+[^,]*+),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G((?:{_QUOTED})?+[^,]*),"), 1)
 
 
 def unquote(cell: Column) -> Column:

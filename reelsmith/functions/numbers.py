@@ -29,7 +29,7 @@ def whole_number(text: Column) -> Column:
 def lenient_number(text: Column | str) -> Column:
     """The number left when all but digits, points and minus signs is removed. Units are not scaled."""
     kept = F.regexp_replace(text, r"[^0-9.\-]+", "")
-    return F.when(kept.rlike(rf"\A-?{_DIGITS}\z"), kept.try_cast("double"))
+    return F.regexp_substr(kept, F.lit(rf"\A-?{_DIGITS}\z")).try_cast("double")
 
 
 def nan_to_null(value: Column | str) -> Column:

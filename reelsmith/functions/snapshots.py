@@ -30,15 +30,18 @@ def to_snapshot() -> Column:
     return F.to_json(F.expr(f"named_struct({fields})"), {"ignoreNullFields": "false"})
 
 
-def parse_whole_json(text: Column | str) -> Column:
-    """A variant if the whole text is one JSON value, otherwise null.
+def parse_marked(text: Column | str) -> Column:
+    """Parse a text as the first element of a JSON array that ends in a mark.
 
-    Spark's parser ignores whatever follows the first value. Inside an array, before a known last
-    element, such trailing text does not go unnoticed.
+    Spark's parser ignores whatever follows a complete value. The mark brings such text to light.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def marked_value(parsed: str, data_type: str) -> Column:
+    """The value from :func:`parse_marked`; null unless the whole text was one JSON value."""
+    complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+    return F.when(complete, F.try_variant_get(parsed, "$[0]", data_type))
 
 
 def _typed_field(snapshot: Column | str, key: str, json_types: str, data_type: str) -> Column:

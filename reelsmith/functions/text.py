@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ _WINDOWS_BYTES = bytes(byte for byte in range(0x80, 0xA0) if byte not in (0x81,
 _WINDOWS_CHARACTERS = _WINDOWS_BYTES.decode("cp1252")
 
 
+def string_literal(text: str) -> str:
+    """A text quoted for use in Spark SQL."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
 def strip(text: Column | str) -> Column:
     """Remove white space of every script from both ends. Spark's ``trim`` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -35,16 +42,24 @@ def replace_white_space(text: Column | str, replacement: str = " ") -> Column:
     return F.regexp_replace(text, f"[{_SPACE}]+", replacement)
 
 
-def split_list(text: Column | str, delimiters: str = LIST_DELIMITERS) -> Column:
-    """The stripped, non-empty pieces of a list, in order and with repeats. Null gives no pieces."""
+def split_list(text: Column | str, delimiters: str = LIST_DELIMITERS, blank_out: tuple[str, ...] = ()) -> Column:
+    """The stripped, non-empty pieces of a list, in order and with repeats. Null gives no pieces.
+
+    A piece that is one of the words ``blank_out``, in any letter case, keeps its place as ``''``.
+    """
     escaped = "".join(rf"\x{{{ord(delimiter):x}}}" for delimiter in delimiters)
     edge = f"[^{escaped}{_SPACE}]"
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{edge}(?:[^{escaped}]*{edge})?"), 0)
+    piece = f"({edge}(?:[^{escaped}]*{edge})?)"
+    if blank_out:
+        piece = rf"(?iu:{'|'.join(map(re.escape, blank_out))})[{_SPACE}]*+(?![^{escaped}])|{piece}"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(piece), 1)
 
 
 def repair_encoding(text: Column) -> Column:
     """Undo UTF-8 that was misread as Windows-1252. Text that cannot have come about so stays."""
-    misread = (F.octet_length(text) > F.length(text)) & ~text.rlike(rf"[^\x00-\x7f\xa0-\xff{_WINDOWS_CHARACTERS}]")
+    # The cheap tests come first: some character beyond ASCII, and one that could begin a UTF-8 sequence.
+    suspect = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\xc2-\xf4][^\x00-\x7f]")
+    misread = suspect & ~text.rlike(rf"[^\x00-\x7f](?<![\xa0-\xff{_WINDOWS_CHARACTERS}])")
     original_bytes = F.encode(F.translate(text, _WINDOWS_CHARACTERS, _WINDOWS_BYTES.decode("latin-1")), "ISO-8859-1")
     return F.coalesce(F.when(misread, F.try_validate_utf8(original_bytes.cast("string"))), text)
 

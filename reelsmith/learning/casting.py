@@ -1,109 +1,145 @@
 """New actors for each director, from the circles in which people work.
 
-Label propagation (Raghavan, Albert and Kumara, 2007) puts each director in a circle. An actor's score
-is how often the directors of that circle cast them, or how often all directors do if that is more.
-Every step is linear in the past pairs: no director is compared with all actors or with other directors.
+Label propagation (Raghavan, Albert and Kumara, 2007) puts directors in circles. A director is offered
+their circle's regulars and the catalog's stars, scored by how often they are cast there per director.
+All other actors follow with negative scores, newcomers first.
+
+The directors of a movie are never paired with its whole cast: in learning, one of them stands for
+the team, and past collaborations are looked up only for the actors on offer.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelsmith.learning.split import TRAINING_END, is_older
-from reelsmith.model import ACTOR, DIRECTOR, Catalog, union_all
-from reelsmith.runtime import materialize, shuffle_partitions, splittable
+from reelsmith.model import ACTOR, DIRECTOR, Catalog
+from reelsmith.runtime import materialize, run_together, shuffle_partitions, splittable, spread
 
 PROPAGATION_STEPS = 3
 
-# A circle's rates are damped as if it had this many idle directors more.
+# How many actors count as the regulars of a circle, and as the stars of the catalog.
+REGULARS = 30
+
+# Casting rates are damped as if there were this many idle directors more.
 PRIOR_DIRECTORS = 2
 
 _PAIR = ["director_id", "actor_id"]
 
 
-def _pairs(catalog: Catalog, movies: DataFrame) -> DataFrame:
-    directed = catalog.named_links(DIRECTOR).join(movies, "movie_id", "left_semi").drop("name")
-    return directed.join(catalog.named_links(ACTOR), "movie_id").groupBy(*_PAIR).agg(F.count("*").alias("movies"))
+def _credits(catalog: Catalog, movies: DataFrame) -> list[DataFrame]:
+    """The director links and the actor links of those movies that have both."""
+    links = [catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR)]
+    directed = links[0].join(movies, "movie_id", "left_semi")
+    acted = links[1].join(splittable(directed.select("movie_id").distinct()), "movie_id")
+    return [directed.join(splittable(links[1].select("movie_id").distinct()), "movie_id"), acted]
 
 
 def _strongest_circle(votes: DataFrame, person: str, weight: str) -> DataFrame:
-    tallies = votes.groupBy(person, "circle").agg(F.expr(f"sum({weight}) AS votes"))
+    # Decimal weights add up alike in any order, so ties always fall the same way.
+    tallies = votes.groupBy(person, "circle").agg(F.expr(f"sum(CAST({weight} AS decimal(8,7))) AS votes"))
     return splittable(tallies.groupBy(person).agg(F.expr("max(struct(votes, circle)).circle AS circle")))
 
 
-def _director_circles(pairs: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each director's ``circle``. An actor's vote is shared among their directors, so stars bind nobody."""
-    shared = materialize(pairs.join(reach.where("directors > 1"), "actor_id"), "shared-actors")
-    votes = shared.withColumn("circle", F.xxhash64("director_id"))
+def _movie_circles(directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """Each movie's ``circle``. An actor's vote is shared among their teams, so that stars bind nobody."""
+    teams = splittable(directed.groupBy("movie_id").agg(F.min(F.xxhash64("director_id")).alias("team")))
+    castings = acted.join(teams, "movie_id").select("team", F.xxhash64("actor_id").alias("actor"))
+    reach = castings.groupBy("actor").agg(F.count_distinct("team").alias("teams")).where("teams > 1")
+    shared = materialize(castings.join(splittable(reach), "actor"), "shared-actors")
+    votes = shared.withColumn("circle", F.col("team"))
     for _ in range(PROPAGATION_STEPS):
-        actors = _strongest_circle(votes, "actor_id", "movies")
-        directors = _strongest_circle(shared.join(actors, "actor_id"), "director_id", "movies * 720720 DIV directors")
-        votes = shared.join(directors, "director_id")
-    return materialize(directors, "circles")
+        circles = _strongest_circle(shared.join(_strongest_circle(votes, "actor", "1"), "actor"), "team", "1 / teams")
+        votes = shared.join(circles, "team")
+    return materialize(teams.join(circles, "team").select("movie_id", "circle"), "circles")
 
 
 def _leading(rankings: DataFrame, depth: int) -> DataFrame:
     """The first ``depth`` actors of every ranking. Slices are cut down first, so no task gets a whole one."""
-    best_first = F.desc("score"), "actor_id"
     part = F.pmod(F.hash("actor_id"), F.lit(shuffle_partitions(rankings.sparkSession)))
     for window in (Window.partitionBy("ranking", part), Window.partitionBy("ranking")):
-        rankings = rankings.withColumn("depth", F.row_number().over(window.orderBy(*best_first)))
-        rankings = rankings.where(f"depth <= {depth}")
-    return rankings
+        place = F.row_number().over(window.orderBy(F.desc("score"), "actor_id"))
+        rankings = rankings.withColumn("place", place).where(f"place <= {depth}")
+    return materialize(rankings.drop("place"), "leading")
 
 
-def _new_faces(readers: DataFrame, rankings: DataFrame, pairs: DataFrame, wanted: int) -> DataFrame:
-    """For each director and ranking they read, at least its ``wanted`` best actors who are new to them.
+def _new_to(readers: DataFrame, rankings: DataFrame, directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """The actors in the short rankings that each director reads, less those the director has worked with."""
+    known = directed.join(readers, "director_id").join(acted.join(rankings, "actor_id"), ["movie_id", "ranking"])
+    return spread(readers).join(rankings, "ranking").select(*_PAIR, "score").join(known, _PAIR, "left_anti")
 
-    A short head of each ranking serves nearly everyone. The others read ever deeper, to its end.
-    """
-    found = []
-    depth = 2 * wanted
-    while not found or not readers.isEmpty():
-        offers = readers.join(splittable(_leading(rankings, depth)), "ranking").join(pairs, _PAIR, "left")
-        offers = materialize(offers, "offers")
-        found.append(offers.where("movies IS NULL").select(*_PAIR, "score"))
-        readers = (
-            offers.groupBy("director_id", "ranking")
-            .agg(F.expr(f"count_if(movies IS NULL) < {wanted} AND max(depth) = {depth} AS unserved"))
-            .where("unserved")
-            .drop("unserved")
-        )
-        depth *= 32
-    return union_all(found)
-
-
-def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, suggestions: int = 10) -> DataFrame:
-    """For each director of the older movies, the best-scoring actors they have not worked with."""
-    pairs = materialize(_pairs(catalog, catalog.movie.where(is_older(training_end))), "past-pairs")
-    reach = splittable(pairs.groupBy("actor_id").agg(F.count("*").alias("directors")))
-    directors = pairs.select("director_id").distinct()
-    circles = _director_circles(pairs, reach).selectExpr("director_id", "string(circle) AS ranking")
-
-    in_circle = (
-        pairs.join(circles, "director_id")
+
+def _favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """The regulars of each director's circles and the stars of the catalog, where new to that director."""
+    circles = _movie_circles(directed, acted)
+
+    def in_rankings(links: DataFrame) -> DataFrame:
+        both = links.join(circles, "movie_id", "left").selectExpr("*", "explode(array('all', string(circle))) AS ranking")
+        return both.where("ranking IS NOT NULL")
+
+    readers = materialize(in_rankings(directed).select("director_id", "ranking").distinct(), "readers")
+    rates = (
+        in_rankings(acted)
         .groupBy("ranking", "actor_id")
-        .agg(F.sum("movies").alias("castings"))
-        .join(splittable(circles.groupBy("ranking").count()), "ranking")
+        .agg(F.count("*").alias("castings"))
+        .join(splittable(readers.groupBy("ranking").count()), "ranking")
         .selectExpr("ranking", "actor_id", f"castings / (count + {PRIOR_DIRECTORS}) AS score")
     )
-    overall = reach.selectExpr("'all'", "actor_id", f"directors / {directors.count() + PRIOR_DIRECTORS}")
-    readers = circles.union(directors.selectExpr("director_id", "'all'"))
-    return (
-        _new_faces(readers, materialize(in_circle.union(overall), "rankings"), pairs, suggestions)
-        .groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("director_id").orderBy(F.desc("score"), "actor_id")))
-        .where(f"place <= {suggestions}")
-        .select("director_id", "place", "actor_id", "score")
-    )
+    return _new_to(readers, _leading(rates, REGULARS), directed, acted)
+
+
+def _newcomers(directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """All actors as one ranking, led by those with the fewest director credits on their movies."""
+    crews = splittable(directed.groupBy("movie_id").count())
+    exposure = acted.join(crews, "movie_id").groupBy("actor_id").agg(F.sum("count").alias("credits"))
+    return exposure.selectExpr("'newcomers' AS ranking", "actor_id", "double(-credits) AS score")
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("director_id").orderBy(F.desc("score"), "actor_id"))
+    merged = offers.repartition("director_id").groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    best = merged.select("director_id", place.alias("place"), "actor_id", "score").where(f"place <= {count}")
+    return materialize(best, "suggestions")
+
+
+def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int = 10) -> DataFrame:
+    """For each director of the older movies, the ``count`` best-scoring actors they have not worked with."""
+    links = _credits(catalog, catalog.movie.where(is_older(training_end)))
+    directed, acted = run_together(catalog.movie.sparkSession, (partial(materialize, rows, "credits") for rows in links))
+    suggested = _best(_favourites(directed, acted), count)
+
+    # Directors who are still short read ever deeper into the newcomers, if need be to the end.
+    depth, exhausted = 2 * count, False
+    while not exhausted:
+        short = directed.join(suggested.where(f"place = {count}"), "director_id", "left_anti")
+        if short.isEmpty():
+            break
+        readers = materialize(short.selectExpr("director_id", "'newcomers' AS ranking").distinct(), "readers")
+        newcomers = _leading(_newcomers(directed, acted), depth)
+        suggested = _best(suggested.drop("place").unionByName(_new_to(readers, newcomers, directed, acted)), count)
+        depth, exhausted = 8 * depth, newcomers.count() < depth
+    return suggested
 
 
 def found_pairs(suggested: DataFrame, catalog: Catalog, training_end: date = TRAINING_END) -> Row:
-    """Of the ``tested`` pairs, those first seen in newer movies, the ``share`` that was suggested."""
-    older = is_older(training_end)
-    new = _pairs(catalog, catalog.movie.where(~older)).join(_pairs(catalog, catalog.movie.where(older)), _PAIR, "left_anti")
-    return new.join(suggested, _PAIR, "left").selectExpr("avg(nvl2(place, 1, 0)) AS share", "count(*) AS tested").first()
+    """Of the ``tested`` pairs, those first seen in newer movies, the ``share`` that was suggested.
+
+    Hits are counted exactly. The new pairs are counted by sketches of each director's actors, which
+    are exact for ordinary careers and within about two percent for the longest.
+    """
+    directed, acted = (catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR))
+    directed = directed.join(catalog.movie.select("movie_id", is_older(training_end).alias("older")), "movie_id")
+    hits = suggested.join(directed.where("NOT older"), "director_id").join(acted, ["movie_id", "actor_id"], "left_semi")
+    casts = splittable(acted.groupBy("movie_id").agg(F.hll_sketch_agg(F.xxhash64("actor_id")).alias("actors")))
+    gained = "hll_sketch_estimate(hll_union_agg(actors)) - hll_sketch_estimate(hll_union_agg(if(older, actors, NULL)))"
+    new_pairs = directed.join(casts, "movie_id").groupBy("director_id").agg(F.expr(f"{gained} AS pairs"))
+    return (
+        new_pairs.selectExpr("0 AS hits", "pairs")
+        .union(hits.select(*_PAIR).distinct().selectExpr("1", "0"))
+        .selectExpr("try_divide(sum(hits), sum(pairs)) AS share", "nvl(sum(pairs), 0) AS tested")
+        .first()
+    )

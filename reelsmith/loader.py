@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.model import CATALOG_SCHEMAS, FEED_CELLS, FIRST_WINS, KINDS, LAST_WINS, Catalog, each_pair_once
+from reelsmith.model import CATALOG_SCHEMAS, FEED_CELLS, KINDS, Catalog, each_pair_once
 from reelsmith.operators import staging
 from reelsmith.operators.cleaning import CleaningOptions
 from reelsmith.operators.merge import Changes, first_load, merge
@@ -19,12 +19,15 @@ from reelsmith.operators.ranges import even_cuts
 from reelsmith.runtime import materialize, run_together, scratch_scope, spread
 from reelsmith.sources import csv_files
 from reelsmith.sources.database import Database
-from reelsmith.sources.store import Batch, TableStore, Version
+from reelsmith.sources.store import Batch, Tables, TableStore, Version
 
 log = logging.getLogger(__name__)
 
 REPEAT_POLICIES = ("merge", "skip_overlap")
 
+# A feed is small beside a catalog if it has fewer rows than this share of the stored movies.
+SPARSE_SHARE = 0.1
+
 # The tables beside the catalog that account for what each load did.
 LEDGER_SCHEMAS = {
     "load_trail": {
@@ -48,7 +51,7 @@ LEDGER_SCHEMAS = {
     },
 }
 
-_ROW_COLUMNS = ("src_seq", "movie_key", *FIRST_WINS, *LAST_WINS, *(kind.list_column for kind in KINDS))
+STORE_SCHEMAS = {**CATALOG_SCHEMAS, **LEDGER_SCHEMAS}
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,13 @@ class LoadReport:
 
 
 @dataclass(frozen=True)
-class PreparedLoad:
+class _Prepared:
     """A load that has been worked out and not yet written."""
 
     changes: Changes
-    rejected: DataFrame
-    successful: int
-    errors: int
+    ledger: dict[str, DataFrame]
+    report: LoadReport
+    sparse: bool
 
 
 def now() -> datetime:
@@ -98,84 +101,99 @@ def now() -> datetime:
 
 def create_catalog(spark: SparkSession, location: str) -> TableStore:
     """Create the catalog tables and the loader's own where they are absent."""
-    return TableStore(spark, location).create({**CATALOG_SCHEMAS, **LEDGER_SCHEMAS})
+    return TableStore(spark, location).create(STORE_SCHEMAS)
+
+
+def _has_catalog(version: Version) -> bool:
+    return any(table in version.folders for table in CATALOG_SCHEMAS)
 
 
 def import_catalog(store: TableStore, catalog: Catalog) -> TableStore:
-    """Publish another catalog's rows as the store's next version. A link that it repeats is taken once."""
+    """Fill a new store with another catalog's rows. A link that it repeats is taken once."""
+    base = store.current()
+    if _has_catalog(base):
+        raise FileExistsError(f"{store.root.path} already holds a catalog")
     links = {kind.link_table: each_pair_once(catalog.links(kind), kind) for kind in KINDS}
-    store.commit(store.current(), overwrite=catalog.with_tables(links).tables())
+    store.commit(base, overwrite=catalog.with_tables(links).tables())
     return store
 
 
-def prepare_load(
-    feed: DataFrame, stored: Catalog | None, options: LoadOptions = LoadOptions(), earlier: DataFrame | None = None
-) -> PreparedLoad:
-    """Work out what a feed changes in a catalog, or in an empty one. The feed is parsed only once."""
-    loaded_at = options.loaded_at or now()
-    staged = materialize(staging.stage(feed, options.cleaning).select(*_ROW_COLUMNS, "reason", "raw"), "staged")
-
-    def find_changes() -> Changes:
-        rows = staged.where("reason IS NULL").select(*_ROW_COLUMNS)
-        if options.on_repeat == "skip_overlap":
-            rows = materialize(mark_applied(rows, stored), "marked")
-        return first_load(rows, loaded_at) if stored is None else merge(rows, stored, loaded_at, earlier)
-
-    changes, counts = run_together(feed.sparkSession, [find_changes, staged.agg(*staging.outcome_counts()).first])
-    return PreparedLoad(changes, staging.rejected(staged.where("reason IS NOT NULL")), *counts)
-
-
-def _load(
-    store: TableStore,
-    base: Version,
+def _prepare(
     feed: DataFrame,
+    stored: Catalog | None,
     options: LoadOptions,
-    batch: Batch | None = None,
-    refused_files: DataFrame | None = None,
-) -> PreparedLoad:
-    stored = store.catalog(base) if base.folders.keys() & CATALOG_SCHEMAS.keys() else None
-    earlier = None
-    if batch and batch.source in base.batches:
-        earlier = store.read("load_trail", base).where(F.col("source") == batch.source)
-    prepared = prepare_load(feed, stored, options, earlier)
-    changes = prepared.changes
+    refused_files: DataFrame | None,
+    earlier: DataFrame | None = None,
+) -> _Prepared:
+    """Work out what a feed changes in a catalog, or in an empty one. The feed is parsed only once."""
+    staged = materialize(staging.stage_for_load(feed, options.cleaning), "staged")
+    (successful, errors), stored_movies, refused = run_together(
+        feed.sparkSession,
+        [
+            staged.agg(*staging.outcome_counts()).first,
+            lambda: 0 if stored is None else stored.movie.count(),
+            lambda: 0 if refused_files is None else refused_files.count(),
+        ],
+    )
+    sparse = successful < SPARSE_SHARE * stored_movies
+
+    rows = staged.where("reason IS NULL").drop("reason", "raw")
+    if options.on_repeat == "skip_overlap":
+        rows = materialize(mark_applied(rows, stored), "marked")
+    loaded_at = options.loaded_at or now()
+    changes = first_load(rows, loaded_at) if stored is None else merge(rows, stored, loaded_at, earlier, sparse)
 
     ledger = {"load_trail": changes.movies}
-    if prepared.errors:
-        ledger["rejected_rows"] = prepared.rejected
-    if refused_files is not None:
+    if errors:
+        ledger["rejected_rows"] = staging.rejected(staged.where("reason IS NOT NULL")).hint("rebalance")
+    if refused:
         ledger["refused_files"] = refused_files
+    return _Prepared(changes, ledger, LoadReport(successful, errors, refused), sparse)
+
+
+def _stamped(ledger: Tables, base: Version, batch: Batch | None = None) -> Tables:
     stamp = {"version": F.lit(base.number + 1), "source": F.lit(batch.source if batch else None)}
-    store.commit(
-        base,
-        overwrite={"movie": changes.inserts if stored is None else changes.apply_to(stored.movie)},
-        append={**changes.additions, **{table: rows.withColumns(stamp) for table, rows in ledger.items()}},
-        batch=batch,
-    )
-    return prepared
+    return {table: rows.withColumns(stamp) for table, rows in ledger.items()}
 
 
-def _report(prepared: PreparedLoad, refused_files: int = 0) -> LoadReport:
-    report = LoadReport(prepared.successful, prepared.errors, refused_files)
-    log.info("Loaded %d rows; rejected %d rows and %d files", report.successful, report.errors, refused_files)
+def _logged(report: LoadReport) -> LoadReport:
+    log.info("Loaded %d rows; rejected %d rows and %d files", report.successful, report.errors, report.refused_files)
     return report
 
 
 def load_feed(
-    store: TableStore, feed: DataFrame, options: LoadOptions = LoadOptions(), batch: Batch | None = None
+    store: TableStore,
+    feed: DataFrame,
+    options: LoadOptions = LoadOptions(),
+    batch: Batch | None = None,
+    refused_files: DataFrame | None = None,
 ) -> LoadReport:
     """Merge feed rows, ordered by a unique ``src_seq``, into the store's catalog.
 
     Give each increment of one feed as a ``batch``. A batch that was loaded before then changes
     nothing, and ``src_seq`` decides between the rows of different batches too.
+
+    Only new names and links are written. The movie table is rewritten, unless the feed is small beside it.
     """
     base = store.current()
-    store.require(base, [*CATALOG_SCHEMAS, *LEDGER_SCHEMAS])
+    store.require(base, STORE_SCHEMAS)
     if base.includes(batch):
         log.info("Batch %d of %s is already in the catalog", batch.number, batch.source)
         return LoadReport(already_loaded=True)
+    stored = store.catalog(base) if _has_catalog(base) else None
+    earlier = None
+    if batch and batch.source in base.batches:
+        earlier = store.read("load_trail", base).where(F.col("source") == batch.source)
+
     with scratch_scope(store.spark):
-        return _report(_load(store, base, feed, options, batch))
+        load = _prepare(feed, stored, options, refused_files, earlier)
+        movies = load.changes.inserts if stored is None else load.changes.apply_to(stored.movie, load.sparse)
+        appended = {**load.changes.additions, **_stamped(load.ledger, base, batch)}
+        if load.sparse:
+            store.commit(base, batch, upsert={"movie": movies}, append=appended)
+        else:
+            store.commit(base, batch, overwrite={"movie": movies}, append=appended)
+    return _logged(load.report)
 
 
 def split_into_increments(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -202,22 +220,26 @@ def load_csv(
     and listed in the table ``refused_files``.
     """
     store = TableStore(spark, catalog_location)
-    base = store.current()
-    store.require(base, [*CATALOG_SCHEMAS, *LEDGER_SCHEMAS])
+    store.require(store.current(), STORE_SCHEMAS)
     with scratch_scope(spark):
-        parsed = materialize(csv_files.parse_files(spark, input_path), "parsed")
-        listing = csv_files.list_files(spark, input_path)
-        refused = csv_files.refusals(parsed, listing)
-        prepared = _load(store, base, csv_files.as_feed(parsed, listing), options, refused_files=refused)
-        return _report(prepared, refused.count())
+        feed, refused = csv_files.read_delivery(spark, input_path)
+        return load_feed(store, feed, options, refused_files=refused)
 
 
 def load_into_database(
-    database: Database, feed: DataFrame, quarantine: str, options: LoadOptions = LoadOptions()
-) -> tuple[LoadReport, Changes]:
-    """Merge feed rows into a catalog kept in a database, and append rejected rows to a Parquet folder."""
-    prepared = prepare_load(feed, database.catalog(), options)
-    changes = prepared.changes
-    database.apply({"movie": changes.inserts, **changes.additions}, movie_updates=changes.updates)
-    prepared.rejected.write.mode("append").parquet(quarantine)
-    return _report(prepared), changes
+    database: Database,
+    feed: DataFrame,
+    ledger_location: str,
+    options: LoadOptions = LoadOptions(),
+    refused_files: DataFrame | None = None,
+) -> LoadReport:
+    """Merge feed rows into a catalog kept in a database. The loader's own tables go to a store."""
+    stored = database.catalog()
+    ledger = TableStore(database.spark, ledger_location).create(LEDGER_SCHEMAS)
+    base = ledger.current()
+    with scratch_scope(database.spark):
+        load = _prepare(feed, stored, options, refused_files)
+        draft = ledger.write(base, append=_stamped(load.ledger, base))
+        database.apply({"movie": load.changes.inserts, **load.changes.additions}, load.changes.updates)
+        ledger.publish(draft)
+    return _logged(load.report)

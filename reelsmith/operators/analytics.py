@@ -84,25 +84,21 @@ def genre_year_totals(catalog: Catalog) -> DataFrame:
 
 
 def series_running_by_year(movies: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS) -> DataFrame:
-    """How many finished series started, ran and ended in each year, without gaps.
-
-    Starts and ends are counted per year first, so the running total sees one row per plausible year.
-    """
-    in_order = Window.orderBy("year")
-    return (
+    """How many finished series started, ran and ended in each year, without gaps."""
+    spans = (
         movies.where(f"{years[0]} <= year_start AND year_start <= year_end AND year_end <= {years[1]}")
-        .selectExpr("stack(2, year_start, 1, 0, year_end, 0, 1) AS (year, started, ended)")
-        .groupBy("year")
-        .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
-        .withColumns(
-            {"continuing": F.sum(F.expr("started - ended")).over(in_order), "next_year": F.lead("year").over(in_order)}
-        )
-        .selectExpr("*", "explode(sequence(year, nvl(next_year - 1, year))) AS calendar_year")
-        .selectExpr(
-            "calendar_year",
-            "continuing + if(calendar_year = year, ended, 0) AS running_count",
-            "if(calendar_year = year, started, 0) AS started_count",
-            "if(calendar_year = year, ended, 0) AS ended_count",
+        .groupBy("year_start", "year_end")
+        .agg(F.count("*").alias("series"))
+    )
+    # A span of no series over the whole period fills the gaps.
+    return (
+        spans.union(spans.selectExpr("min(year_start)", "max(year_end)", "0"))
+        .selectExpr("*", "explode(sequence(year_start, year_end)) AS calendar_year")
+        .groupBy("calendar_year")
+        .agg(
+            F.expr("sum(series) AS running_count"),
+            F.expr("sum(if(calendar_year = year_start, series, 0)) AS started_count"),
+            F.expr("sum(if(calendar_year = year_end, series, 0)) AS ended_count"),
         )
     )
 

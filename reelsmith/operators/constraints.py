@@ -102,8 +102,7 @@ def dangling_ids(catalog: Catalog) -> DataFrame:
         .where("id IS NOT NULL")
         .groupBy("table_name", "column_name", "parent", "id")
         .count()
-        .join(_parent_ids(catalog).selectExpr("*", "true AS found"), ["parent", "id"], "left")
-        .where("found IS NULL")
+        .join(_parent_ids(catalog).distinct(), ["parent", "id"], "left_anti")
         .selectExpr("table_name", "column_name", "id AS missing_id", "count AS link_count")
     )
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelsmith.functions.keys import movie_key
 from reelsmith.functions.numbers import nan_to_null
 from reelsmith.functions.text import strip
-from reelsmith.model import FEED_CELLS, MEASURES, union_all
-from reelsmith.operators.cleaning import CleaningOptions
+from reelsmith.model import FEED_CELLS, MEASURES
+from reelsmith.operators.cleaning import NUMBER_CELLS, CleaningOptions, fill_defaults, repair_shift, type_numbers
 from reelsmith.operators.merge import fold_movies
 from reelsmith.operators.ranges import range_number
-from reelsmith.operators.staging import accepted, outcome_counts, stage
+from reelsmith.operators.staging import accepted, fit_movie_table, outcome_counts, stage
 from reelsmith.runtime import materialize, splittable
 
 
@@ -186,12 +186,17 @@ def movie_versions(staged: DataFrame, cuts: list[int]) -> DataFrame:
 
 def shift_repair_impact(feed: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
     """Each director's total gross when the feed is loaded with and without the column-shift repair."""
+    # The texts are the costly part, and are the same in both loads.
+    records = stage(feed, options).select(
+        "src_seq", "movie_key", "directors", "year_start", "year_end", *(f"raw.{cell}" for cell in NUMBER_CELLS)
+    )
+    records = materialize(records, "records")
 
-    def loaded(repaired: bool) -> DataFrame:
-        staged = stage(feed, replace(options, repair_shift=repaired))
-        return accepted(staged, "gross", "directors").withColumn("repaired", F.lit(repaired))
+    def loaded(cells: DataFrame, repaired: bool) -> DataFrame:
+        typed = fill_defaults(type_numbers(cells), options.missing_number)
+        return accepted(fit_movie_table(typed), "gross", "directors").withColumn("repaired", F.lit(repaired))
 
-    rows = materialize(union_all(map(loaded, (True, False))), "both-loads")
+    rows = loaded(repair_shift(records), True).union(loaded(records, False))
     amounts = rows.groupBy("repaired", "movie_key").agg(F.max_by("gross", "src_seq").alias("gross"))
     return (
         rows.selectExpr("repaired", "movie_key", "explode(directors) AS director_name")

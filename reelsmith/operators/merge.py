@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.keys import KEY_LENGTH, entity_key, hash_key, movie_key
 from reelsmith.model import CATALOG_SCHEMAS, FIRST_WINS, KINDS, LAST_WINS, Catalog, Kind, conform, per_kind
 from reelsmith.operators.staging import named_entities
-from reelsmith.runtime import materialize, run_together
+from reelsmith.runtime import broadcast_if_few, materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,15 @@ class Changes:
         """The batch's movies that overwrite something in a stored one."""
         return self.movies.where("NOT is_new AND (sets_first OR sets_last)")
 
-    def apply_to(self, stored_movies: DataFrame) -> DataFrame:
-        """The movie table after the batch. A flag decides each overwrite, so a null can be one."""
+    def apply_to(self, stored_movies: DataFrame, only_changed: bool = False) -> DataFrame:
+        """The movie table after the batch, or only its new and overwritten rows.
+
+        A flag decides each overwrite, so that a null can overwrite a value.
+        """
         flags = {**dict.fromkeys(FIRST_WINS, "sets_first"), **dict.fromkeys(LAST_WINS, "sets_last")}
         updates = self.updates.select("movie_id", F.struct("sets_first", "sets_last", *flags).alias("fed"))
         return (
-            stored_movies.join(updates, "movie_id", "left")
+            stored_movies.join(updates, "movie_id", "inner" if only_changed else "left")
             .withColumns({name: F.expr(f"if(fed.{flag}, fed.{name}, {name})") for name, flag in flags.items()})
             .drop("fed")
             .unionByName(self.inserts)
@@ -67,8 +70,10 @@ def fold_movies(rows: DataFrame, *extra: Column) -> DataFrame:
     return (
         rows.groupBy("movie_key")
         .agg(
-            F.min_by(F.struct(seq.alias("first_seq"), *first), seq).alias("_first"),
-            F.max_by(F.struct(seq.alias("last_seq"), *last), seq).alias("_last"),
+            F.min_by(F.struct(*first), seq).alias("_first"),
+            F.max_by(F.struct(*last), seq).alias("_last"),
+            F.min(seq).alias("first_seq"),
+            F.max(seq).alias("last_seq"),
             F.count(seq).alias("applied_rows"),
             F.count_if(F.isnull(seq)).alias("skipped_rows"),
             *extra,
@@ -83,16 +88,19 @@ def matching_movies(stored_movies: DataFrame) -> DataFrame:
     return stored_movies.groupBy(movie_key().alias("movie_key")).agg(F.min("movie_id").alias("movie_id"))
 
 
-def _assign_ids(fed: DataFrame, stored: DataFrame, key: str, loaded_at: datetime) -> DataFrame:
+def _assign_ids(fed: DataFrame, stored: DataFrame, key: str, loaded_at: datetime, sparse: bool) -> DataFrame:
     """Add ``stored_id``, ``is_new`` and ``assigned_id`` to rows with distinct keys.
 
     A new row takes its key as its id. If a stored row was renamed and so still has that id, the key
     is hashed again with the load time.
     """
     occupied = f"if(length(stored_id) = {KEY_LENGTH} AND stored_id != {key}, stored_id, NULL)"
+    claims = stored.selectExpr(f"stack(2, {key}, stored_id, {occupied}, NULL) AS ({key}, stored_id)")
+    if sparse:
+        fed = materialize(fed, "fed")
+        claims = claims.join(broadcast_if_few(fed.select(key), 1_000_000), key, "left_semi")
     directory = (
-        stored.selectExpr(f"stack(2, {key}, stored_id, {occupied}, NULL) AS ({key}, stored_id)")
-        .where(F.isnotnull(key))
+        claims.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.min("stored_id").alias("stored_id"))
         .withColumn("assigned_id", F.coalesce("stored_id", hash_key(key, F.lit(loaded_at.isoformat()))))
@@ -107,11 +115,11 @@ def stored_entities(stored: Catalog) -> DataFrame:
     return per_kind(lambda kind: stored.entities(kind).withColumnRenamed(kind.id_column, "stored_id"))
 
 
-def resolve_entities(rows: DataFrame, stored: Catalog, loaded_at: datetime) -> DataFrame:
+def resolve_entities(rows: DataFrame, stored: Catalog, loaded_at: datetime, sparse: bool = False) -> DataFrame:
     """Get or create an ``entity_id`` for each kind and name in the rows, and count its ``feed_rows``."""
     fed = named_entities(rows).groupBy("kind", "name").agg(F.count("*").alias("feed_rows"))
     keyed = (frame.withColumn("entity_key", entity_key()) for frame in (fed, stored_entities(stored)))
-    return _assign_ids(*keyed, "entity_key", loaded_at).withColumnRenamed("assigned_id", "entity_id")
+    return _assign_ids(*keyed, "entity_key", loaded_at, sparse).withColumnRenamed("assigned_id", "entity_id")
 
 
 def new_entities(resolved: DataFrame) -> dict[str, DataFrame]:
@@ -169,15 +177,20 @@ def first_load(rows: DataFrame, loaded_at: datetime) -> Changes:
     return Changes(_with_overwrite_flags(movies, None), additions)
 
 
-def merge(rows: DataFrame, stored: Catalog, loaded_at: datetime, earlier: DataFrame | None = None) -> Changes:
+def merge(
+    rows: DataFrame, stored: Catalog, loaded_at: datetime, earlier: DataFrame | None = None, sparse: bool = False
+) -> Changes:
     """The changes that accepted rows make to a stored catalog. Stored ids are kept, and so are all links.
 
     Without ``earlier`` the batch counts as newer than everything stored. With the ``movies`` of the
     source's earlier batches, ``src_seq`` alone decides, in whatever order the batches came.
+
+    For a ``sparse`` batch, one that is small beside the catalog, stored keys are filtered as they are
+    scanned instead of being shuffled.
     """
     stored_keys = stored.movie.select(movie_key().alias("movie_key"), F.col("movie_id").alias("stored_id"))
     resolved = (
-        _assign_ids(fold_movies(rows), stored_keys, "movie_key", loaded_at)
+        _assign_ids(fold_movies(rows), stored_keys, "movie_key", loaded_at, sparse)
         .withColumnRenamed("assigned_id", "movie_id")
         .withColumn("created_at", creation_time(loaded_at))
         .transform(_with_overwrite_flags, earlier)
@@ -186,7 +199,7 @@ def merge(rows: DataFrame, stored: Catalog, loaded_at: datetime, earlier: DataFr
         rows.sparkSession,
         [
             lambda: materialize(resolved, "fed-movies"),
-            lambda: materialize(resolve_entities(_applied(rows), stored, loaded_at), "fed-names"),
+            lambda: materialize(resolve_entities(_applied(rows), stored, loaded_at, sparse), "fed-names"),
         ],
     )
     # Only ids that differ from their key need a lookup; in a catalog built by loads alone there are none.

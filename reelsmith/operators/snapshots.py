@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.numbers import nan_to_null
-from reelsmith.functions.snapshots import integer_field, number_field, parse_whole_json, string_field
+from reelsmith.functions.snapshots import integer_field, marked_value, number_field, parse_marked, string_field
 from reelsmith.functions.text import MISSING_TEXT, split_list
 from reelsmith.model import ACTOR, Catalog
 from reelsmith.operators.cleaning import CleaningOptions
@@ -16,14 +16,15 @@ HAS_SYNOPSIS = f"synopsis NOT IN ('', '{MISSING_TEXT}')"
 
 def with_snapshot(movies: DataFrame) -> DataFrame:
     """Add the variant ``snapshot`` and its ``form``: ``object``, ``string`` if encoded twice, or ``absent``."""
-    quoted = F.col("raw_row").rlike(r'\A\s*"')
-    is_object = F.col("_json").rlike(r"\A\s*\{")
-    unwrapped = F.when(quoted, parse_whole_json("raw_row").try_cast("string")).otherwise(F.col("raw_row"))
+    raw, text = F.col("raw_row"), F.col("_text")
+    form = "CASE WHEN snapshot IS NULL THEN 'absent' WHEN _outer IS NULL THEN 'object' ELSE 'string' END"
     return (
-        movies.withColumn("_json", unwrapped)
-        .withColumn("snapshot", F.when(is_object, parse_whole_json("_json")))
-        .withColumn("form", F.when(F.isnull("snapshot"), "absent").when(quoted, "string").otherwise("object"))
-        .drop("_json")
+        movies.withColumn("_outer", parse_marked(F.when(raw.rlike(r'\A\s*"'), raw)))
+        .withColumn("_text", F.coalesce(marked_value("_outer", "string"), raw))
+        .withColumn("_inner", parse_marked(F.when(text.rlike(r"\A\s*\{"), text)))
+        .withColumn("snapshot", marked_value("_inner", "variant"))
+        .withColumn("form", F.expr(form))
+        .drop("_outer", "_text", "_inner")
     )
 
 

@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 from reelsmith.functions.keys import movie_key
 from reelsmith.functions.snapshots import to_snapshot
 from reelsmith.functions.text import split_list
-from reelsmith.model import ACTOR, CATALOG_SCHEMAS, DIRECTOR, GENRE, KINDS, Kind
+from reelsmith.model import ACTOR, CATALOG_SCHEMAS, DIRECTOR, FIRST_WINS, GENRE, KINDS, LAST_WINS, Kind
 from reelsmith.operators.cleaning import CleaningOptions, clean
-from reelsmith.runtime import filter_computed
+from reelsmith.runtime import fence, filter_computed
 
 # Lower-cased words that stand for "no name". A genre may really be called Unknown.
 PLACEHOLDERS = {GENRE: ("nan",), DIRECTOR: ("nan", "unknown"), ACTOR: ("nan", "unknown")}
 
+LOAD_COLUMNS = ("src_seq", "movie_key", *FIRST_WINS, *LAST_WINS, *(kind.list_column for kind in KINDS))
+
 # Cleaned numbers and the narrower movie columns that must hold them, in the order they are judged.
 _NARROWED = {"year_start": "year_start", "year_end": "year_end", "runtime": "runtime_min", "gross": "gross"}
 
 
-def _names(pieces: Column, kind: Kind) -> Column:
-    return F.array_distinct(F.filter(pieces, lambda name: ~F.lower(name).isin(*PLACEHOLDERS[kind])))
-
-
 def with_name_lists(cleaned: DataFrame, max_cast: int | None) -> DataFrame:
     """Add each record's distinct genres, directors and actors.
 
     The cast is cut to ``max_cast`` first, so placeholders and repeats take up places in it.
     """
-    cast = split_list("stars") if max_cast is None else F.slice(split_list("stars"), 1, max_cast)
-    pieces = {GENRE: split_list("genre"), DIRECTOR: split_list("director"), ACTOR: cast}
-    return cleaned.withColumns({kind.list_column: _names(pieces[kind], kind) for kind in KINDS})
+
+    def names(kind: Kind, column: str) -> Column:
+        pieces = split_list(column, blank_out=PLACEHOLDERS[kind])
+        if kind == ACTOR and max_cast is not None:
+            pieces = F.slice(pieces, 1, max_cast)
+        return F.array_distinct(F.array_remove(pieces, ""))
+
+    columns = {GENRE: "genre", DIRECTOR: "director", ACTOR: "stars"}
+    return cleaned.withColumns({kind.list_column: names(kind, column) for kind, column in columns.items()})
 
 
 def fit_movie_table(cleaned: DataFrame) -> DataFrame:
@@ -42,22 +46,37 @@ def fit_movie_table(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns({**columns, "reason": F.expr(f"CASE {tests} END")}).drop("runtime")
 
 
-def stage(feed: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
-    """One row per feed record, with everything a load needs, and without a shuffle.
+def _cleaned_beside_raw(feed: DataFrame, options: CleaningOptions) -> DataFrame:
+    return clean(feed.selectExpr("*", "struct(*) AS raw"), options)
 
-    Beside the cleaned columns there are ``movie_key``, the snapshot ``raw_row`` and the name lists.
-    A rejected row has a ``reason``, and keeps its whole input row in the struct ``raw``.
-    """
+
+def _ready_to_load(cleaned: DataFrame, options: CleaningOptions) -> DataFrame:
     return (
-        clean(feed.withColumn("raw", F.struct(*feed.columns)), options)
-        .withColumn("movie_key", movie_key())
+        cleaned.withColumn("movie_key", movie_key())
         .withColumn("raw_row", to_snapshot())
         .transform(fit_movie_table)
         .transform(with_name_lists, options.max_cast)
-        .withColumn("raw", F.expr("if(reason IS NOT NULL, raw, NULL)"))
     )
 
 
+def stage(feed: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
+    """One row per feed record, with everything a load needs, and without a shuffle.
+
+    Beside the cleaned columns there are ``movie_key``, the snapshot ``raw_row``, the name lists, the
+    input row as the struct ``raw``, and a ``reason`` if the row is rejected. Only what is used is computed.
+    """
+    return _ready_to_load(_cleaned_beside_raw(feed, options), options)
+
+
+def stage_for_load(feed: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
+    """The ``LOAD_COLUMNS`` and ``reason`` of :func:`stage`, with ``raw`` only for rejected rows.
+
+    Fused, all the steps would make one generated method too long for the JVM to compile.
+    """
+    staged = _ready_to_load(fence(_cleaned_beside_raw(feed, options)), options)
+    return staged.selectExpr(*LOAD_COLUMNS, "reason", "if(reason IS NOT NULL, raw, NULL) AS raw")
+
+
 def accepted(staged: DataFrame, *columns: str) -> DataFrame:
     """``src_seq``, ``movie_key`` and the given columns of the rows that the movie table can hold."""
     return filter_computed(staged, F.isnull("reason"), "src_seq", "movie_key", *columns)

@@ -6,6 +6,7 @@ Each writes to ``output``, or to a new folder in the shared checkpoint folder. I
 from __future__ import annotations
 
 import uuid
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from reelsmith.model import KINDS, conform, union_all
 from reelsmith.operators import merge, quality, reports, staging
 from reelsmith.plans.cleaning import unpacked_deliveries
 from reelsmith.plans.reports import SUBJECTS
-from reelsmith.runtime import materialize, run_together, scratch_path
-from reelsmith.sources.database import Database
+from reelsmith.runtime import materialize, run_together, scratch_path, write_and_read
+from reelsmith.sources.database import Database, embedded_database
 from reelsmith.sources.parquet import read_catalog, read_feed
 from reelsmith.sources.store import TableStore
 from reelsmith.sources.warehouse import Warehouse
@@ -130,16 +131,19 @@ def upsert_links(spark: SparkSession, data_dir: str, output: str | None = None)
     return quality.link_overview(merged_store(spark, data_dir, output).catalog(), read_catalog(spark, data_dir))
 
 
-def database_upsert(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_upsert(spark: SparkSession, data_dir: str, url: str | None = None, output: str | None = None) -> DataFrame:
     """Copy the stored catalog into an empty database, merge the feed into it there, and list its movies.
 
     The address is ``url`` or the setting ``spark.reelsmith.database.url``. Without either, an embedded
-    in-memory database is used, which only a local session can reach.
+    database is used, which only a local session can reach.
     """
-    url = url or spark.conf.get(DATABASE_SETTING, f"jdbc:derby:memory:films_{uuid.uuid4().hex};create=true")
-    database = Database(spark, url).create().copy_from(read_catalog(spark, data_dir))
-    _, changes = loader.load_into_database(database, read_feed(spark, data_dir), scratch_path(spark, "quarantine"))
-    return quality.merge_overview(database.catalog(), changes.movies).drop("movie_id", "applied_rows", "skipped_rows")
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    output = output or scratch_path(spark, "database-load")
+    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+        database.create().copy_from(read_catalog(spark, data_dir))
+        loader.load_into_database(database, read_feed(spark, data_dir), output)
+        overview = quality.merge_overview(database.catalog(), TableStore(spark, output).read("load_trail"))
+        return write_and_read(overview.drop("movie_id", "applied_rows", "skipped_rows"), f"{output}/overview")
 
 
 def feed_to_reports(

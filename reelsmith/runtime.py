@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,26 +41,34 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelsmith-"))
     return context.getCheckpointDir()
 
 
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the cluster's shared checkpoint folder."""
-    parent = _work_folder.get() or _shared_folder(spark)
-    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _new_path(_work_folder.get() or _shared_folder(spark), label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's scratch tables in a folder of its own, and remove that folder afterwards."""
+    """Keep the block's scratch tables in a folder made for it, and remove that folder afterwards."""
     folder = Location(spark, scratch_path(spark, "work"))
     folder.make_folder()
     token = _work_folder.set(folder.path)
@@ -70,6 +79,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.delete()
 
 
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    """A folder made for this session's scratch tables, which is removed when the application ends."""
+    folder = Location(spark, _new_path(parent, "session"))
+    folder.make_folder()
+    folder.delete_on_exit()
+    return folder.path
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
@@ -80,9 +98,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a scratch table on shared storage.
 
     The table outlives lost executors, lets each reader prune columns, and has a true size for Spark
-    to choose joins by.
+    to choose joins by. It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    parent = _work_folder.get() or _session_folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    return write_and_read(rows, _new_path(parent, label))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -108,13 +127,18 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def fence(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator, across which Spark merges and assumes nothing."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare one row per key, fresh from an aggregation, for a join with rows that may have a hot key.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
-    Passing the lookup through a generator hides its partitioning, so that it gets a shuffle of its own.
+    With its partitioning hidden, the lookup gets a shuffle of its own.
     """
-    return lookup.selectExpr("inline(array(struct(*)))")
+    return fence(lookup)
 
 
 def filter_computed(rows: DataFrame, condition: Column, *columns: str) -> DataFrame:

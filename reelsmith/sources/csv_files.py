@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsmith.functions import csv_text
+from reelsmith.functions.text import string_literal
 from reelsmith.model import FEED_CELLS
-from reelsmith.runtime import broadcast_if_few, materialize
+from reelsmith.runtime import materialize
 from reelsmith.sources.filesystem import Location
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -29,6 +30,9 @@ HEADERS = {**{cell: cell for cell in FEED_CELLS}, "year_text": "year", "one_line
 
 _WANTED = "array({})".format(", ".join(f"'{header}'" for header in HEADERS.values()))
 
+# Spark gives the names of scanned files percent-encoded.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 # Why a file is refused whole. The first fault that applies is its status.
 _FAULTS = {
     "missing": "csv_text IS NULL",
@@ -142,7 +146,7 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("piece").alias("header_piece"), F.min_by("header", "piece").alias("header"))
     )
-    return pieces.join(broadcast_if_few(materialize(headers, "csv-headers")), "file_name", "left").selectExpr(
+    return pieces.join(materialize(headers, "csv-headers"), "file_name", "left").selectExpr(
         "file_name", "piece", r"if(piece = header_piece, text, concat_ws('\r\n', header, text)) AS csv_text"
     )
 
@@ -181,8 +185,8 @@ def _parse_large_files(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a scanned row comes from. Spark gives it percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    """The name of the file that a scanned row comes from."""
+    return F.expr(_FILE_NAME)
 
 
 def parse_files(
@@ -195,7 +199,8 @@ def parse_files(
     """Parse a file or a folder's files, or ``only`` the named ones, as :func:`parse_texts` does."""
     Location(spark, path).require()
     name = scanned_file_name()
-    chosen = F.lit(True) if only is None else name.isin(*only)
+    wanted = ", ".join(map(string_literal, only or [""]))
+    chosen = F.lit(True) if only is None else F.expr(f"{_FILE_NAME} IN ({wanted})")
     large = F.col("_metadata.file_size") > whole_file_bytes
 
     texts = spark.read.text(path, wholetext=True).where(chosen & ~large)
@@ -225,16 +230,6 @@ def records(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no > 0").drop("status", "record_count")
 
 
-def as_feed(parsed: DataFrame, listing: DataFrame) -> DataFrame:
-    """The records with a ``src_seq`` that follows the order of the files and of the records in them."""
-    return (
-        records(parsed)
-        .join(listing, "file_name")
-        .withColumn("src_seq", F.expr("seq_offset + record_no"))
-        .drop("seq_offset")
-    )
-
-
 def refusals(parsed: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """``file_name`` and ``status`` of the refused files. Those of zero bytes show only in a listing."""
     audits = parsed.where("record_no = 0").select("file_name", "status")
@@ -243,6 +238,14 @@ def refusals(parsed: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     return audits.where("status != 'ok'")
 
 
+def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ordered feed records of a CSV file or folder, and its refused files. Each file is parsed once."""
+    parsed = materialize(parse_files(spark, path), "parsed")
+    listing = list_files(spark, path)
+    feed = records(parsed).join(listing, "file_name").withColumn("src_seq", F.expr("seq_offset + record_no"))
+    return feed.drop("seq_offset"), refusals(parsed, listing)
+
+
 def file_number() -> Column:
     """The number that a ``file_name`` begins with, if any."""
     return F.regexp_extract("file_name", "^-?[0-9]+", 0).try_cast("bigint")

@@ -35,6 +35,9 @@ class Location:
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 
+    def delete_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
     def move_to(self, target: Location) -> None:
         """Rename in one step, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._path, target._path):

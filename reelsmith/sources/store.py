@@ -15,15 +15,18 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from reelsmith.model import CATALOG_SCHEMAS, Catalog, MissingTableError, Schema, conform, ddl
+from reelsmith.model import CATALOG_SCHEMAS, Catalog, MissingTableError, Schema, conform, ddl, union_all
 from reelsmith.runtime import run_together
 from reelsmith.sources.filesystem import Location
 
-# A table that has gathered this many appended folders is rewritten as one.
+# A table that has gathered this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
+Tables = Mapping[str, DataFrame]
+
 
 class Batch(NamedTuple):
     """One of the ascending, numbered submissions of a source, such as a stream's micro-batch."""
@@ -34,11 +37,15 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a store: each table's schema and folders, and each source's last batch."""
+    """The state of a store: each table's schema and folders, and each source's last batch.
+
+    A row in one of a table's ``patches`` replaces any older row with the same value in the first column.
+    """
 
     number: int = 0
     schemas: Mapping[str, Schema] = field(default_factory=dict)
     folders: Mapping[str, list[str]] = field(default_factory=dict)
+    patches: Mapping[str, list[str]] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
@@ -46,6 +53,15 @@ class Version:
         return batch is not None and batch.source in self.batches and batch.number <= self.batches[batch.source]
 
 
+def _patched(rows: DataFrame, patches: list[DataFrame]) -> DataFrame:
+    if not patches:
+        return rows
+    key = rows.columns[0]
+    stacked = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
+    newest = stacked.withColumn("_newest", F.max("_patch").over(Window.partitionBy(key))).where("_patch = _newest")
+    return rows.join(stacked, key, "left_anti").union(newest.select(*rows.columns))
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -77,14 +93,18 @@ class TableStore:
             if table not in version.schemas:
                 raise MissingTableError(table, self.root.path)
 
+    def _scan(self, schema: Schema, folders: list[str]) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).drop("id").limit(0), schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+
     def read(self, table: str, version: Version | None = None) -> DataFrame:
         """One table, as of the given version or the newest."""
         version = version or self.current()
         self.require(version, [table])
-        paths = [f"{self.root.path}/{folder}" for folder in version.folders.get(table, ())]
-        if not paths:
-            return conform(self.spark.range(0).drop("id").limit(0), version.schemas[table])
-        return self.spark.read.schema(ddl(version.schemas[table])).parquet(*paths)
+        schema = version.schemas[table]
+        patches = [self._scan(schema, [folder]) for folder in version.patches.get(table, [])]
+        return _patched(self._scan(schema, version.folders.get(table, [])), patches)
 
     def catalog(self, version: Version | None = None) -> Catalog:
         """The seven catalog tables, all of one version."""
@@ -93,26 +113,29 @@ class TableStore:
         return Catalog(partial(self.read, version=version))
 
     def write(
-        self,
-        base: Version,
-        overwrite: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        self, base: Version, overwrite: Tables | None = None, append: Tables | None = None, upsert: Tables | None = None
     ) -> Version:
         """Write changes to ``base``. Readers see nothing until the returned draft is published."""
-        changes = {**(overwrite or {}), **(append or {})}
+        overwrite, append, upsert = overwrite or {}, append or {}, upsert or {}
+        changes = {**overwrite, **append, **upsert}
         self.require(base, changes)
         attempt = f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
-
-        def write_table(table: str) -> tuple[str, list[str]]:
-            rows = conform(changes[table], base.schemas[table])
-            kept = base.folders.get(table, []) if table in (append or {}) else []
-            if len(kept) >= MAX_FOLDERS:
-                rows, kept = rows.unionByName(self.read(table, base)).hint("rebalance"), []
-            rows.write.parquet(f"{self.root.path}/{table}/{attempt}")
-            return table, [*kept, f"{table}/{attempt}"]
-
-        written = run_together(self.spark, (partial(write_table, table) for table in changes))
-        return replace(base, folders={**base.folders, **dict(written)})
+        folders, patches = dict(base.folders), dict(base.patches)
+
+        def write_table(table: str) -> None:
+            rows, folder = conform(changes[table], base.schemas[table]), f"{table}/{attempt}"
+            if table not in overwrite and len(folders.get(table, []) + patches.get(table, [])) < MAX_FOLDERS:
+                extended = patches if table in upsert else folders
+                extended[table] = [*extended.get(table, []), folder]
+            else:
+                if table not in overwrite:
+                    stored = self.read(table, base)
+                    rows = (_patched(stored, [rows]) if table in upsert else stored.union(rows)).hint("rebalance")
+                folders[table], patches[table] = [folder], []
+            rows.write.parquet(f"{self.root.path}/{folder}")
+
+        run_together(self.spark, (partial(write_table, table) for table in changes))
+        return replace(base, folders=folders, patches=patches)
 
     def publish(self, draft: Version, batch: Batch | None = None) -> Version:
         """Make a draft the newest version. Fails if another one was published since its base."""
@@ -123,12 +146,6 @@ class TableStore:
         pending.move_to(self._version_file(version.number))
         return version
 
-    def commit(
-        self,
-        base: Version,
-        overwrite: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        batch: Batch | None = None,
-    ) -> Version:
-        """Write changes and publish them in one step."""
-        return self.publish(self.write(base, overwrite, append), batch)
+    def commit(self, base: Version, batch: Batch | None = None, **changes: Tables) -> Version:
+        """Write changes as :meth:`write` does, and publish them."""
+        return self.publish(self.write(base, **changes), batch)

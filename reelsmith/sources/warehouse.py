@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from reelsmith.functions.text import string_literal
 from reelsmith.model import CATALOG_SCHEMAS, Catalog, MissingTableError, conform, ddl
 from reelsmith.runtime import run_together
 
@@ -14,10 +15,6 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """One metastore schema that holds the seven tables."""
 
@@ -30,7 +27,7 @@ class Warehouse:
 
     def create(self, location: str) -> None:
         """Create the schema and the tables that are absent. Existing ones keep their rows."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {_string_literal(location)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {string_literal(location)}")
         for table, schema in CATALOG_SCHEMAS.items():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(schema)}) USING parquet")
 

@@ -136,6 +136,24 @@ def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_lo
     assert contents(store.catalog()) == contents(one_load.catalog())
 
 
+def test_a_small_feed_writes_only_the_movies_it_changes(spark, awkward_dir, tmp_path, monkeypatch):
+    batches = [
+        [{"src_seq": 7, "movies": "tide", "year_text": "(2001)", "genre": "Noir"}, {"src_seq": 8, "movies": "NEW"}],
+        [{"src_seq": 9, "movies": "Tide", "year_text": "(2001)", "rating": "3"}, {"src_seq": 1, "movies": "New"}],
+    ]
+
+    def load_all(name: str) -> TableStore:
+        store = import_catalog(create_catalog(spark, str(tmp_path / name)), read_catalog(spark, awkward_dir))
+        loader.load_increments(store, "feed", (make_feed(spark, records) for records in batches), AT_NOON)
+        return store
+
+    patched = load_all("patched")
+    monkeypatch.setattr(loader, "SPARSE_SHARE", 0)
+    assert contents(patched.catalog()) == contents(load_all("rewritten").catalog())
+    folders = patched.current().patches["movie"]
+    assert [spark.read.parquet(f"{patched.root.path}/{folder}").count() for folder in folders] == [2, 2]
+
+
 @pytest.mark.parametrize("seqs", [[], [5], [-(2**63), 0, 2**63 - 1], list(range(10))])
 def test_increments_cover_every_row_once_and_in_order(spark, seqs):
     increments = loader.split_into_increments(make_feed(spark, [{"src_seq": seq} for seq in seqs]), 3)

@@ -1,7 +1,6 @@
 """The table store, metastore tables, JDBC databases and the JSON export."""
 
 import json
-import uuid
 from datetime import datetime
 from decimal import Decimal
 
@@ -13,7 +12,7 @@ from reelsmith.loader import create_catalog, load_into_database
 from reelsmith.model import CATALOG_SCHEMAS, MissingTableError
 from reelsmith.plans import maintenance
 from reelsmith.sources import store as store_module
-from reelsmith.sources.database import DIALECTS, Database, create_table_statement
+from reelsmith.sources.database import DIALECTS, create_table_statement, embedded_database
 from reelsmith.sources.parquet import read_catalog
 from reelsmith.sources.store import Batch, TableStore
 from reelsmith.sources.warehouse import Warehouse
@@ -28,8 +27,9 @@ def store(spark, tmp_path) -> TableStore:
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true").create()
+def database(spark):
+    with embedded_database(spark) as database:
+        yield database.create()
 
 
 def test_appends_accumulate_and_are_compacted(spark, store, monkeypatch):
@@ -41,6 +41,17 @@ def test_appends_accumulate_and_are_compacted(spark, store, monkeypatch):
     assert sorted(rows(store.read("numbers", versions[1]))) == [(0,), (1,)]
 
 
+def test_upserts_replace_rows_by_key_and_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store.create({"marks": {"id": "bigint", "mark": "int"}})
+    expected = {}
+    for mark in range(5):
+        store.commit(store.current(), upsert={"marks": spark.range(mark, mark + 3).selectExpr("id", f"{mark} AS mark")})
+        expected |= dict.fromkeys(range(mark, mark + 3), mark)
+        assert sorted(rows(store.read("marks"))) == sorted(expected.items())
+    assert len(store.current().patches["marks"]) == 1
+
+
 def test_a_draft_is_invisible_and_cannot_overtake_another_writer(spark, store):
     draft = store.write(store.current(), overwrite={"numbers": spark.range(5)})
     assert store.read("numbers").isEmpty()
@@ -91,12 +102,13 @@ def test_database_load_updates_in_place_and_sets_bad_rows_aside(spark, database,
     database.copy_from(make_catalog(spark, movie=[stored]))
     feed = make_feed(spark, [("TIDE", None, "Noir", "8"), {"gross": "1e12"}])
 
-    report, _ = load_into_database(database, feed, str(tmp_path / "bad"))
+    report = load_into_database(database, feed, str(tmp_path / "ledger"))
 
     movie = database.catalog().movie.first()
     assert {name: movie[name] for name in stored} == stored
     assert (movie.rating, json.loads(movie.raw_row)["genre"]) == (8.0, "Noir")
-    assert (report.successful, report.errors, spark.read.parquet(str(tmp_path / "bad")).count()) == (1, 1, 1)
+    assert (report.successful, report.errors) == (1, 1)
+    assert rows(TableStore(spark, str(tmp_path / "ledger")).read("rejected_rows"), "gross") == [("1e12",)]
 
 
 def test_a_failed_database_change_leaves_nothing(spark, database):

@@ -58,11 +58,11 @@ def test_watched_csv_folder_stages_every_record_once(spark, data_dir, tmp_path):
 
 def test_refused_files_are_reported_and_do_not_end_the_stream(spark, inbox, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
-    texts = {"broken.csv": f'{HEADER}\n"open', "nothing.csv": "", "good [1].csv": f"{HEADER}\nTide\n"}
+    texts = {"broken.csv": f'{HEADER}\n"open', "nothing.csv": "", "it's ${good} [1].csv": f"{HEADER}\nTide\n"}
     start = partial(start_csv_staging, str(inbox.folder), store, str(inbox.checkpoint))
     replay(start, *([partial((inbox.folder / name).write_text, text)] for name, text in texts.items()))
 
-    assert rows(store.read("staging"), "file_name", "title") == [("good [1].csv", "Tide")]
+    assert rows(store.read("staging"), "file_name", "title") == [("it's ${good} [1].csv", "Tide")]
     refused = sorted(rows(unstaged_files(str(inbox.folder), store)))
     assert refused == [("broken.csv", "unclosed_quote"), ("nothing.csv", "empty")]
 
