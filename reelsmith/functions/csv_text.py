@@ -38,7 +38,7 @@ MISSING_MARKERS = (
 _QUOTED = r'"(?>[^"]+|"")*+"'
 _CELL = rf'(?:{_QUOTED}|(?!"))(?>[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_NEXT_RECORD = rf"\G(?:\A﻿)?+(?: *+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.+))"
+_NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?: *+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.+))"
 
 
 def split_records(text: Column | str) -> Column:

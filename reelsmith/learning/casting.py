@@ -78,8 +78,8 @@ def _favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
     circles = _movie_circles(directed, acted)
 
     def in_rankings(links: DataFrame) -> DataFrame:
-        both = links.join(circles, "movie_id", "left").selectExpr("*", "explode(array('all', string(circle))) AS ranking")
-        return both.where("ranking IS NOT NULL")
+        placed = links.join(circles, "movie_id", "left")
+        return placed.selectExpr("*", "explode(array('all', string(circle))) AS ranking").where("ranking IS NOT NULL")
 
     readers = materialize(in_rankings(directed).select("director_id", "ranking").distinct(), "readers")
     rates = (
@@ -108,8 +108,9 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
 
 def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int = 10) -> DataFrame:
     """For each director of the older movies, the ``count`` best-scoring actors they have not worked with."""
+    spark = catalog.movie.sparkSession
     links = _credits(catalog, catalog.movie.where(is_older(training_end)))
-    directed, acted = run_together(catalog.movie.sparkSession, (partial(materialize, rows, "credits") for rows in links))
+    directed, acted = run_together(spark, (partial(materialize, rows, "credits") for rows in links))
     suggested = _best(_favourites(directed, acted), count)
 
     # Directors who are still short read ever deeper into the newcomers, if need be to the end.

@@ -1,11 +1,14 @@
-"""A genre from the words of a synopsis, by multinomial naive Bayes."""
+"""A genre from the words of a synopsis, by naive Bayes over telling words only.
+
+Most words say nothing about genre, and their chance counts would drown the few that do. A word is
+therefore kept for a genre only if a log-likelihood ratio test (Dunning, 1993) ties the two together.
+The model is a table, so neither the vocabulary nor the number of genres is limited.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,41 +19,78 @@ from reelsmith.operators.analytics import genre_keys
 from reelsmith.operators.snapshots import HAS_SYNOPSIS, with_snapshot_fields
 from reelsmith.runtime import filter_computed, materialize, spread
 
-# Words are hashed into buckets, and into fewer if there are many genres, which bounds the model's size.
-MAX_BUCKETS = 2**15
-MAX_WEIGHTS = 2**22
+# The test statistic that chance exceeds once in a thousand times.
+MIN_EVIDENCE = 10.83
 
-SMOOTHING = 0.1
+# With enough movies even trifles are significant, so a word must also add this much to the log odds.
+MIN_WEIGHT = 0.2
 
+# A word's rate is pulled toward the genre's own as if the word were in this many more movies.
+PRIOR_MOVIES = 2
 
-def predict_genres(catalog: Catalog, training_end: date = TRAINING_END) -> DataFrame:
-    """``has_genre`` and ``predicted_genre`` of every movie with a synopsis, but for those learned from.
 
-    The model learns from the older movies that have a genre, once for each of their genres.
-    """
-    described = (
+def _log_odds(share: str) -> str:
+    # Decimals add up alike in any order, so equal synopses always get equal scores.
+    return f"CAST(ln({share} / (1 - {share})) AS decimal(9,6))"
+
+
+def _described_movies(catalog: Catalog, training_end: date) -> DataFrame:
+    """The distinct ``words`` of each movie with a synopsis, whether it ``has_genre`` and is ``learned`` from."""
+    has_genre = genre_keys(catalog).selectExpr("movie_id", "true AS has_genre").distinct()
+    return (
         with_snapshot_fields(spread(catalog.movie.select("movie_id", "raw_row", "created_at")))
-        .withColumn("older", is_older(training_end))
-        .transform(filter_computed, F.expr(HAS_SYNOPSIS), "movie_id", "older", "synopsis")
-        .select("movie_id", "older", F.array_distinct(words("synopsis")).alias("words"))
-    )
-    movies = materialize(described, "synopses")
-    genres = genre_keys(catalog)
-    examples = materialize(movies.where("older").join(genres, "movie_id"), "genre-examples")
-    others = (
-        movies.join(genres.selectExpr("movie_id", "true AS has_genre").distinct(), "movie_id", "left")
+        .transform(filter_computed, F.expr(HAS_SYNOPSIS), "movie_id", "created_at", "synopsis")
+        .select("movie_id", is_older(training_end).alias("older"), F.array_distinct(words("synopsis")).alias("words"))
+        .join(has_genre, "movie_id", "left")
         .fillna(False, ["has_genre"])
-        .where("NOT (older AND has_genre)")
+        .selectExpr("movie_id", "words", "has_genre", "older AND has_genre AS learned")
     )
-    if examples.isEmpty():
+
+
+def _word_weights(learned: DataFrame, examples: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each telling ``word`` and genre: the genre's ``prior`` log odds and the ``weight`` the word adds."""
+    with_word = learned.selectExpr("explode(words) AS word").groupBy("word").agg(F.count("*").alias("movies"))
+    misses = "nvl((movies - hits) * ln((movies - hits) / (movies * (1 - share))), 0)"
+    return (
+        examples.selectExpr("genre_key", "explode(words) AS word")
+        .groupBy("word", "genre_key")
+        .agg(F.count("*").alias("hits"))
+        .where("hits > 1")
+        .join(with_word, "word")
+        .join(shares, "genre_key")
+        .where(f"2 * (hits * ln(hits / (movies * share)) + {misses}) > {MIN_EVIDENCE}")
+        .withColumn("rate", F.expr(f"(hits + {PRIOR_MOVIES} * share) / (movies + {PRIOR_MOVIES})"))
+        .selectExpr("word", "genre_key", "prior", f"{_log_odds('rate')} - prior AS weight")
+        .where(f"weight > {MIN_WEIGHT}")
+    )
+
+
+def predict_genres(catalog: Catalog, training_end: date = TRAINING_END) -> DataFrame:
+    """``has_genre`` and ``predicted_genre`` of every movie with a synopsis, but for those learned from.
+
+    The model learns from the older movies that have a genre. Without a telling word it names the commonest.
+    """
+    movies = materialize(_described_movies(catalog, training_end), "synopses")
+    learned, others = movies.where("learned"), movies.where("NOT learned")
+    learned_count = learned.count()
+    if not learned_count:
         return others.selectExpr("movie_id", "has_genre", "string(NULL) AS predicted_genre")
 
-    labels = StringIndexer(inputCol="genre_key", outputCol="label").fit(examples)
-    buckets = max(1, min(MAX_BUCKETS, MAX_WEIGHTS // len(labels.labels)))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="").fit(hashing.transform(labels.transform(examples)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels.labels)
-    return naming.transform(model.transform(hashing.transform(others))).select("movie_id", "has_genre", "predicted_genre")
+    examples = learned.join(genre_keys(catalog), "movie_id")
+    shares = examples.groupBy("genre_key").agg(F.expr(f"count(*) / {learned_count + 1} AS share"))
+    shares = materialize(shares.withColumn("prior", F.expr(_log_odds("share"))), "genre-shares")
+    weights = materialize(_word_weights(learned, examples, shares), "word-weights")
+    commonest = shares.orderBy(F.desc("share"), "genre_key").first()
+    prediction = F.when(F.col("best.score") > commonest.prior, F.col("best.genre_key")).otherwise(commonest.genre_key)
+    return (
+        others.selectExpr("movie_id", "has_genre", "explode_outer(words) AS word")
+        .join(weights, "word", "left")
+        .groupBy("movie_id", "has_genre", "genre_key")
+        .agg(F.expr("max(prior) + sum(weight) AS score"))
+        .groupBy("movie_id", "has_genre")
+        .agg(F.max(F.struct("score", "genre_key")).alias("best"))
+        .select("movie_id", "has_genre", prediction.alias("predicted_genre"))
+    )
 
 
 def genre_hits(predictions: DataFrame, catalog: Catalog) -> Row:

@@ -48,11 +48,8 @@ def _track_records(catalog: Catalog, labels: DataFrame, mean: float) -> DataFram
     rated = links.join(labels.select("movie_id", (F.col("label") - mean).alias("excess")), "movie_id", "left")
     totals = rated.groupBy("kind", "entity_id").agg(F.sum("excess").alias("total"), F.count("excess").alias("movies"))
     record = f"(nvl(total, 0) - nvl(excess, 0)) / (movies - nvl2(excess, 1, 0) + {PRIOR_MOVIES})"
-    return (
-        rated.join(splittable(totals), ["kind", "entity_id"])
-        .groupBy("movie_id")
-        .agg(*(F.expr(f"avg(if(kind = '{kind.name}', {record}, NULL)) AS {name}") for kind, name in zip(KINDS, _RECORDS)))
-    )
+    means = (F.expr(f"avg(if(kind = '{kind.name}', {record}, NULL)) AS {name}") for kind, name in zip(KINDS, _RECORDS))
+    return rated.join(splittable(totals), ["kind", "entity_id"]).groupBy("movie_id").agg(*means)
 
 
 def predict_ratings(catalog: Catalog, training_end: date = TRAINING_END) -> DataFrame:

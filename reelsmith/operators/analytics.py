@@ -14,7 +14,8 @@ from reelsmith.runtime import splittable
 PLAUSIBLE_YEARS = (1880, 2100)
 
 
-def _total_gross() -> Column:
+def total_gross() -> Column:
+    """An aggregate for the exact sum of the known gross of some movies."""
     return F.sum("gross").alias("total_gross")
 
 
@@ -22,10 +23,10 @@ def _mean_rating() -> Column:
     return F.avg(nan_to_null("rating")).alias("mean_rating")
 
 
-def years_and_gross() -> list[Column]:
-    """Aggregates for the first and last known year and the total gross of some movies."""
+def active_years() -> list[Column]:
+    """Aggregates for the first and last known year of some movies."""
     year = positive("year_start")
-    return [F.min(year).alias("first_year"), F.max(year).alias("last_year"), _total_gross()]
+    return [F.min(year).alias("first_year"), F.max(year).alias("last_year")]
 
 
 def genre_keys(catalog: Catalog) -> DataFrame:
@@ -55,14 +56,9 @@ def actor_careers(catalog: Catalog) -> DataFrame:
         catalog.links(ACTOR)
         .join(catalog.movie, "movie_id")
         .groupBy("actor_id")
-        .agg(F.count("*").alias("movie_count"), *years_and_gross(), _mean_rating(), F.expr(best_title))
-    )
-    return (
-        catalog.entities(ACTOR)
-        .join(careers, "actor_id", "left")
-        .fillna(0, ["movie_count"])
-        .select("actor_id", "name", "movie_count", "first_year", "last_year", "mean_rating", "total_gross", "best_title")
+        .agg(F.count("*").alias("movie_count"), *active_years(), _mean_rating(), total_gross(), F.expr(best_title))
     )
+    return catalog.entities(ACTOR).join(careers, "actor_id", "left").fillna(0, ["movie_count"])
 
 
 def genre_year_totals(catalog: Catalog) -> DataFrame:
@@ -78,7 +74,7 @@ def genre_year_totals(catalog: Catalog) -> DataFrame:
         .unionByName(catalog.movie, allowMissingColumns=True)
         .withColumn("release_year", F.zeroifnull("year_start"))
         .groupingSets([["genre_key", "release_year"], ["genre_key"]], "genre_key", "release_year")
-        .agg(F.count("*").alias("movie_count"), _total_gross(), _mean_rating())
+        .agg(F.count("*").alias("movie_count"), total_gross(), _mean_rating())
         .selectExpr(grain, "*")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.model import ACTOR, DIRECTOR, Catalog, per_kind
 from reelsmith.operators import set_overlap
-from reelsmith.operators.analytics import years_and_gross
+from reelsmith.operators.analytics import active_years, total_gross
 from reelsmith.operators.graph import Network, name_groups
 from reelsmith.runtime import materialize, run_together, splittable
 
@@ -36,7 +36,7 @@ def director_actor_pairs(catalog: Catalog, min_movies: int = 2) -> DataFrame:
         .toDF("director_id", "actor_id", "movie_id")
         .join(catalog.movie, "movie_id")
         .groupBy("director_id", "actor_id")
-        .agg(F.count("*").alias("movie_count"), *years_and_gross())
+        .agg(F.count("*").alias("movie_count"), *active_years(), total_gross())
         .where(f"movie_count >= {min_movies}")
         .join(catalog.entities(DIRECTOR).withColumnRenamed("name", "director_name"), "director_id")
         .join(catalog.entities(ACTOR).withColumnRenamed("name", "actor_name"), "actor_id")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +9,11 @@ from reelsmith.functions.keys import movie_key
 from reelsmith.functions.numbers import nan_to_null
 from reelsmith.functions.text import strip
 from reelsmith.model import FEED_CELLS, MEASURES
-from reelsmith.operators.cleaning import NUMBER_CELLS, CleaningOptions, fill_defaults, repair_shift, type_numbers
+from reelsmith.operators.cleaning import NUMBER_CELLS, CleaningOptions, clean, fill_defaults, repair_shift, type_numbers
 from reelsmith.operators.merge import fold_movies
 from reelsmith.operators.ranges import range_number
 from reelsmith.operators.staging import accepted, fit_movie_table, outcome_counts, stage
-from reelsmith.runtime import materialize, splittable
+from reelsmith.runtime import filter_computed, materialize, splittable
 
 
 def profile(feed: DataFrame, columns: tuple[str, ...] = FEED_CELLS) -> DataFrame:
@@ -40,6 +38,24 @@ def profile(feed: DataFrame, columns: tuple[str, ...] = FEED_CELLS) -> DataFrame
     )
 
 
+def cleaning_losses(feed: DataFrame) -> DataFrame:
+    """The shapes of the filled year and number cells that read as nothing, with a count and an example.
+
+    In a shape each run of digits is ``9`` and each run of letters ``a``, so ``$75.47M`` is ``$9.9a``.
+    Cells are read as they stand, without the shift repair.
+    """
+    sources = {"year_text": "year_start", **{cell: cell for cell in NUMBER_CELLS}}
+    lost = ", ".join(f"'{cell}', if({column} IS NULL, raw.{cell}, NULL)" for cell, column in sources.items())
+    shape = F.regexp_replace(F.regexp_replace(strip("cell"), "[0-9]+", "9"), r"\p{L}+", "a")
+    return (
+        clean(feed.selectExpr("*", "struct(*) AS raw"), CleaningOptions(repair_shift=False, missing_number=None))
+        .selectExpr(f"stack({len(sources)}, {lost}) AS (column_name, cell)")
+        .where(strip("cell") != "")
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("cell_count"), F.min("cell").alias("example"))
+    )
+
+
 def delivery_summary(staged: DataFrame) -> DataFrame:
     """For each delivery of a first load: its successful and failed rows, and its inserts and updates."""
     per_movie = staged.groupBy("delivered_at", "movie_key").agg(
@@ -186,9 +202,12 @@ def movie_versions(staged: DataFrame, cuts: list[int]) -> DataFrame:
 
 def shift_repair_impact(feed: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
     """Each director's total gross when the feed is loaded with and without the column-shift repair."""
-    # The texts are the costly part, and are the same in both loads.
-    records = stage(feed, options).select(
-        "src_seq", "movie_key", "directors", "year_start", "year_end", *(f"raw.{cell}" for cell in NUMBER_CELLS)
+    # Titles, years and credits are the costly part, and are the same in both loads.
+    records = filter_computed(
+        stage(feed, options),
+        F.expr("(reason IN ('year_start', 'year_end')) IS NOT TRUE"),
+        *("src_seq", "movie_key", "directors", "year_start", "year_end"),
+        *(f"raw.{cell}" for cell in NUMBER_CELLS),
     )
     records = materialize(records, "records")
 

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.runtime import materialize, run_together, scratch_path, shuffle_partitions, splittable, write_and_read
+from reelsmith.model import union_all
+from reelsmith.runtime import materialize, run_together, shuffle_partitions, splittable
 
-# A task contracts about this many edges at a time.
+# A task holds about this many edges at a time.
 LOCAL_EDGES = 1_000_000
 
 # A node with more links than this has them split over several tasks.
 SHARD_LINKS = 100_000
 
+# A search of a collaboration network rarely needs more levels than this.
+USUAL_DEPTH = 10
+
+_LEVEL_SCHEMA = "node bigint, distance int"
+
 
 def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest number connected to each."""
@@ -94,6 +102,22 @@ def name_groups(members: DataFrame, edges: DataFrame, id_column: str) -> DataFra
     return placed.join(splittable(groups), "component").drop("component")
 
 
+def _search_branch(links: pd.DataFrame) -> pd.DataFrame:
+    """Carry a breadth-first search on from the nodes of a small branch that have a distance already."""
+    works_of, people_of = defaultdict(list), defaultdict(list)
+    for node, work in zip(links["node"], links["work"]):
+        works_of[node].append(work)
+        people_of[work].append(node)
+    entries = links.dropna().drop_duplicates("node")
+    queue = list(zip(entries["node"], entries["distance"].astype(int)))
+    seen = set(entries["node"])
+    for node, distance in queue:
+        new = {other for work in works_of[node] for other in people_of.pop(work, ())} - seen
+        seen |= new
+        queue += [(other, distance + 1) for other in new]
+    return pd.DataFrame(queue[len(entries) :], columns=["node", "distance"])
+
+
 class Network:
     """People joined through works, ready to be walked many times without shuffling the links again.
 
@@ -117,9 +141,9 @@ class Network:
         self._shards = f"int(ceil(degree / {shard_links}))" if max(people[2], works[2]) > shard_links else None
         for side, nodes in (("person", people[0]), ("work", works[0])):
             links = links.join(nodes, side).withColumn(side, F.struct("node", "degree")).drop("node", "degree")
-        links = materialize(links, "numbered-links")
-        self._to_works = self._direction(links, "person", "work")
-        self._to_people = self._direction(links, "work", "person")
+        self._links = materialize(links, "numbered-links")
+        self._to_works = self._direction("person", "work")
+        self._to_people = self._direction("work", "person")
 
     def __enter__(self) -> Network:
         return self
@@ -132,8 +156,8 @@ class Network:
     def _keys(self) -> list[str]:
         return ["node", "shard"] if self._shards else ["node"]
 
-    def _direction(self, links: DataFrame, source: str, target: str) -> DataFrame:
-        rows = links.selectExpr(f"{source}.*", f"{target}.node AS target", f"{target}.degree AS target_degree")
+    def _direction(self, source: str, target: str) -> DataFrame:
+        rows = self._links.selectExpr(f"{source}.*", f"{target}.node AS target", f"{target}.degree AS target_degree")
         if self._shards:
             rows = rows.withColumn("shard", F.expr(f"pmod(hash(target), {self._shards})"))
         partitioned = rows.drop("degree").repartition(shuffle_partitions(self._spark), *self._keys)
@@ -152,21 +176,44 @@ class Network:
     def _step(self, people: DataFrame) -> DataFrame:
         return self._hop(self._hop(people, self._to_works), self._to_people)
 
-    def distances(self, sources: DataFrame) -> DataFrame:
-        """The ``distance`` in shared works of each ``person`` who can be reached from the sources."""
-        folder = scratch_path(self._spark, "distances")
+    def _search_remainder(self, levels: DataFrame, distance: int, local_links: int) -> DataFrame | None:
+        """Finish a search with one task per separate branch of what is left, if every branch is small."""
+        left = (
+            self._links.selectExpr("person.node", "-1 - work.node AS work")
+            .join(levels, "node", "left")
+            .where(f"distance IS NULL OR distance = {distance}")
+        )
+        left = materialize(left, "unsearched")
+        branches = materialize(left.join(connected_components(left.toDF("a", "b", "distance")), "node"), "branches")
+        entered = branches.groupBy("component").agg(F.count("*").alias("links"), F.count("distance").alias("entries"))
+        entered = entered.where("entries > 0")
+        if not entered.where(f"links > {local_links}").isEmpty():
+            return None
+        searched = branches.join(splittable(entered), "component", "left_semi").groupBy("component")
+        return materialize(searched.applyInPandas(_search_branch, _LEVEL_SCHEMA), "levels")
+
+    def distances(self, sources: DataFrame, local_links: int = LOCAL_EDGES) -> DataFrame:
+        """The ``distance`` in shared works of each ``person`` who can be reached from the sources.
+
+        The search advances one level per job. Only long thin branches outlast ``USUAL_DEPTH`` levels,
+        and those are then followed to their ends all at once.
+        """
         reached = self._people.join(sources, "person", "left_semi")
-        previous = reached.select("node").limit(0)
+        levels, next_shortcut = [], USUAL_DEPTH
         for distance in count():
-            frontier = write_and_read(reached.select("node", "degree"), f"{folder}/distance={distance}")
+            frontier = materialize(reached.select("node", "degree"), "frontier")
+            levels.append(frontier.selectExpr("node", f"{distance} AS distance"))
             if frontier.isEmpty():
                 break
             # A step can lead back to the last two levels only, so older ones need not be read.
-            seen = frontier.select("node").union(previous)
-            reached = self._step(frontier.withColumn("score", F.lit(1.0))).join(seen, "node", "left_anti")
-            previous = frontier.select("node")
-        levels = self._spark.read.schema("node bigint, distance int").parquet(folder)
-        others = self._people.join(levels.where("distance > 0"), "node").select("person", "distance")
+            stepped = self._step(frontier.withColumn("score", F.lit(1.0)))
+            reached = stepped.join(union_all(levels[-2:]), "node", "left_anti")
+            if distance == next_shortcut:
+                levels, next_shortcut = [materialize(union_all(levels[:-1]), "levels"), levels[-1]], 2 * distance
+                if (remainder := self._search_remainder(union_all(levels), distance, local_links)) is not None:
+                    levels.append(remainder)
+                    break
+        others = self._people.join(union_all(levels).where("distance > 0"), "node").select("person", "distance")
         return others.union(sources.selectExpr("person", "0"))
 
     def influence(self, steps: int, damping: float, steps_per_table: int = 4) -> DataFrame:

@@ -77,7 +77,7 @@ def slip_chains(texts: DataFrame) -> DataFrame:
 
 def near_duplicate_titles(movies: DataFrame) -> DataFrame:
     """The pairs of movies of one known year whose lower-cased titles differ by one slip."""
-    dated = movies.where("year_start > 0").selectExpr("year_start AS block", "lower(title) AS text", "movie_id", "title")
+    dated = movies.selectExpr("year_start AS block", "lower(title) AS text", "movie_id", "title").where("block > 0")
     texts = _number_texts(dated)
     numbered = dated.join(texts, ["block", "text"]).selectExpr("node", "struct(movie_id, title, block) AS movie")
     return (

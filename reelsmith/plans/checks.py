@@ -65,6 +65,11 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.profile(read_feed(spark, data_dir))
 
 
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of year and number cells that cleaning cannot read, to show which rule would save most."""
+    return feed_audit.cleaning_losses(read_feed(spark, data_dir))
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, how many rows load or fail, and how many insert or update a movie."""
     return feed_audit.delivery_summary(stage(read_feed(spark, data_dir)))

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith import loader
 from reelsmith.loader import LoadOptions
-from reelsmith.model import KINDS, conform, union_all
+from reelsmith.model import KINDS, Catalog, conform, union_all
 from reelsmith.operators import merge, quality, reports, staging
 from reelsmith.plans.cleaning import unpacked_deliveries
 from reelsmith.plans.reports import SUBJECTS
 from reelsmith.runtime import materialize, run_together, scratch_path, write_and_read
 from reelsmith.sources.database import Database, embedded_database
 from reelsmith.sources.parquet import read_catalog, read_feed
-from reelsmith.sources.store import TableStore
+from reelsmith.sources.store import Tables, TableStore
 from reelsmith.sources.warehouse import Warehouse
 
 DATABASE_SETTING = "spark.reelsmith.database.url"
@@ -50,6 +50,13 @@ def new_store(spark: SparkSession, output: str | None = None) -> TableStore:
     return loader.create_catalog(spark, output or scratch_path(spark, "catalog"))
 
 
+def write_tables(spark: SparkSession, tables: Tables, output: str | None = None) -> Catalog:
+    """Publish some tables together, at ``output`` or in a new folder, and open them as written."""
+    store = TableStore(spark, output or scratch_path(spark, "tables"))
+    base = store.create({table: loader.STORE_SCHEMAS[table] for table in tables}).current()
+    return Catalog(partial(store.read, version=store.commit(base, overwrite=tables)))
+
+
 def loaded_store(
     spark: SparkSession, data_dir: str, output: str | None = None, options: LoadOptions = LoadOptions()
 ) -> TableStore:
@@ -114,11 +121,9 @@ def upsert_entities(spark: SparkSession, data_dir: str, output: str | None = Non
     stored = read_catalog(spark, data_dir)
     rows = staging.accepted(staging.stage(read_feed(spark, data_dir)), *(kind.list_column for kind in KINDS))
     resolved = materialize(merge.resolve_entities(rows, stored, loader.now()), "fed-names")
-    store = new_store(spark, output)
     tables = {table: stored[table].unionByName(new) for table, new in merge.new_entities(resolved).items()}
-    written = store.catalog(store.commit(store.current(), overwrite=tables))
     return (
-        merge.stored_entities(written)
+        merge.stored_entities(write_tables(spark, tables, output))
         .toDF("kind", "id", "name")
         .join(resolved, ["kind", "name"], "left")
         .selectExpr("kind", "name", "if(is_new, NULL, id) AS stored_id", "id AS entity_id", "feed_rows")

@@ -5,31 +5,23 @@ Those that write put the changed tables in ``output``, or in a new folder in the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.loader import now
-from reelsmith.model import FIRST_WINS, KINDS, MEASURES, Catalog, conform, per_kind, union_all
+from reelsmith.model import FIRST_WINS, KINDS, MEASURES, conform, per_kind, union_all
 from reelsmith.operators import constraints, maintenance, quality, snapshots, typos
-from reelsmith.plans.loading import new_store
+from reelsmith.plans.loading import write_tables
 from reelsmith.runtime import materialize, scratch_path, splittable, spread
 from reelsmith.sources import documents
 from reelsmith.sources.parquet import read_catalog, read_table
 
 
-def _write(spark: SparkSession, tables: Mapping[str, DataFrame], output: str | None) -> Catalog:
-    """Publish tables together and open them as written."""
-    store = new_store(spark, output)
-    return store.catalog(store.commit(store.current(), overwrite=tables))
-
-
 def guarded_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the pending rows that keep the constraints, quarantine the rest, and list each row's status."""
     stored = read_catalog(spark, data_dir)
     judged = materialize(constraints.judge_inserts(stored, read_table(spark, data_dir, "pending_inserts")), "judged")
     extended = constraints.with_pending(stored, judged.where("status = 'accepted'"), created_at=now())
-    _write(spark, {**extended.tables(), "refused_inserts": judged.where("status != 'accepted'")}, output)
+    write_tables(spark, {**extended.tables(), "refused_inserts": judged.where("status != 'accepted'")}, output)
     return judged.select("insert_no", "target_table", "status")
 
 
@@ -41,14 +33,21 @@ def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None
     schema = dict.fromkeys(("table_name", "movie_id", "entity_id"), "string")
     return union_all(
         conform(rows.withColumnsRenamed(entity_ids).selectExpr("*", f"'{table}' AS table_name"), schema)
-        for table, rows in _write(spark, remaining.tables(), output).tables().items()
+        for table, rows in write_tables(spark, remaining.tables(), output).tables().items()
     )
 
 
+def drop_dangling_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the link tables without the links to absent rows, and list those with the end that they lack."""
+    stored = read_catalog(spark, data_dir)
+    write_tables(spark, maintenance.sound_links(stored), output)
+    return maintenance.dangling_links(stored)
+
+
 def merge_duplicate_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold the movies that share a title and year, move their links, and list the survivors."""
     tables = maintenance.merge_duplicate_movies(read_catalog(spark, data_dir))
-    written = _write(spark, tables, output)
+    written = write_tables(spark, tables, output)
     survivors = tables["movie"].select("movie_id", *FIRST_WINS, *MEASURES, "merged_count")
     return quality.with_link_counts(survivors, per_kind(lambda kind: written.links(kind).select("movie_id")))
 
@@ -57,7 +56,7 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
     """Fold the names that differ only in letter case, move their links, and list what each name became."""
     stored = read_catalog(spark, data_dir)
     variants = materialize(maintenance.name_variants(stored), "variants")
-    written = _write(spark, maintenance.merge_name_variants(stored, variants), output)
+    written = write_tables(spark, maintenance.merge_name_variants(stored, variants), output)
     movie_counts = maintenance.links_per_entity(written).toDF("kind", "kept_id", "movie_count")
     return (
         variants.join(splittable(movie_counts), ["kind", "kept_id"], "left")
@@ -69,7 +68,7 @@ def merge_name_variants(spark: SparkSession, data_dir: str, output: str | None =
 def backfill_descriptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill empty descriptions from the snapshots' synopses, and list each with where it came from."""
     stored = read_table(spark, data_dir, "movie")
-    written = _write(spark, {"movie": snapshots.backfill_descriptions(spread(stored))}, output).movie
+    written = write_tables(spark, {"movie": snapshots.backfill_descriptions(spread(stored))}, output).movie
     origin = "CASE WHEN was_stored THEN 'stored' WHEN description IS NOT NULL THEN 'snapshot' ELSE 'none' END"
     before = stored.selectExpr("movie_id", "description IS NOT NULL AS was_stored")
     return written.join(before, "movie_id").selectExpr("movie_id", "description", f"{origin} AS origin")
@@ -78,7 +77,7 @@ def backfill_descriptions(spark: SparkSession, data_dir: str, output: str | None
 def backfill_billing_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill empty billing orders from the snapshots' cast lists, and list all cast links."""
     filled = materialize(snapshots.backfill_billing_order(read_catalog(spark, data_dir)), "billing")
-    _write(spark, {"movie_actor": filled}, output)
+    write_tables(spark, {"movie_actor": filled}, output)
     return filled
 
 

@@ -185,8 +185,8 @@ def _parse_large_files(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a scanned row comes from."""
-    return F.expr(_FILE_NAME)
+    """The ``file_name`` that a scanned row comes from."""
+    return F.expr(f"{_FILE_NAME} AS file_name")
 
 
 def parse_files(
@@ -204,11 +204,11 @@ def parse_files(
     large = F.col("_metadata.file_size") > whole_file_bytes
 
     texts = spark.read.text(path, wholetext=True).where(chosen & ~large)
-    parsed = parse_texts(texts.select(name.alias("file_name"), F.col("value").alias("csv_text")))
+    parsed = parse_texts(texts.select(name, F.col("value").alias("csv_text")))
     lines = spark.read.text(path, lineSep="\n").where(chosen & large)
     if lines.isEmpty():
         return parsed
-    lines = lines.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), "value")
+    lines = lines.select(name, F.col("_metadata.file_block_start").alias("split_start"), "value")
     return parsed.unionByName(_parse_large_files(lines, chunk_lines))
 
 

@@ -40,12 +40,12 @@ def start_csv_staging(
         tables = {"staging": clean(csv_files.records(parsed), options), "unstaged_files": csv_files.refusals(parsed)}
         store.commit(base, append=tables, batch=batch)
 
-    return start_committing(arrivals.select(csv_files.scanned_file_name().alias("file_name")), store, checkpoint, commit)
+    return start_committing(arrivals.select(csv_files.scanned_file_name()), store, checkpoint, commit)
 
 
 def unstaged_files(inbox: str, store: TableStore) -> DataFrame:
     """The files that the stream refused, and the inbox's files of zero bytes, which Spark never hands it."""
-    with_bytes = store.spark.read.load(inbox, "binaryFile").select(csv_files.scanned_file_name().alias("file_name"))
+    with_bytes = store.spark.read.load(inbox, "binaryFile").select(csv_files.scanned_file_name())
     empty = csv_files.list_files(store.spark, inbox).join(with_bytes, "file_name", "left_anti")
     return store.read("unstaged_files").union(empty.selectExpr("file_name", "'empty'"))
 

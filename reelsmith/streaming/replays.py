@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsmith.loader import create_catalog, import_catalog
 from reelsmith.operators.cleaning import CLEANED_SCHEMA
 from reelsmith.operators.quality import merge_overview
-from reelsmith.runtime import run_together, scratch_path
+from reelsmith.runtime import scratch_path
 from reelsmith.sources.csv_files import file_number
 from reelsmith.sources.parquet import read_catalog, read_feed, read_table
 from reelsmith.sources.store import TableStore
@@ -42,10 +42,8 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog's movies after the feed was streamed into it, across a restart."""
     home = scratch_path(spark, "upserts")
-    store = create_catalog(spark, f"{home}/catalog")
-    (feed, deliveries), _ = run_together(
-        spark, [lambda: _feed_stream(spark, data_dir, home), lambda: import_catalog(store, read_catalog(spark, data_dir))]
-    )
+    store = import_catalog(create_catalog(spark, f"{home}/catalog"), read_catalog(spark, data_dir))
+    feed, deliveries = _feed_stream(spark, data_dir, home)
     replay(partial(start_upserts, feed, store, f"{home}/checkpoint"), deliveries[:1], deliveries[1:])
     return merge_overview(store.catalog(), store.read("load_trail")).drop("movie_id", "applied_rows", "skipped_rows")
 

@@ -19,7 +19,7 @@ PEOPLE = [
 ]
 
 CELLS = {
-    "movies": [*TITLES, " tide\n", " Tide　", "\t", None, 'A "B", C\\', "CafÃ©", "Tide", "Tide", "Tide"],
+    "movies": [*TITLES, " tide\n", "\u00a0Tide\u3000", "\t", None, 'A "B", C\\', "CafÃ©", "Tide", "Tide", "Tide"],
     "year_text": [
         *("(2001)", "(2001)", "(2001)", "(2001– )", "( 2001 – 20 05)", "(1999-2003)", "(2001.9)", "(2.001e3)"),
         *("(I) (2001)", "2001", "(\n2001) (1999)", "(2001—2003)", "(–2003)", "(2001â€“2003)", "((2001)", "()", None),
@@ -41,7 +41,7 @@ CREDITS = [
     "DIRECTOR:{one}|STARS:{cast}",
     "Directors: {one}, {other} | Stars: {cast}",
     "Director: {one} | Star: {other}",
-    "Director: {one}; {other} || stars: {cast}",
+    "Director: {one};\u00a0{other} || stars: {cast}",
     "Stars: {cast} Director: {one}",
     "Director: | Stars:",
     "{cast}",
@@ -50,10 +50,10 @@ CREDITS = [
 BROKEN_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n  \r\n ",
     "{header}",
-    "﻿\n{header}\r\n\r\n",
+    "\ufeff\n{header}\r\n\r\n",
     '{header}\nA,"never closed\n',
     'movies,"year\n',
     "{header}\nA,,,,,,,,,\n",
@@ -95,7 +95,7 @@ def csv_file(rng: random.Random, record_count: int) -> str:
     writer.writerow(rng.choice([name, name.upper(), f" {name.title()} "]) for name in names)
     for record in (_record(rng) for _ in range(record_count)):
         writer.writerow([record.get(cells.get(name, name)) for name in names][: rng.choice([10, 10, 10, 6])])
-    return rng.choice(["", "﻿"]) + text.getvalue()
+    return rng.choice(["", "\ufeff"]) + text.getvalue()
 
 
 def _files(rng: random.Random) -> list[dict]:
@@ -139,7 +139,8 @@ def _catalog(rng: random.Random) -> dict[str, list[dict]]:
         for number in range(90)
     ]
     tables = {"movie": movies}
-    for kind, names, sizes in (("genre", GENRES, [0, 1, 3]), ("director", PEOPLE, [0, 1, 2]), ("actor", PEOPLE, [0, 4, 9])):
+    for kind, sizes in {"genre": [0, 1, 3], "director": [0, 1, 2], "actor": [0, 4, 9]}.items():
+        names = GENRES if kind == "genre" else PEOPLE
         # Ids are shared between kinds, and the last few ids and movies of the links do not exist.
         tables[kind] = [{f"{kind}_id": f"e{number}", "name": name} for number, name in enumerate(names)]
         tables[f"movie_{kind}"] = [

@@ -14,7 +14,7 @@ def _csv_records(text: str) -> list[list[str]] | None:
     records, cells, cell = [], [], ""
     position = record_start = cell_start = 0
     quoted = False
-    text = text.removeprefix("﻿") + "\r\n"
+    text = text.removeprefix("\ufeff") + "\r\n"
     while position < len(text):
         two = text[position : position + 2]
         token = two if two == ('""' if quoted else "\r\n") else two[0]

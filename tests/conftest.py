@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }

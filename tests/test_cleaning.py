@@ -42,7 +42,7 @@ def test_year_ranges(spark):
         "(2010-2012)": (2010, 2012),
         "(2013– )": (2013, None),
         "(2021)": (2021, None),
-        "( 1948 – 19 49–1952)": (1948, 1949),
+        "( 1948 –\u00a019 49–1952)": (1948, 1949),
         "(\n1948) (1950)": (1950, None),
         "(–1945)": (None, 1945),
         "(I) (2019)": (None, None),
@@ -66,7 +66,7 @@ def test_texts(spark):
 def test_credits(spark):
     cases = {
         "\n Director:\nAda Vale\n| \n Stars:\nBo Reed, \nCy Moss\n": ("Ada Vale", "Bo Reed, Cy Moss"),
-        "director: Ada  Vale STARS: Bo Reed": ("Ada Vale", "Bo Reed"),
+        "director: Ada\u00a0 Vale STARS: Bo Reed": ("Ada Vale", "Bo Reed"),
         "Director: Ada Vale": ("Ada Vale", "Unknown"),
         "Directors: Ada Vale, Eli Stone | Stars: Bo Reed": ("Unknown", "Bo Reed"),
         "Director: Eli Stone | Star: Bo Reed": ("Eli Stone | Star: Bo Reed", "Unknown"),
@@ -106,11 +106,11 @@ def test_shift_repair_and_typing(spark):
 @pytest.mark.parametrize(
     "function, cases",
     [
-        (number, {"7.": 7.0, ".5": 0.5, " -1e2\n": -100.0, "5f": None, "nan": None, "٣": None, " 7": None}),
+        (number, {"7.": 7.0, ".5": 0.5, " -1e2\n": -100.0, "5f": None, "nan": None, "٣": None, "\u00a07": None}),
         (whole_number, {"12.7": 12, "-12.7": -12, "1e-999999999": 0, "1e999999999": None, "1e18": 10**18}),
         (whole_number, {f"{2**63 - 1}": 2**63 - 1, f"{2**63}": None, f"{-(2**63)}.9": -(2**63), "": None}),
         (lenient_number, {"$75.47M": 75.47, "1,234": 1234.0, " -3.5 kg": -3.5, "1e3": 13.0, "1.2.3": None, "-": None}),
-        (split_list, {"a; b|c,, a ": ["a", "b", "c", "a"], "Sam Roe, Jr.": ["Sam Roe", "Jr."], "　": [], None: []}),
+        (split_list, {"a; b|c,, a ": ["a", "b", "c", "a"], "Sam Roe, Jr.": ["Sam Roe", "Jr."], "\u3000": [], None: []}),
         (lambda text: split_list(text, "]^/"), {"a, b/c]d^": ["a, b", "c", "d"]}),
     ],
 )
@@ -127,7 +127,7 @@ def test_lenient_typing_lets_numbers_through(spark):
 @given(st.lists(st.text(), min_size=40), st.lists(st.binary(max_size=5), min_size=40))
 def test_text_functions_agree_with_python(spark, texts, noise):
     misread = [raw.decode("cp1252", "ignore") for raw in (*noise, *(text.encode() for text in texts))]
-    texts = [*texts, *misread, *(f" \x85{text} \n" for text in texts)]
+    texts = [*texts, *misread, *(f"\u2003\x85{text}\u00a0\n" for text in texts)]
     assert evaluate(spark, strip, texts) == [text.strip() for text in texts]
     assert evaluate(spark, repair_encoding, texts) == [repaired(text) for text in texts]
 

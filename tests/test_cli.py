@@ -32,7 +32,8 @@ def test_from_setup_to_reports(catalog, tmp_path, capsys):
     assert main(["check", catalog]) == 0
 
     capsys.readouterr()
-    assert main(["report", catalog, "--actor", "bo reed", "--genre", "comedy", "--together", "ada vale", "bo reed"]) == 0
+    subjects = ["--actor", "bo reed", "--genre", "comedy", "--together", "ada vale", "bo reed"]
+    assert main(["report", catalog, *subjects]) == 0
     printed = capsys.readouterr().out
     assert (printed.count("Tide"), printed.count("5000.00")) == (3, 2)
 
@@ -46,7 +47,8 @@ def test_check_fails_on_dangling_links_and_setup_replaces_nothing(spark, awkward
 
 
 def test_running_a_job_keeps_its_tables_and_result(spark, awkward_dir, tmp_path):
-    assert main(["run", "cascade_delete", awkward_dir, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/rows"]) == 0
+    targets = ["--output", f"{tmp_path}/out", "--save", f"{tmp_path}/rows"]
+    assert main(["run", "cascade_delete", awkward_dir, *targets]) == 0
     movies = spark.read.parquet(f"{tmp_path}/rows").where("table_name = 'movie'")
     assert movies.count() == TableStore(spark, f"{tmp_path}/out").read("movie").count() > 0
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,13 +140,26 @@ def test_planted_themes_are_recovered(spark):
     records += [{"movies": f"blank {n}", "one_line": ["No summary yet", None][n % 2]} for n in range(50)]
 
     found = themes.movie_themes(stage(make_feed(spark, records)), themes.ThemeOptions(themes=3, max_share=0.5))
-    labels = Counter((title.split()[0], theme and frozenset(theme.split(", "))) for title, theme in rows(found, "title", "theme"))
+    labels = Counter((row.title.split()[0], row.theme and frozenset(row.theme.split(", "))) for row in found.collect())
 
     assert labels.pop(("blank", None)) == 50
     assert sorted(labels.values()) == [100, 100, 100]
     assert all(set(topics[topic].split()) <= words for topic, words in labels)
 
 
+def test_themes_line_up_with_genres_that_the_model_never_sees(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    links = f"({statement('fed_movies')}) JOIN ({statement('fed_links')}) USING (movie_key)"
+    labelled = run_sql(data_dir, f"SELECT DISTINCT title, year_start, lower(name) FROM {links} WHERE kind = 'genre'")[1]
+    theme_of = {row[:2]: row[2] for row in rows(learning.synopsis_themes(spark, data_dir)) if row[2]}
+    genres_in = defaultdict(Counter)
+    for title, year, genre in labelled:
+        genres_in[theme_of.get((title, year))][genre] += 1
+
+    assert len(theme_of) > 0.75 * len({row[:2] for row in labelled})
+    assert sum(max(genres_in[theme].values()) for theme in set(theme_of.values())) > 0.7 * len(theme_of)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_movie_has_one_row_of_themes(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

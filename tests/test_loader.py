@@ -164,7 +164,8 @@ def test_increments_cover_every_row_once_and_in_order(spark, seqs):
 def test_a_new_row_does_not_take_the_id_of_a_renamed_one(spark, store):
     feed = make_feed(spark, LISTINGS[:1])
     load_feed(store, feed)
-    renamed = {table: frame.replace({"Harbor Lights": "Dock", "Bo Reed": "B. Reed"}) for table, frame in store.catalog().tables().items()}
+    edits = {"Harbor Lights": "Dock", "Bo Reed": "B. Reed"}
+    renamed = {table: frame.replace(edits) for table, frame in store.catalog().tables().items()}
     store.commit(store.current(), overwrite=renamed)
 
     load_feed(store, feed)

@@ -3,7 +3,7 @@
 import json
 from datetime import datetime
 
-from reelsmith.model import FEED_CELLS
+from reelsmith.model import FEED_CELLS, KINDS, Catalog
 from reelsmith.operators import constraints, maintenance, quality, snapshots
 from reelsmith.plans import checks, loading
 from reelsmith.plans import maintenance as jobs
@@ -13,6 +13,10 @@ from reelsmith.statements import statement
 from tests.helpers import assert_same_rows, contents, make_catalog, rows, run_sql
 
 
+def written_to(spark, folder) -> Catalog:
+    return Catalog(TableStore(spark, str(folder)).read)
+
+
 def assert_unchanged(catalog, tables):
     for table, frame in tables.items():
         assert_same_rows(rows(frame, *catalog[table].columns), rows(catalog[table]))
@@ -33,16 +37,24 @@ def test_guarded_insert_keeps_the_constraints(spark, awkward_dir, tmp_path):
 
 def test_cascade_delete_leaves_other_rows_as_they_were(spark, awkward_dir, tmp_path):
     jobs.cascade_delete(spark, awkward_dir, str(tmp_path))
-    written = TableStore(spark, str(tmp_path)).catalog()
+    written = written_to(spark, tmp_path)
     before, after = contents(read_catalog(spark, awkward_dir)), contents(written)
     assert all(set(after[table]) <= set(before[table]) for table in before)
     assert_unchanged(written, maintenance.delete_movies(written, read_table(spark, awkward_dir, "pending_deletes")))
 
 
+def test_only_dangling_links_are_dropped(spark, awkward, awkward_dir, tmp_path):
+    listed = jobs.drop_dangling_links(spark, awkward_dir, str(tmp_path))
+    dropped = set(rows(listed.where("kind = 'actor'"), "movie_id", "entity_id"))
+    kept = [tuple(link.values()) for link in awkward["movie_actor"] if tuple(link.values())[:2] not in dropped]
+    assert_same_rows(rows(written_to(spark, tmp_path)["movie_actor"]), kept)
+
+
 def test_merged_movies_keep_the_oldest_note_and_the_best_billing(spark):
+    entries = [("z", None, None), ("a", "kept", datetime(2021, 1, 1)), ("b", "", datetime(2022, 1, 1))]
     movies = [
         {"movie_id": movie, "title": "Tide", "year_start": 0, "description": note, "raw_row": movie, "created_at": time}
-        for movie, note, time in [("z", None, None), ("a", "kept", datetime(2021, 1, 1)), ("b", "", datetime(2022, 1, 1))]
+        for movie, note, time in entries
     ]
     catalog = make_catalog(spark, movie=movies, movie_actor=[("z", "bo", None), ("a", "bo", 4), ("b", "bo", 2)])
     tables = maintenance.merge_duplicate_movies(catalog)
@@ -52,27 +64,29 @@ def test_merged_movies_keep_the_oldest_note_and_the_best_billing(spark):
 
 def test_merging_movies_again_changes_nothing(spark, awkward_dir, tmp_path):
     jobs.merge_duplicate_movies(spark, awkward_dir, str(tmp_path))
-    written = TableStore(spark, str(tmp_path)).catalog()
+    written = written_to(spark, tmp_path)
     assert_unchanged(written, maintenance.merge_duplicate_movies(written))
 
 
-def test_merging_names_again_changes_nothing(spark, awkward_dir, tmp_path):
+def test_merging_names_again_changes_nothing(spark, awkward, awkward_dir, tmp_path):
     jobs.merge_name_variants(spark, awkward_dir, str(tmp_path))
-    written = TableStore(spark, str(tmp_path)).catalog()
-    assert all(row.entity_count == row.folded_name_count > 0 for row in quality.plausibility(written).collect())
+    written = written_to(spark, tmp_path)
+    for kind in KINDS:
+        kept = [name.lower() for (name,) in rows(written.entities(kind), "name")]
+        assert sorted(kept) == sorted({entity["name"].lower() for entity in awkward[kind.name]})
     assert_unchanged(written, maintenance.merge_name_variants(written, maintenance.name_variants(written)))
 
 
 def test_backfilling_descriptions_touches_no_other_column(spark, awkward_dir, tmp_path):
     jobs.backfill_descriptions(spark, awkward_dir, str(tmp_path))
-    written, stored = TableStore(spark, str(tmp_path)).catalog(), read_catalog(spark, awkward_dir)
+    written, stored = written_to(spark, tmp_path), read_catalog(spark, awkward_dir)
     assert_same_rows(rows(written.movie.drop("description")), rows(stored.movie.drop("description")))
     assert_unchanged(written, {"movie": snapshots.backfill_descriptions(written.movie)})
 
 
 def test_backfilled_billing_is_written(spark, awkward_dir, tmp_path):
     result = jobs.backfill_billing_order(spark, awkward_dir, str(tmp_path))
-    assert_unchanged(TableStore(spark, str(tmp_path)).catalog(), {"movie_actor": result})
+    assert_unchanged(written_to(spark, tmp_path), {"movie_actor": result})
 
 
 def test_spot_check_pairs_snapshots_with_their_raw_records(spark, awkward, awkward_dir):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelsmith.operators.overlap import mark_applied
+from reelsmith.operators import overlap
 from reelsmith.plans import loading
 from reelsmith.statements import statement
 from tests import brute_force
@@ -38,10 +38,13 @@ def test_merge(spark, request, folder, tmp_path):
     assert_same_rows(rows(loading.upsert_skip_overlap(spark, data_dir)), expected)
 
 
-def test_movies_longer_than_one_head_are_decided_exactly(spark):
+@pytest.mark.parametrize("max_slices", [1, 3])
+def test_movies_longer_than_one_head_are_decided_exactly(spark, monkeypatch, max_slices):
+    monkeypatch.setattr(overlap, "MAX_HEAD_SLICES", max_slices)
     rng = random.Random(5)
     chain = [("chain", [], [], [f"a{n}", f"a{n + 1}"]) for n in range(40)]
-    crowd = [("crowd", [], [f"p{rng.randrange(150)}"], [f"p{n}" for n in rng.sample(range(150), 2)]) for _ in range(200)]
+    people = [f"p{n}" for n in range(150)]
+    crowd = [("crowd", [], [rng.choice(people)], rng.sample(people, 2)) for _ in range(200)]
     records = [(seq, *record) for seq, record in enumerate([*chain, *crowd, ("crowd", [], [], [])])]
 
     taken, expected = set(), []
@@ -50,5 +53,5 @@ def test_movies_longer_than_one_head_are_decided_exactly(spark):
         expected.append((seq, not links & taken))
         taken |= set() if links & taken else links
 
-    marked = mark_applied(spark.createDataFrame(records, SCHEMA), head_rows=13)
+    marked = overlap.mark_applied(spark.createDataFrame(records, SCHEMA), head_rows=13)
     assert sorted(rows(marked, "src_seq", "applied")) == expected

@@ -143,7 +143,8 @@ def test_server_tables_get_all_constraints():
 
 
 def test_export_has_one_line_per_movie_in_its_decade(spark, awkward, awkward_dir, tmp_path):
-    decades = dict(rows(maintenance.export_movie_documents(spark, awkward_dir, f"{tmp_path}/out"), "movie_id", "decade"))
+    exported = maintenance.export_movie_documents(spark, awkward_dir, f"{tmp_path}/out")
+    decades = dict(rows(exported, "movie_id", "decade"))
     lines = [
         (json.loads(line)["movie_id"], path.parent.name)
         for path in (tmp_path / "out").glob("*/*.json")
