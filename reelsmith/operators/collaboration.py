@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelsmith.model import ACTOR, DIRECTOR, Catalog, per_kind
 from reelsmith.operators import set_overlap
 from reelsmith.operators.analytics import active_years, total_gross
-from reelsmith.operators.graph import Network, name_groups
+from reelsmith.operators.components import name_groups
+from reelsmith.operators.walks import open_network
 from reelsmith.runtime import materialize, run_together, splittable
 
 
@@ -20,10 +21,6 @@ def _people(catalog: Catalog) -> DataFrame:
     return links.selectExpr("movie_id", "id || ':' || kind AS person")
 
 
-def _actor_network(catalog: Catalog) -> Network:
-    return Network(catalog.valid_links(ACTOR).toDF("work", "person"))
-
-
 def director_actor_pairs(catalog: Catalog, min_movies: int = 2) -> DataFrame:
     """The directors and actors who made several movies together, with those movies' years and gross."""
     spark = catalog.movie.sparkSession
@@ -65,13 +62,13 @@ def costar_distance(catalog: Catalog, actor: str) -> DataFrame:
     """Every actor's degrees of separation from the named one; null if no chain of movies joins them."""
     actors = catalog.entities(ACTOR)
     sources = actors.where(F.lower("name") == F.lower(F.lit(actor))).selectExpr("actor_id AS person")
-    with _actor_network(catalog) as network:
+    with open_network(catalog.valid_links(ACTOR).toDF("work", "person")) as network:
         return actors.join(network.distances(sources).toDF("actor_id", "distance"), "actor_id", "left")
 
 
 def actor_influence(catalog: Catalog, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each linked actor is: the share of a random walk over shared movies that rests on them."""
-    with _actor_network(catalog) as network:
+    with open_network(catalog.valid_links(ACTOR).toDF("work", "person")) as network:
         return catalog.entities(ACTOR).join(network.influence(steps, damping).toDF("actor_id", "score"), "actor_id")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsmith.operators.graph import name_groups
+from reelsmith.operators.components import name_groups
 from reelsmith.runtime import materialize, spread
 
 MIN_SEGMENT = 64

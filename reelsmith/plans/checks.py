@@ -1,4 +1,4 @@
-"""Jobs that judge the stored catalog, the pending rows and the feed."""
+"""Jobs that check the stored catalog, the pending rows and the feed."""
 
 from __future__ import annotations
 

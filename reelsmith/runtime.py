@@ -20,12 +20,12 @@ from reelsmith.sources.filesystem import Location
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +37,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session for these jobs: on ``local_cores`` threads, or wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("reelsmith").config(map=SESSION_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(PARTITIONS_SETTING, local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
@@ -57,35 +57,26 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_path(parent: str, label: str) -> str:
-    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the cluster's shared checkpoint folder."""
-    return _new_path(_work_folder.get() or _shared_folder(spark), label)
+    parent = _work_folder.get() or _shared_folder(spark)
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a folder made for it, and remove that folder afterwards."""
-    folder = Location(spark, scratch_path(spark, "work"))
-    folder.make_folder()
-    token = _work_folder.set(folder.path)
-    try:
-        yield
-    finally:
-        _work_folder.reset(token)
-        folder.delete()
+    with Location(spark, _shared_folder(spark)).temporary_subfolder("work") as folder:
+        token = _work_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _work_folder.reset(token)
 
 
 @cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    """A folder made for this session's scratch tables, which is removed when the application ends."""
-    folder = Location(spark, _new_path(parent, "session"))
-    folder.make_folder()
-    folder.delete_on_exit()
-    return folder.path
+    return Location(spark, parent).subfolder_until_exit("session").path
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -101,7 +92,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     to choose joins by. It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
     """
     parent = _work_folder.get() or _session_folder(rows.sparkSession, _shared_folder(rows.sparkSession))
-    return write_and_read(rows, _new_path(parent, label))
+    return write_and_read(rows, f"{parent}/{label}-{uuid.uuid4().hex}")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -112,8 +103,24 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that is started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,11 +36,25 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def delete(self) -> None:
-        self._fs.delete(self._path, True)
+    def _new_subfolder(self, label: str) -> Location:
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[Location]:
+        """Make a new folder in this one, and remove the new one when the block ends."""
+        folder = self._new_subfolder(label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
 
-    def delete_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+    def subfolder_until_exit(self, label: str) -> Location:
+        """Make a new folder in this one, and have the new one removed when the application ends."""
+        folder = self._new_subfolder(label)
+        self._fs.deleteOnExit(folder._path)
+        return folder
 
     def move_to(self, target: Location) -> None:
         """Rename in one step, refusing to replace anything."""

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from reelsmith.functions.keys import movie_key
 from reelsmith.model import FEED_CELLS
 from reelsmith.operators.cleaning import CleaningOptions
 from reelsmith.operators.staging import accepted, stage
+from reelsmith.runtime import PARTITIONS_SETTING, session_settings
 
 # What has been seen is remembered for ever, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -45,29 +46,31 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return first_seen(feed.select(*FEED_CELLS, "src_seq", digest.alias("digest")), "digest").drop("digest")
 
 
-def new_movies(feed: DataFrame, stored_movies: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
-    """Each accepted movie that the stored table lacks, once."""
+@contextmanager
+def cached_movie_keys(stored_movies: DataFrame) -> Iterator[DataFrame]:
+    """The stored movies' keys, cached in sorted partitions so that no micro-batch shuffles them again."""
+    keys = stored_movies.select(movie_key().alias("movie_key")).distinct().sortWithinPartitions("movie_key").persist()
+    try:
+        yield keys
+    finally:
+        keys.unpersist()
+
+
+def new_movies(feed: DataFrame, stored_keys: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
+    """Each accepted movie whose ``movie_key`` is not among the stored ones, once."""
     return (
         first_seen(accepted(stage(feed, options), "title", "year_start"), "movie_key")
-        .join(stored_movies.select(movie_key().alias("movie_key")).distinct(), "movie_key", "left_anti")
+        .join(stored_keys, "movie_key", "left_anti")
         .selectExpr("lower(title) AS title_key", "year_start", "src_seq")
     )
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Set what the session has not set itself, for the time in which a query copies the settings."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_appending(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder, each row exactly once across restarts."""
-    with _default_settings(rows.sparkSession, STATE_SETTINGS):
+    """Append a stream to a Parquet folder, each row exactly once across restarts.
+
+    Unless the session says otherwise, the state is kept in RocksDB, in one partition per core.
+    """
+    spark = rows.sparkSession
+    defaults = {**STATE_SETTINGS, PARTITIONS_SETTING: spark.sparkContext.defaultParallelism}
+    with session_settings(spark, {key: spark.conf.get(key, str(value)) for key, value in defaults.items()}):
         return rows.writeStream.start(output, format="parquet", checkpointLocation=checkpoint)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsmith.model import union_all
 from reelsmith.operators.cleaning import CleaningOptions
 from reelsmith.operators.staging import accepted, outcome_counts, stage
-from reelsmith.runtime import materialize, run_together
+from reelsmith.runtime import PARTITIONS_SETTING, broadcast_if_few, materialize, run_together, session_settings
 from reelsmith.sources.store import Batch, TableStore, Version
 from reelsmith.streaming.sink import start_committing
 
+# Each task sends on only one row per day, so a few state partitions suit a cluster of any size.
+DAY_PARTITIONS = 4
+
 COUNT_SCHEMAS = {
     "load_counts": {"capture_day": "date", "successful": "bigint", "errors": "bigint", "late_rows": "bigint"},
 }
@@ -39,7 +44,8 @@ def start_daily_counts(
     def commit(counts: DataFrame, base: Version, batch: Batch) -> None:
         store.commit(base, overwrite={"load_counts": counts}, batch=batch)
 
-    return start_committing(daily_counts(feed, options), store, checkpoint, commit, output_mode="complete")
+    with session_settings(feed.sparkSession, {PARTITIONS_SETTING: DAY_PARTITIONS}):
+        return start_committing(daily_counts(feed, options), store, checkpoint, commit, output_mode="complete")
 
 
 def _latest_amounts(rows: DataFrame) -> DataFrame:
@@ -48,10 +54,9 @@ def _latest_amounts(rows: DataFrame) -> DataFrame:
 
 def _amount_changes(rows: DataFrame, known: DataFrame) -> DataFrame:
     """For each movie of a batch: its gross from now on, and by how much that differs from before."""
-    before = _latest_amounts(known.join(rows.select("movie_key").distinct(), "movie_key", "left_semi"))
     return (
         _latest_amounts(rows)
-        .join(before.toDF("movie_key", "old_seq", "old_gross"), "movie_key", "left")
+        .join(_latest_amounts(known).toDF("movie_key", "old_seq", "old_gross"), "movie_key", "left")
         .withColumn("replaces", F.expr("(src_seq > old_seq) IS NOT FALSE"))
         .withColumn("gross", F.expr("nvl(if(replaces, gross, old_gross), 0)"))
         .selectExpr("movie_key", "src_seq", "replaces", "gross", "gross - nvl(old_gross, 0) AS difference")
@@ -70,15 +75,14 @@ def start_director_gross(
 
     def commit(rows: DataFrame, base: Version, batch: Batch) -> None:
         rows = materialize(rows, "batch")
-        credits = store.read("movie_credits", base)
-        named = rows.selectExpr("movie_key", "explode(directors) AS director_name").distinct()
-        amounts, new_credits = run_together(
-            store.spark,
-            [
-                lambda: materialize(_amount_changes(rows, store.read("movie_amounts", base)), "amounts"),
-                lambda: materialize(named.join(credits, named.columns, "left_anti"), "credits"),
-            ],
+        touched = broadcast_if_few(rows.select("movie_key").distinct(), 1_000_000)
+        known, credits = (
+            store.read(table, base).join(touched, "movie_key", "left_semi")
+            for table in ("movie_amounts", "movie_credits")
         )
+        named = rows.selectExpr("movie_key", "explode(directors) AS director_name").distinct()
+        changes = _amount_changes(rows, known), named.join(credits, named.columns, "left_anti")
+        amounts, new_credits = run_together(store.spark, (partial(materialize, each, "changes") for each in changes))
         terms = [
             store.read("director_gross", base),
             credits.join(amounts.where("difference != 0"), "movie_key").select("director_name", "difference"),

@@ -17,7 +17,7 @@ from reelsmith.runtime import scratch_path
 from reelsmith.sources.csv_files import file_number
 from reelsmith.sources.parquet import read_catalog, read_feed, read_table
 from reelsmith.sources.store import TableStore
-from reelsmith.streaming.first_seen import distinct_records, new_movies, start_appending
+from reelsmith.streaming.first_seen import cached_movie_keys, distinct_records, new_movies, start_appending
 from reelsmith.streaming.loading import start_csv_staging, start_upserts
 from reelsmith.streaming.monitoring import start_daily_counts, start_director_gross
 from reelsmith.streaming.source import Delivery, csv_deliveries, feed_deliveries, read_feed_stream, replay
@@ -79,6 +79,7 @@ def stream_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One announcement for each streamed movie that the stored catalog lacks."""
     home = scratch_path(spark, "new-movies")
     feed, deliveries = _feed_stream(spark, data_dir, home)
-    announcements = new_movies(feed, read_table(spark, data_dir, "movie"))
-    replay(partial(start_appending, announcements, f"{home}/output", f"{home}/checkpoint"), deliveries)
+    with cached_movie_keys(read_table(spark, data_dir, "movie")) as stored_keys:
+        announcements = new_movies(feed, stored_keys)
+        replay(partial(start_appending, announcements, f"{home}/output", f"{home}/checkpoint"), deliveries)
     return spark.read.schema(announcements.schema).parquet(f"{home}/output")

@@ -1,11 +1,12 @@
 """One session and the data folders for all tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from reelsmith.runtime import build_session
+from reelsmith.runtime import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.helpers import write_folder
 
@@ -48,15 +49,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_settings(spark, {key: value}))
