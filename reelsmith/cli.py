@@ -99,6 +99,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a Spark SQL query over the seven tables."""
+    for table, rows in _open_catalog(spark, args).tables().items():
+        rows.createOrReplaceTempView(table)
+    _show("Result", spark.sql(args.query), args)
+    return 0
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job on a folder of Parquet tables."""
     result = JOBS[args.job](spark, args.data, **({"output": args.output} if args.output else {}))
@@ -142,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--top", type=int, default=5, help="how many films of the genre to list")
     sub.add_argument("--together", nargs=2, metavar=("DIRECTOR", "ACTOR"))
 
+    command(sql).add_argument("query")
+
     sub = command(run, on_catalog=False)
     sub.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of those that 'jobs' lists")
     sub.add_argument("data", help="a folder with one <table>.parquet per table")
@@ -156,8 +166,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.name == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:26}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:26}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return 0
     if args.name == "load" and _is_database(args) and not args.ledger:
         parser.error("a load into a database needs --ledger")

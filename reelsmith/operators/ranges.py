@@ -17,11 +17,7 @@ def even_cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
 
 def range_number(column: str, cuts: list[int]) -> Column:
     """The number, from 0, of the range that a value falls in, found by binary search."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if({column} <= {cuts[middle]}L, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(cuts)))
+    bounds = f"CAST(array({', '.join(f'{cut}L' for cut in cuts)}) AS array<bigint>)"
+    steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
+    advance = f"if(get({bounds}, found + step - 1) < {column}, found + step, found)"
+    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> {advance})")

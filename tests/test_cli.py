@@ -36,6 +36,8 @@ def test_from_setup_to_reports(catalog, tmp_path, capsys):
     assert main(["report", catalog, *subjects]) == 0
     printed = capsys.readouterr().out
     assert (printed.count("Tide"), printed.count("5000.00")) == (3, 2)
+    assert main(["sql", catalog, "SELECT upper(name) FROM actor JOIN movie_actor USING (actor_id)"]) == 0
+    assert "BO REED" in capsys.readouterr().out
 
 
 def test_check_fails_on_dangling_links_and_setup_replaces_nothing(spark, awkward_dir, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Properties of plans and helpers that matter on a cluster, and the order in which reports arrive."""
 
 import re
+from bisect import bisect_left
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsmith import runtime
 from reelsmith.jobs import JOBS
-from reelsmith.operators import feed_audit, reports, staging
+from reelsmith.operators import feed_audit, ranges, reports, staging
 from reelsmith.sources.parquet import read_table
 from reelsmith.statements import statement
 from tests.helpers import assert_same_rows, cast_catalog, make_table, rows, run_sql
@@ -75,6 +76,12 @@ def test_only_few_rows_are_broadcast(spark, settings, plan):
     assert ["Broadcast" in text for text in plans] == [True, False]
 
 
+@pytest.mark.parametrize("cuts", [[], [5], list(range(-3, 20_000, 3))], ids=len)
+def test_values_fall_in_the_right_range(spark, cuts):
+    numbered = rows(spark.range(-10, 20_010, 5).select("id", ranges.range_number("id", cuts)))
+    assert all(number == bisect_left(cuts, value) for value, number in numbered)
+
+
 @pytest.mark.parametrize("every", [1, 7, 1000])
 def test_versions_do_not_depend_on_where_a_movie_is_cut(spark, awkward, awkward_dir, every):
     cuts = sorted(record["src_seq"] for record in awkward["movie_feed"])[every::every]
