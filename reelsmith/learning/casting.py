@@ -34,26 +34,27 @@ _PAIR = ["director_id", "actor_id"]
 def _credits(catalog: Catalog, movies: DataFrame) -> list[DataFrame]:
     """The director links and the actor links of those movies that have both."""
     links = [catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR)]
-    directed = links[0].join(movies, "movie_id", "left_semi")
-    acted = links[1].join(splittable(directed.select("movie_id").distinct()), "movie_id")
-    return [directed.join(splittable(links[1].select("movie_id").distinct()), "movie_id"), acted]
+    for each in links:
+        movies = movies.join(each.select("movie_id").distinct(), "movie_id")
+    return [each.join(splittable(movies.select("movie_id")), "movie_id") for each in links]
 
 
 def _strongest_circle(votes: DataFrame, person: str, weight: str) -> DataFrame:
     # Decimal weights add up alike in any order, so ties always fall the same way.
-    tallies = votes.groupBy(person, "circle").agg(F.expr(f"sum(CAST({weight} AS decimal(8,7))) AS votes"))
+    tallies = votes.groupBy(person, "circle").agg(F.expr(f"sum(CAST({weight} AS decimal(24,9))) AS votes"))
     return splittable(tallies.groupBy(person).agg(F.expr("max(struct(votes, circle)).circle AS circle")))
 
 
 def _movie_circles(directed: DataFrame, acted: DataFrame) -> DataFrame:
     """Each movie's ``circle``. An actor's vote is shared among their teams, so that stars bind nobody."""
     teams = splittable(directed.groupBy("movie_id").agg(F.min(F.xxhash64("director_id")).alias("team")))
-    castings = acted.join(teams, "movie_id").select("team", F.xxhash64("actor_id").alias("actor"))
-    reach = castings.groupBy("actor").agg(F.count_distinct("team").alias("teams")).where("teams > 1")
+    castings = acted.join(teams, "movie_id").groupBy("team", F.xxhash64("actor_id").alias("actor")).count()
+    reach = castings.groupBy("actor").agg(F.count("*").alias("teams")).where("teams > 1")
     shared = materialize(castings.join(splittable(reach), "actor"), "shared-actors")
     votes = shared.withColumn("circle", F.col("team"))
     for _ in range(PROPAGATION_STEPS):
-        circles = _strongest_circle(shared.join(_strongest_circle(votes, "actor", "1"), "actor"), "team", "1 / teams")
+        actors = _strongest_circle(votes, "actor", "count")
+        circles = _strongest_circle(shared.join(actors, "actor"), "team", "count / teams")
         votes = shared.join(circles, "team")
     return materialize(teams.join(circles, "team").select("movie_id", "circle"), "circles")
 
@@ -70,7 +71,8 @@ def _leading(rankings: DataFrame, depth: int) -> DataFrame:
 def _new_to(readers: DataFrame, rankings: DataFrame, directed: DataFrame, acted: DataFrame) -> DataFrame:
     """The actors in the short rankings that each director reads, less those the director has worked with."""
     known = directed.join(readers, "director_id").join(acted.join(rankings, "actor_id"), ["movie_id", "ranking"])
-    return spread(readers).join(rankings, "ranking").select(*_PAIR, "score").join(known, _PAIR, "left_anti")
+    offers = spread(readers).join(rankings, "ranking").select(*_PAIR, "score")
+    return offers.join(known.select(*_PAIR).distinct(), _PAIR, "left_anti")
 
 
 def _favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def _favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
         .join(splittable(readers.groupBy("ranking").count()), "ranking")
         .selectExpr("ranking", "actor_id", f"castings / (count + {PRIOR_DIRECTORS}) AS score")
     )
-    return _new_to(readers, _leading(rates, REGULARS), directed, acted)
+    return _new_to(readers, _leading(splittable(rates), REGULARS), directed, acted)
 
 
 def _newcomers(directed: DataFrame, acted: DataFrame) -> DataFrame:
@@ -116,10 +118,11 @@ def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int
     # Directors who are still short read ever deeper into the newcomers, if need be to the end.
     depth, exhausted = 2 * count, False
     while not exhausted:
-        short = directed.join(suggested.where(f"place = {count}"), "director_id", "left_anti")
+        served = suggested.where(f"place = {count}")
+        short = directed.select("director_id").distinct().join(served, "director_id", "left_anti")
         if short.isEmpty():
             break
-        readers = materialize(short.selectExpr("director_id", "'newcomers' AS ranking").distinct(), "readers")
+        readers = materialize(short.selectExpr("director_id", "'newcomers' AS ranking"), "readers")
         newcomers = _leading(_newcomers(directed, acted), depth)
         suggested = _best(suggested.drop("place").unionByName(_new_to(readers, newcomers, directed, acted)), count)
         depth, exhausted = 8 * depth, newcomers.count() < depth
@@ -133,7 +136,8 @@ def found_pairs(suggested: DataFrame, catalog: Catalog, training_end: date = TRA
     are exact for ordinary careers and within about two percent for the longest.
     """
     directed, acted = (catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR))
-    directed = directed.join(catalog.movie.select("movie_id", is_older(training_end).alias("older")), "movie_id")
+    ages = catalog.movie.select("movie_id", is_older(training_end).alias("older"))
+    directed = splittable(directed.join(ages, "movie_id"))
     hits = suggested.join(directed.where("NOT older"), "director_id").join(acted, ["movie_id", "actor_id"], "left_semi")
     casts = splittable(acted.groupBy("movie_id").agg(F.hll_sketch_agg(F.xxhash64("actor_id")).alias("actors")))
     gained = "hll_sketch_estimate(hll_union_agg(actors)) - hll_sketch_estimate(hll_union_agg(if(older, actors, NULL)))"

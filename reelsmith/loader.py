@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -196,19 +195,24 @@ def load_feed(
     return _logged(load.report)
 
 
-def split_into_increments(feed: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a feed into ascending ranges of ``src_seq`` with about equally many rows."""
-    cuts = even_cuts(feed, "src_seq", count)
-    cuts += [2**63 - 1] * (count - len(cuts))
-    lower = ["true", *(f"src_seq > {cut}" for cut in cuts)]
-    return [spread(feed.where(f"{above} AND src_seq <= {cut}")) for above, cut in zip(lower, cuts)]
+def load_in_increments(
+    store: TableStore, source: str, feed: DataFrame, count: int, options: LoadOptions = LoadOptions()
+) -> list[LoadReport]:
+    """Load a feed in up to ``count`` ascending ranges of ``src_seq``, committing each on its own.
+
+    An increment's batch number is its last ``src_seq``, so the store knows how far the source has
+    got. Called again, after a stop or when the feed has grown, this loads only the rows beyond that.
+    """
 
+    def beyond(mark: int | None) -> DataFrame:
+        return feed if mark is None else feed.where(F.col("src_seq") > mark)
 
-def load_increments(
-    store: TableStore, source: str, increments: Iterable[DataFrame], options: LoadOptions = LoadOptions()
-) -> list[LoadReport]:
-    """Load increments in order. After a stop, call it with the same ones: the finished are passed over."""
-    return [load_feed(store, rows, options, Batch(source, number)) for number, rows in enumerate(increments)]
+    mark, reports = store.current().batches.get(source), []
+    for cut in even_cuts(beyond(mark), "src_seq", count):
+        increment = spread(beyond(mark).where(F.col("src_seq") <= cut))
+        reports.append(load_feed(store, increment, options, Batch(source, cut)))
+        mark = cut
+    return reports
 
 
 def load_csv(

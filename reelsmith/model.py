@@ -9,6 +9,8 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.runtime import splittable
+
 Schema = Mapping[str, str]
 
 
@@ -124,8 +126,9 @@ def per_kind(rows_of: Callable[[Kind], DataFrame], kinds: tuple[Kind, ...] = KIN
 def each_pair_once(links: DataFrame, kind: Kind) -> DataFrame:
     """Links of a kind without repeated pairs. A repeated cast link keeps its best billing."""
     key = PRIMARY_KEYS[kind.link_table]
-    others = [F.min(name).alias(name) for name in CATALOG_SCHEMAS[kind.link_table] if name not in key]
-    return links.groupBy(*key).agg(*others) if others else links.select(*key).distinct()
+    links = splittable(links.select(*CATALOG_SCHEMAS[kind.link_table]))
+    others = [F.min(name).alias(name) for name in links.columns if name not in key]
+    return links.groupBy(*key).agg(*others) if others else links.distinct()
 
 
 class Catalog:
@@ -162,9 +165,6 @@ class Catalog:
 
     def valid_links(self, kind: Kind) -> DataFrame:
         """The id pairs of links whose movie and entity both exist."""
-        return (
-            self.links(kind)
-            .join(self.entities(kind), kind.id_column, "left_semi")
-            .join(self.movie, "movie_id", "left_semi")
-            .select("movie_id", kind.id_column)
-        )
+        links = self.links(kind).select("movie_id", kind.id_column)
+        named = links.join(self.entities(kind), kind.id_column, "left_semi")
+        return splittable(named.join(self.movie, "movie_id", "left_semi"))

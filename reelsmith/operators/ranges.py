@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 
 def even_cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
-    """Up to ``ranges - 1`` ascending values of the column, each the last of its range."""
-    if ranges < 2:
-        return []
-    fractions = F.expr(f"array({', '.join(f'{part / ranges}D' for part in range(1, ranges))})")
-    cuts = rows.agg(F.percentile_approx(column, fractions, max(1000, 10 * ranges))).first()[0]
-    return sorted(set(cuts or ()))
+    """The last value of each of up to ``ranges`` ranges, ascending. The final one is the column's largest."""
+    fractions = F.expr(f"array({', '.join(f'{part / ranges}D' for part in range(1, ranges + 1))})")
+    cuts, largest = rows.agg(F.percentile_approx(column, fractions, max(1000, 10 * ranges)), F.max(column)).first()
+    return sorted({*cuts[:-1], largest}) if cuts else []
 
 
 def range_number(column: str, cuts: list[int]) -> Column:

@@ -77,7 +77,7 @@ def _best_targets(index: DataFrame, sizes: DataFrame, keep: int) -> DataFrame:
     large = F.col("size") > LARGE_SET
     from_top = Window.partitionBy("owner", F.when(large, F.col("rank"))).orderBy(F.desc("rank"))
     ends = (
-        index.join(splittable(wholes), "owner")
+        splittable(index.join(splittable(wholes), "owner"))
         .withColumn("rest", F.when(large, F.col("whole")).otherwise(digest.over(from_top)))
         .where("rank <= prefix_end")
         .withColumn("place", F.row_number().over(Window.partitionBy("rest", "rank").orderBy("size", "owner")))

@@ -136,7 +136,7 @@ class Network:
         entered = entered.where("entries > 0")
         if not entered.where(f"links > {local_links}").isEmpty():
             return None
-        searched = branches.join(splittable(entered), "component", "left_semi").groupBy("component")
+        searched = splittable(branches.join(splittable(entered), "component", "left_semi")).groupBy("component")
         return materialize(searched.applyInPandas(_search_branch, _LEVEL_SCHEMA), "levels")
 
     def distances(self, sources: DataFrame, local_links: int = LOCAL_EDGES) -> DataFrame:

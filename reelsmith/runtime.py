@@ -139,13 +139,13 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare one row per key, fresh from an aggregation, for a join with rows that may have a hot key.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Let Spark split a hot key in the join that these rows go into or come out of.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
-    With its partitioning hidden, the lookup gets a shuffle of its own.
+    Adaptive execution does so only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. Hiding how the rows are partitioned ensures that. Select columns first.
     """
-    return fence(lookup)
+    return fence(rows)
 
 
 def filter_computed(rows: DataFrame, condition: Column, *columns: str) -> DataFrame:

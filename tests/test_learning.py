@@ -128,6 +128,15 @@ def test_a_director_who_knows_all_popular_actors_still_gets_the_rest(spark):
     assert sorted(suggested) == [("busy", actor) for actor in rest]
 
 
+def test_a_movie_with_a_huge_crew_and_cast_is_not_paired_out(spark):
+    crew, cast = ([f"{role}{number}" for number in range(30_000)] for role in "da")
+    catalog = cast_catalog(spark, {"epic": cast, "short": list("klmnopqrstuv")}, {"epic": crew, "short": ["indie"]})
+    catalog = catalog.with_tables({"movie": catalog.movie.withColumn("created_at", F.lit("2021-01-01"))})
+    suggested = casting.suggest_cast(catalog)
+    assert suggested.count() == 10 * (len(crew) + 1)
+    assert rows(suggested.where("actor_id LIKE 'a%'").select("director_id").distinct()) == [("indie",)]
+
+
 def test_planted_themes_are_recovered(spark):
     rng = random.Random(8)
     topics = {"sea": "ship sail harbor tide", "space": "orbit comet rocket moon", "farm": "barn plough harvest herd"}

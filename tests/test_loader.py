@@ -114,9 +114,10 @@ def test_merging_keeps_what_is_stored_and_merging_again_changes_nothing(spark, a
 
 
 def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_load, store, monkeypatch):
-    increments = loader.split_into_increments(read_table(spark, awkward_dir, "movie_feed"), 3)
-    loader.load_increments(store, "feed", increments[:1], AT_NOON)
-    after_first = contents(store.catalog())
+    feed = read_table(spark, awkward_dir, "movie_feed")
+    early = feed.where("src_seq < 0")
+    loads = loader.load_in_increments(store, "feed", early, 1, AT_NOON)
+    first, after_first = Batch("feed", store.current().batches["feed"]), contents(store.catalog())
 
     def stop_half_way(base, overwrite, append):
         TableStore.write(store, base, overwrite, dict(list(append.items())[:3]))
@@ -124,15 +125,17 @@ def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_lo
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(store, "write", stop_half_way)
-        loader.load_increments(store, "feed", increments, AT_NOON)
+        loader.load_in_increments(store, "feed", feed, 5, AT_NOON)
     assert contents(store.catalog()) == after_first
 
-    resumed = loader.load_increments(TableStore(spark, store.root.path), "feed", increments, AT_NOON)
-    assert [report.already_loaded for report in resumed] == [True, False, False]
-    assert load_feed(store, increments[0], batch=Batch("feed", 0)).already_loaded
+    loads += loader.load_in_increments(TableStore(spark, store.root.path), "feed", feed, 2, AT_NOON)
+    assert len(loads) == 3
+    assert sum(report.successful + report.errors for report in loads) == feed.count()
+    assert loader.load_in_increments(store, "feed", feed, 2) == []
+    assert load_feed(store, early, batch=first).already_loaded
     assert store.read("rejected_rows").count() == one_load.read("rejected_rows").count()
 
-    load_feed(store, increments[0], batch=Batch("feed", 3))
+    load_feed(store, early, batch=Batch("feed", 2**62))
     assert contents(store.catalog()) == contents(one_load.catalog())
 
 
@@ -144,7 +147,8 @@ def test_a_small_feed_writes_only_the_movies_it_changes(spark, awkward_dir, tmp_
 
     def load_all(name: str) -> TableStore:
         store = import_catalog(create_catalog(spark, str(tmp_path / name)), read_catalog(spark, awkward_dir))
-        loader.load_increments(store, "feed", (make_feed(spark, records) for records in batches), AT_NOON)
+        for number, records in enumerate(batches):
+            load_feed(store, make_feed(spark, records), AT_NOON, Batch("feed", number))
         return store
 
     patched = load_all("patched")
@@ -155,10 +159,11 @@ def test_a_small_feed_writes_only_the_movies_it_changes(spark, awkward_dir, tmp_
 
 
 @pytest.mark.parametrize("seqs", [[], [5], [-(2**63), 0, 2**63 - 1], list(range(10))])
-def test_increments_cover_every_row_once_and_in_order(spark, seqs):
-    increments = loader.split_into_increments(make_feed(spark, [{"src_seq": seq} for seq in seqs]), 3)
-    assert len(increments) == 3
-    assert [seq for part in increments for (seq,) in sorted(rows(part, "src_seq"))] == seqs
+def test_increments_cover_every_row_once_and_in_order(spark, store, monkeypatch, seqs):
+    monkeypatch.setattr(loader, "load_feed", lambda _, increment, *rest: sorted(rows(increment, "src_seq")))
+    increments = loader.load_in_increments(store, "feed", make_feed(spark, [{"src_seq": seq} for seq in seqs]), 3)
+    assert len(increments) == min(3, len(seqs))
+    assert [seq for increment in increments for (seq,) in increment] == seqs
 
 
 def test_a_new_row_does_not_take_the_id_of_a_renamed_one(spark, store):
