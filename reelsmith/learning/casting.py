@@ -75,17 +75,18 @@ def _new_to(readers: DataFrame, rankings: DataFrame, directed: DataFrame, acted:
     return offers.join(known.select(*_PAIR).distinct(), _PAIR, "left_anti")
 
 
-def _favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
-    """The regulars of each director's circles and the stars of the catalog, where new to that director."""
+def favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """The regulars of each director's main circle and the stars of the catalog, where new to that director."""
     circles = _movie_circles(directed, acted)
+    main_circles = _strongest_circle(directed.join(circles, "movie_id"), "director_id", "1")
 
-    def in_rankings(links: DataFrame) -> DataFrame:
-        placed = links.join(circles, "movie_id", "left")
+    def in_rankings(placed: DataFrame) -> DataFrame:
         return placed.selectExpr("*", "explode(array('all', string(circle))) AS ranking").where("ranking IS NOT NULL")
 
-    readers = materialize(in_rankings(directed).select("director_id", "ranking").distinct(), "readers")
+    directors = directed.select("director_id").distinct().join(main_circles, "director_id", "left")
+    readers = materialize(in_rankings(directors).drop("circle"), "readers")
     rates = (
-        in_rankings(acted)
+        in_rankings(acted.join(circles, "movie_id", "left"))
         .groupBy("ranking", "actor_id")
         .agg(F.count("*").alias("castings"))
         .join(splittable(readers.groupBy("ranking").count()), "ranking")
@@ -113,7 +114,7 @@ def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int
     spark = catalog.movie.sparkSession
     links = _credits(catalog, catalog.movie.where(is_older(training_end)))
     directed, acted = run_together(spark, (partial(materialize, rows, "credits") for rows in links))
-    suggested = _best(_favourites(directed, acted), count)
+    suggested = _best(favourites(directed, acted), count)
 
     # Directors who are still short read ever deeper into the newcomers, if need be to the end.
     depth, exhausted = 2 * count, False

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.model import Catalog
-from reelsmith.operators import constraints, feed_audit, quality, snapshots
+from reelsmith.operators import constraints, feed_audit, history, quality, snapshots
 from reelsmith.operators.ranges import even_cuts
 from reelsmith.operators.staging import stage
 from reelsmith.plans.loading import loaded_store
@@ -83,7 +83,7 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive versions of each movie's rating, gross and runtime, of which a load keeps the last."""
     cuts = even_cuts(read_table(spark, data_dir, "movie_feed"), "src_seq", 4 * shuffle_partitions(spark))
-    return feed_audit.movie_versions(stage(read_feed(spark, data_dir)), cuts)
+    return history.movie_versions(stage(read_feed(spark, data_dir)), cuts)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

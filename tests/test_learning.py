@@ -137,6 +137,15 @@ def test_a_movie_with_a_huge_crew_and_cast_is_not_paired_out(spark):
     assert rows(suggested.where("actor_id LIKE 'a%'").select("director_id").distinct()) == [("indie",)]
 
 
+def test_a_director_in_many_circles_gets_no_more_offers_than_others(spark):
+    crews = {f"m{n}": ["everywhere", *(f"d{n}-{seat}" for seat in range(5))] for n in range(200)}
+    crews |= {f"own{n}": [f"solo{n}"] for n in range(200)}
+    casts = {f"m{n}": [f"a{n}"] for n in range(200)} | {f"own{n}": [f"a{n}", f"b{n}"] for n in range(200)}
+    catalog = cast_catalog(spark, casts, crews)
+    offers = casting.favourites(catalog["movie_director"], catalog["movie_actor"].drop("billing_order"))
+    assert offers.where("director_id = 'everywhere'").count() <= 2 * casting.REGULARS
+
+
 def test_planted_themes_are_recovered(spark):
     rng = random.Random(8)
     topics = {"sea": "ship sail harbor tide", "space": "orbit comet rocket moon", "farm": "barn plough harvest herd"}

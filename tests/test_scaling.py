@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsmith import runtime
 from reelsmith.jobs import JOBS
-from reelsmith.operators import feed_audit, ranges, reports, staging
+from reelsmith.operators import history, ranges, reports, staging
 from reelsmith.sources.parquet import read_table
 from reelsmith.statements import statement
 from tests.helpers import assert_same_rows, cast_catalog, make_table, rows, run_sql
@@ -85,7 +85,7 @@ def test_values_fall_in_the_right_range(spark, cuts):
 @pytest.mark.parametrize("every", [1, 7, 1000])
 def test_versions_do_not_depend_on_where_a_movie_is_cut(spark, awkward, awkward_dir, every):
     cuts = sorted(record["src_seq"] for record in awkward["movie_feed"])[every::every]
-    versions = feed_audit.movie_versions(staging.stage(read_table(spark, awkward_dir, "movie_feed")), cuts)
+    versions = history.movie_versions(staging.stage(read_table(spark, awkward_dir, "movie_feed")), cuts)
     assert_same_rows(rows(versions), run_sql(awkward_dir, statement("movie_history"))[1])
 
 
