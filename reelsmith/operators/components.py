@@ -16,7 +16,7 @@ from reelsmith.runtime import materialize, splittable
 LOCAL_EDGES = 1_000_000
 
 
-def _roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest number connected to each."""
     root = np.arange(size)
     while not np.array_equal(root[left], root[right]):
@@ -34,7 +34,7 @@ def _label_edges(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     lots = np.empty(len(ends.dictionary), np.int64)
     lots[codes] = np.concatenate([edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()])
     by_lot = np.argsort(lots)
-    root = _roots(*np.split(np.argsort(by_lot)[codes], 2), len(lots))
+    root = smallest_connected(*np.split(np.argsort(by_lot)[codes], 2), len(lots))
     nodes = ends.dictionary.take(by_lot)
     return pa.record_batch({"node": nodes, "label": nodes.take(root), "lot": lots[by_lot][root]})
 

@@ -21,6 +21,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -85,14 +86,29 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new shared path that is removed with the enclosing :func:`scratch_scope`, or else the application."""
+    parent = _work_folder.get() or _session_folder(spark, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a scratch table on shared storage.
 
     The table outlives lost executors, lets each reader prune columns, and has a true size for Spark
     to choose joins by. It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
     """
-    parent = _work_folder.get() or _session_folder(rows.sparkSession, _shared_folder(rows.sparkSession))
-    return write_and_read(rows, f"{parent}/{label}-{uuid.uuid4().hex}")
+    return write_and_read(rows, temporary_path(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of many steps and keep only its result, as :func:`materialize` would.
+
+    Each step's shuffle files go as soon as its table is written, and those tables go at the end.
+    """
+    path = temporary_path(spark, label)
+    with scratch_scope(spark), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return write_and_read(compute(), path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
