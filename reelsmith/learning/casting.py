@@ -1,11 +1,11 @@
 """New actors for each director, from the circles in which people work.
 
-Label propagation (Raghavan, Albert and Kumara, 2007) puts directors in circles. A director is offered
-their circle's regulars and the catalog's stars, scored by how often they are cast there per director.
-All other actors follow with negative scores, newcomers first.
+Label propagation (Raghavan, Albert and Kumara, 2007) puts directors in circles. Each circle ranks its
+actors by how often they are cast there per director, and so does the catalog as a whole. A director
+reads both rankings as far as it takes to find enough actors that are new to them.
 
-The directors of a movie are never paired with its whole cast: in learning, one of them stands for
-the team, and past collaborations are looked up only for the actors on offer.
+The directors of a movie are never paired with its whole cast. Votes pass through the movie's crew, and
+people with exactly the same movies are handled as one *cohort*.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelsmith.learning.split import TRAINING_END, is_older
-from reelsmith.model import ACTOR, DIRECTOR, Catalog
+from reelsmith.model import ACTOR, DIRECTOR, Catalog, union_all
 from reelsmith.runtime import materialize, run_together, shuffle_partitions, splittable, spread
 
 PROPAGATION_STEPS = 3
 
-# How many actors count as the regulars of a circle, and as the stars of the catalog.
+# How far a ranking is read at first, and by what factor those who are still short read on.
 REGULARS = 30
+DEEPENING = 16
 
 # Casting rates are damped as if there were this many idle directors more.
 PRIOR_DIRECTORS = 2
@@ -32,31 +33,52 @@ _PAIR = ["director_id", "actor_id"]
 
 
 def _credits(catalog: Catalog, movies: DataFrame) -> list[DataFrame]:
-    """The director links and the actor links of those movies that have both."""
-    links = [catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR)]
+    """The distinct director links and actor links of those movies that have both."""
+    links = [catalog.named_links(kind).select("movie_id", kind.id_column).distinct() for kind in (DIRECTOR, ACTOR)]
     for each in links:
         movies = movies.join(each.select("movie_id").distinct(), "movie_id")
-    return [each.join(splittable(movies.select("movie_id")), "movie_id") for each in links]
+    credits = (each.join(splittable(movies.select("movie_id")), "movie_id") for each in links)
+    return run_together(movies.sparkSession, (partial(materialize, rows, "credits") for rows in credits))
 
 
-def _strongest_circle(votes: DataFrame, person: str, weight: str) -> DataFrame:
+def _set_digest(member: str) -> Column:
+    """An aggregate of 128 bits that stands for a set of distinct values."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")))
+
+
+def _cohorts(links: DataFrame, person: str) -> tuple[DataFrame, DataFrame]:
+    """Each person's ``cohort``, and each cohort's movies with its number of ``members``."""
+    people = materialize(links.groupBy(person).agg(_set_digest("movie_id").alias("cohort")), "cohorts")
+    movies = links.join(people, person).groupBy("cohort", "movie_id").agg(F.count("*").alias("members"))
+    return people, materialize(movies, "cohort-movies")
+
+
+def _strongest_circle(votes: DataFrame, voter: str, weight: str) -> DataFrame:
     # Decimal weights add up alike in any order, so ties always fall the same way.
-    tallies = votes.groupBy(person, "circle").agg(F.expr(f"sum(CAST({weight} AS decimal(24,9))) AS votes"))
-    return splittable(tallies.groupBy(person).agg(F.expr("max(struct(votes, circle)).circle AS circle")))
+    tallies = votes.groupBy(voter, "circle").agg(F.expr(f"sum(CAST({weight} AS decimal(24,9))) AS votes"))
+    best = tallies.groupBy(voter).agg(F.expr("max(struct(votes, circle)) AS best"))
+    return splittable(best.select(voter, "best.circle", "best.votes"))
 
 
-def _movie_circles(directed: DataFrame, acted: DataFrame) -> DataFrame:
-    """Each movie's ``circle``. An actor's vote is shared among their teams, so that stars bind nobody."""
-    teams = splittable(directed.groupBy("movie_id").agg(F.min(F.xxhash64("director_id")).alias("team")))
-    castings = acted.join(teams, "movie_id").groupBy("team", F.xxhash64("actor_id").alias("actor")).count()
-    reach = castings.groupBy("actor").agg(F.count("*").alias("teams")).where("teams > 1")
+def movie_circles(directed: DataFrame, acted: DataFrame) -> DataFrame:
+    """Each movie's ``circle``, chosen by all of its directors.
+
+    Actors vote for the circles of their crews, crews pass the votes on to each of their directors, and
+    directors vote back. An actor's vote is shared among their crews, so that stars bind nobody.
+    """
+    crews = materialize(directed.groupBy("movie_id").agg(F.bit_xor(F.xxhash64("director_id")).alias("crew")), "crews")
+    seats = materialize(directed.join(crews, "movie_id").select("crew", "director_id").distinct(), "seats")
+    castings = acted.join(crews, "movie_id").groupBy("crew", F.xxhash64("actor_id").alias("actor")).count()
+    reach = castings.groupBy("actor").agg(F.count("*").alias("crews")).where("crews > 1")
     shared = materialize(castings.join(splittable(reach), "actor"), "shared-actors")
-    votes = shared.withColumn("circle", F.col("team"))
+    votes = shared.withColumn("circle", F.col("crew"))
     for _ in range(PROPAGATION_STEPS):
         actors = _strongest_circle(votes, "actor", "count")
-        circles = _strongest_circle(shared.join(actors, "actor"), "team", "count / teams")
-        votes = shared.join(circles, "team")
-    return materialize(teams.join(circles, "team").select("movie_id", "circle"), "circles")
+        leanings = _strongest_circle(shared.join(actors, "actor"), "crew", "count / crews")
+        directors = _strongest_circle(seats.join(leanings, "crew"), "director_id", "votes")
+        circles = materialize(_strongest_circle(seats.join(directors, "director_id"), "crew", "votes"), "circles")
+        votes = shared.join(circles, "crew")
+    return materialize(crews.join(circles, "crew").select("movie_id", "circle"), "circles")
 
 
 def _leading(rankings: DataFrame, depth: int) -> DataFrame:
@@ -65,86 +87,85 @@ def _leading(rankings: DataFrame, depth: int) -> DataFrame:
     for window in (Window.partitionBy("ranking", part), Window.partitionBy("ranking")):
         place = F.row_number().over(window.orderBy(F.desc("score"), "actor_id"))
         rankings = rankings.withColumn("place", place).where(f"place <= {depth}")
-    return materialize(rankings.drop("place"), "leading")
-
+    return materialize(rankings, "leading")
 
-def _new_to(readers: DataFrame, rankings: DataFrame, directed: DataFrame, acted: DataFrame) -> DataFrame:
-    """The actors in the short rankings that each director reads, less those the director has worked with."""
-    known = directed.join(readers, "director_id").join(acted.join(rankings, "actor_id"), ["movie_id", "ranking"])
-    offers = spread(readers).join(rankings, "ranking").select(*_PAIR, "score")
-    return offers.join(known.select(*_PAIR).distinct(), _PAIR, "left_anti")
 
+def _read(readers: DataFrame, leading: DataFrame, movies: DataFrame, acted: DataFrame) -> DataFrame:
+    """The leading actors of each ``cohort``'s rankings, and whether each ``is_new`` to it.
 
-def favourites(directed: DataFrame, acted: DataFrame) -> DataFrame:
-    """The regulars of each director's main circle and the stars of the catalog, where new to that director."""
-    circles = _movie_circles(directed, acted)
-    main_circles = _strongest_circle(directed.join(circles, "movie_id"), "director_id", "1")
+    A movie meets only the rankings that its own directors read, however many others list its stars.
+    """
+    shelves = movies.join(readers, "cohort")
+    casts = acted.join(leading, "actor_id", "left_semi")
+    ranked = shelves.select("movie_id", "ranking").distinct().join(casts, "movie_id")
+    ranked = ranked.join(leading, ["ranking", "actor_id"], "left_semi")
+    known = shelves.join(ranked, ["movie_id", "ranking"]).select("cohort", "actor_id").distinct()
+    offers = spread(readers).join(leading, "ranking")
+    offers = offers.join(known.withColumn("is_new", F.lit(False)), ["cohort", "actor_id"], "left")
+    return materialize(offers.fillna(True, ["is_new"]), "offers")
+
+
+def favourites(directed: DataFrame, acted: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` actors with the best ``score`` in either of a director's rankings who are new to them."""
+    circles, (cohorts, movies) = run_together(
+        directed.sparkSession, [partial(movie_circles, directed, acted), partial(_cohorts, directed, "director_id")]
+    )
+    main_circles = _strongest_circle(movies.join(circles, "movie_id"), "cohort", "1")
 
     def in_rankings(placed: DataFrame) -> DataFrame:
         return placed.selectExpr("*", "explode(array('all', string(circle))) AS ranking").where("ranking IS NOT NULL")
 
-    directors = directed.select("director_id").distinct().join(main_circles, "director_id", "left")
-    readers = materialize(in_rankings(directors).drop("circle"), "readers")
-    rates = (
+    readers = in_rankings(cohorts.groupBy("cohort").count().join(main_circles, "cohort", "left"))
+    readers = materialize(readers.select("cohort", "ranking", "count"), "readers")
+    rates = splittable(
         in_rankings(acted.join(circles, "movie_id", "left"))
         .groupBy("ranking", "actor_id")
-        .agg(F.count("*").alias("castings"))
-        .join(splittable(readers.groupBy("ranking").count()), "ranking")
-        .selectExpr("ranking", "actor_id", f"castings / (count + {PRIOR_DIRECTORS}) AS score")
+        .count()
+        .join(splittable(readers.groupBy("ranking").agg(F.sum("count").alias("directors"))), "ranking")
+        .selectExpr("ranking", "actor_id", f"count / (directors + {PRIOR_DIRECTORS}) AS score")
     )
-    return _new_to(readers, _leading(splittable(rates), REGULARS), directed, acted)
-
 
-def _newcomers(directed: DataFrame, acted: DataFrame) -> DataFrame:
-    """All actors as one ranking, led by those with the fewest director credits on their movies."""
-    crews = splittable(directed.groupBy("movie_id").count())
-    exposure = acted.join(crews, "movie_id").groupBy("actor_id").agg(F.sum("count").alias("credits"))
-    return exposure.selectExpr("'newcomers' AS ranking", "actor_id", "double(-credits) AS score")
+    readings, depth, readers = [], REGULARS, readers.drop("count")
+    while not readings or not readers.isEmpty():
+        readings.append(_read(readers, _leading(rates, depth), movies, acted))
+        progress = readings[-1].groupBy("cohort", "ranking")
+        progress = progress.agg(F.expr(f"count_if(is_new) < {count} AND max(place) = {depth} AS reads_on"))
+        readers = materialize(progress.where("reads_on").drop("reads_on"), "readers")
+        rates = rates.join(readers.select("ranking").distinct(), "ranking", "left_semi")
+        depth *= DEEPENING
 
-
-def _best(offers: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("director_id").orderBy(F.desc("score"), "actor_id"))
-    merged = offers.repartition("director_id").groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    best = merged.select("director_id", place.alias("place"), "actor_id", "score").where(f"place <= {count}")
-    return materialize(best, "suggestions")
+    offers = union_all(readings).where("is_new").groupBy("cohort", "actor_id").agg(F.max("score").alias("score"))
+    place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("score"), "actor_id"))
+    best = splittable(offers.withColumn("place", place).where(f"place <= {count}"))
+    return best.join(cohorts, "cohort").select("director_id", "place", "actor_id", "score")
 
 
 def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int = 10) -> DataFrame:
     """For each director of the older movies, the ``count`` best-scoring actors they have not worked with."""
-    spark = catalog.movie.sparkSession
-    links = _credits(catalog, catalog.movie.where(is_older(training_end)))
-    directed, acted = run_together(spark, (partial(materialize, rows, "credits") for rows in links))
-    suggested = _best(favourites(directed, acted), count)
-
-    # Directors who are still short read ever deeper into the newcomers, if need be to the end.
-    depth, exhausted = 2 * count, False
-    while not exhausted:
-        served = suggested.where(f"place = {count}")
-        short = directed.select("director_id").distinct().join(served, "director_id", "left_anti")
-        if short.isEmpty():
-            break
-        readers = materialize(short.selectExpr("director_id", "'newcomers' AS ranking"), "readers")
-        newcomers = _leading(_newcomers(directed, acted), depth)
-        suggested = _best(suggested.drop("place").unionByName(_new_to(readers, newcomers, directed, acted)), count)
-        depth, exhausted = 8 * depth, newcomers.count() < depth
-    return suggested
+    suggested = favourites(*_credits(catalog, catalog.movie.where(is_older(training_end))), count)
+    return materialize(suggested, "suggestions")
 
 
 def found_pairs(suggested: DataFrame, catalog: Catalog, training_end: date = TRAINING_END) -> Row:
-    """Of the ``tested`` pairs, those first seen in newer movies, the ``share`` that was suggested.
+    """Of the ``tested`` pairs, those first seen in newer movies, the exact ``share`` that was suggested.
 
-    Hits are counted exactly. The new pairs are counted by sketches of each director's actors, which
-    are exact for ordinary careers and within about two percent for the longest.
+    Pairs are counted between cohorts and multiplied out by their members.
     """
-    directed, acted = (catalog.named_links(kind).select("movie_id", kind.id_column) for kind in (DIRECTOR, ACTOR))
+    directed, acted = _credits(catalog, catalog.movie)
     ages = catalog.movie.select("movie_id", is_older(training_end).alias("older"))
-    directed = splittable(directed.join(ages, "movie_id"))
-    hits = suggested.join(directed.where("NOT older"), "director_id").join(acted, ["movie_id", "actor_id"], "left_semi")
-    casts = splittable(acted.groupBy("movie_id").agg(F.hll_sketch_agg(F.xxhash64("actor_id")).alias("actors")))
-    gained = "hll_sketch_estimate(hll_union_agg(actors)) - hll_sketch_estimate(hll_union_agg(if(older, actors, NULL)))"
-    new_pairs = directed.join(casts, "movie_id").groupBy("director_id").agg(F.expr(f"{gained} AS pairs"))
+    (_, crews), (_, casts) = run_together(
+        suggested.sparkSession, [partial(_cohorts, directed, "director_id"), partial(_cohorts, acted, "actor_id")]
+    )
+    pairs = (
+        crews.join(ages, "movie_id")
+        .join(casts.toDF("troupe", "movie_id", "actors"), "movie_id")
+        .groupBy("cohort", "troupe")
+        .agg(F.expr("if(max(older), 0, max(members * actors)) AS pairs"))
+    )
+    newer = directed.join(ages.where("NOT older"), "movie_id")
+    hits = suggested.join(newer, "director_id").join(acted, ["movie_id", "actor_id"], "left_semi")
     return (
-        new_pairs.selectExpr("0 AS hits", "pairs")
+        pairs.selectExpr("0 AS hits", "pairs")
         .union(hits.select(*_PAIR).distinct().selectExpr("1", "0"))
         .selectExpr("try_divide(sum(hits), sum(pairs)) AS share", "nvl(sum(pairs), 0) AS tested")
         .first()

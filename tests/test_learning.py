@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,6 +14,7 @@ from reelsmith.learning.split import TRAINING_END, is_older
 from reelsmith.operators.staging import stage
 from reelsmith.plans import learning
 from reelsmith.sources.parquet import read_catalog
+from reelsmith.sources.store import TableStore
 from reelsmith.statements import statement
 from tests.helpers import assert_same_rows, cast_catalog, make_catalog, make_feed, rows, run_sql
 
@@ -30,10 +31,20 @@ def rmse(pairs) -> float:
     return math.sqrt(sum((actual - predicted) ** 2 for actual, predicted in pairs) / len(pairs))
 
 
-def test_ratings(spark, data_dir):
+def recorded_score(spark, folder) -> tuple:
+    (score,) = rows(TableStore(spark, str(folder)).read("model_scores"), "score", "tested")
+    return score
+
+
+def older_catalog(spark, casts, crews):
+    catalog = cast_catalog(spark, casts, crews)
+    return catalog.with_tables({"movie": catalog.movie.withColumn("created_at", F.lit("2021-01-01"))})
+
+
+def test_ratings(spark, data_dir, tmp_path):
     movies = run_sql(data_dir, f"SELECT movie_id, if(rating BETWEEN 1 AND 10, rating, NULL), {OLDER} FROM movie")[1]
     learned = [rating for _, rating, older in movies if older and rating]
-    predictions = learning.predict_ratings(spark, data_dir)
+    predictions = learning.predict_ratings(spark, data_dir, str(tmp_path))
     result = rows(predictions)
 
     assert_same_rows([row[:2] for row in result], [row[:2] for row in movies if not (row[2] and row[1])])
@@ -41,7 +52,7 @@ def test_ratings(spark, data_dir):
     if len(learned) >= 500:
         tested = [(actual, predicted) for _, actual, predicted in result if actual]
         assert rmse(tested) <= 0.9 * rmse([(actual, sum(learned) / len(learned)) for actual, _ in tested])
-        assert ratings.rating_error(predictions) == (pytest.approx(rmse(tested)), len(tested))
+        assert recorded_score(spark, tmp_path) == (pytest.approx(rmse(tested)), len(tested))
 
 
 def test_held_out_ratings_do_not_influence_predictions(spark, awkward_dir):
@@ -61,7 +72,7 @@ def test_one_training_movie_or_none(spark, created_at, rating, genre):
     assert ("open", False, genre) in rows(genres.predict_genres(catalog))
 
 
-def test_genres(spark, data_dir):
+def test_genres(spark, data_dir, tmp_path):
     movies = run_sql(
         data_dir,
         f"""
@@ -74,7 +85,7 @@ def test_genres(spark, data_dir):
     learned = [names for _, older, _, names in movies if older and names]
     others = {movie: (synopsis, names) for movie, older, synopsis, names in movies if not (older and names)}
     known = Counter(name for names in learned for name in names)
-    predictions = learning.predict_genres(spark, data_dir)
+    predictions = learning.predict_genres(spark, data_dir, str(tmp_path))
     result = rows(predictions)
 
     assert_same_rows([row[:2] for row in result], [(movie, bool(names)) for movie, (_, names) in others.items()])
@@ -84,10 +95,10 @@ def test_genres(spark, data_dir):
         tested = [(others[movie][1], genre) for movie, has_genre, genre in result if has_genre]
         hit_rate = sum(genre in names for names, genre in tested) / len(tested)
         assert hit_rate >= 0.1 + sum(known.most_common(1)[0][0] in names for names, _ in tested) / len(tested)
-        assert genres.genre_hits(predictions, read_catalog(spark, data_dir)) == (pytest.approx(hit_rate), len(tested))
+        assert recorded_score(spark, tmp_path) == (pytest.approx(hit_rate), len(tested))
 
 
-def test_cast_suggestions(spark, data_dir):
+def test_cast_suggestions(spark, data_dir, tmp_path):
     links = statement("valid_links")
     pairs = run_sql(
         data_dir,
@@ -102,7 +113,7 @@ def test_cast_suggestions(spark, data_dir):
     popular = sorted(reach, key=lambda actor: (-reach[actor], actor))
     naive = {d: [actor for actor in popular if (d, actor) not in past][:10] for d in {pair[0] for pair in past}}
 
-    suggested = learning.suggest_cast(spark, data_dir)
+    suggested = learning.suggest_cast(spark, data_dir, str(tmp_path))
     lists = defaultdict(list)
     for director, *entry in sorted(rows(suggested)):
         lists[director].append(entry)
@@ -113,28 +124,42 @@ def test_cast_suggestions(spark, data_dir):
         assert places == list(range(1, len(fallback) + 1))
         assert scores == sorted(scores, reverse=True)
         assert len({actor for actor in actors if actor in reach and (director, actor) not in past}) == len(fallback)
+    found = sum((director, entry[1]) in new for director in naive for entry in lists[director])
+    assert recorded_score(spark, tmp_path) == (pytest.approx(found / len(new)) if new else None, len(new))
     if len(naive) >= 200:
-        found = sum((director, entry[1]) in new for director in naive for entry in lists[director])
         assert found > 1.5 * sum((director, actor) in new for director in naive for actor in naive[director])
-        reported = casting.found_pairs(suggested, read_catalog(spark, data_dir))
-        assert reported == (pytest.approx(found / len(new)), len(new))
 
 
 def test_a_director_who_knows_all_popular_actors_still_gets_the_rest(spark):
     regulars, rest = [f"a{n:02d}" for n in range(60)], ["x", "y", "z"]
-    catalog = cast_catalog(spark, {"one": regulars, "two": regulars + rest}, {"one": ["busy"], "two": ["busier"]})
-    catalog = catalog.with_tables({"movie": catalog.movie.withColumn("created_at", F.lit("2021-01-01"))})
+    catalog = older_catalog(spark, {"one": regulars, "two": regulars + rest}, {"one": ["busy"], "two": ["busier"]})
     suggested = rows(casting.suggest_cast(catalog), "director_id", "actor_id")
     assert sorted(suggested) == [("busy", actor) for actor in rest]
 
 
 def test_a_movie_with_a_huge_crew_and_cast_is_not_paired_out(spark):
     crew, cast = ([f"{role}{number}" for number in range(30_000)] for role in "da")
-    catalog = cast_catalog(spark, {"epic": cast, "short": list("klmnopqrstuv")}, {"epic": crew, "short": ["indie"]})
-    catalog = catalog.with_tables({"movie": catalog.movie.withColumn("created_at", F.lit("2021-01-01"))})
+    catalog = older_catalog(spark, {"epic": cast, "short": list("klmnopqrstuv")}, {"epic": crew, "short": ["indie"]})
     suggested = casting.suggest_cast(catalog)
     assert suggested.count() == 10 * (len(crew) + 1)
     assert rows(suggested.where("actor_id LIKE 'a%'").select("director_id").distinct()) == [("indie",)]
+    assert casting.found_pairs(suggested, catalog, date(2020, 1, 1)).tested == len(crew) * len(cast) + 12
+
+
+def test_a_director_who_knows_the_top_of_a_ranking_is_offered_the_next(spark):
+    ranked = [f"a{place:02d}" for place in range(1, 51)]
+    casts = {f"m{size}": ranked[:size] for size in range(30, 51)}
+    catalog = older_catalog(spark, casts, {movie: ["choosy" if movie == "m30" else "busy"] for movie in casts})
+    suggested = casting.suggest_cast(catalog).orderBy("place")
+    assert rows(suggested, "director_id", "actor_id") == [("choosy", actor) for actor in ranked[30:40]]
+
+
+def test_every_co_director_has_a_say_in_a_movies_circle(spark):
+    crews = {"north 1": ["n1"], "north 2": ["n2"], **{f"joint {n}": ["n1", f"guest {n}"] for n in range(20)}}
+    casts = {movie: ["regular" if movie.startswith("north") else f"face of {movie}"] for movie in crews}
+    catalog = cast_catalog(spark, casts, crews)
+    circles = dict(rows(casting.movie_circles(catalog["movie_director"], catalog["movie_actor"])))
+    assert circles.keys() == crews.keys() and len(set(circles.values())) == 1
 
 
 def test_a_director_in_many_circles_gets_no_more_offers_than_others(spark):
@@ -156,15 +181,30 @@ def test_planted_themes_are_recovered(spark):
         for n in range(100)
     ]
     records += [{"movies": f"blank {n}", "one_line": ["No summary yet", None][n % 2]} for n in range(50)]
+    records += [{"movies": "odd one", "one_line": "Unheard-of goings-on"}]
 
     found = themes.movie_themes(stage(make_feed(spark, records)), themes.ThemeOptions(themes=3, max_share=0.5))
-    labels = Counter((row.title.split()[0], row.theme and frozenset(row.theme.split(", "))) for row in found.collect())
+    labels = Counter((row.title.split()[0], frozenset(row.theme.split(", "))) for row in found.collect())
 
-    assert labels.pop(("blank", None)) == 50
+    assert labels.pop(("blank", frozenset([themes.NO_SYNOPSIS]))) == 50
+    assert labels.pop(("odd", frozenset([themes.MISCELLANEOUS]))) == 1
     assert sorted(labels.values()) == [100, 100, 100]
     assert all(set(topics[topic].split()) <= words for topic, words in labels)
 
 
+def test_a_theme_of_rare_words_is_recovered(spark):
+    rng = random.Random(9)
+    # Each of the 1,200 words of the large themes is about four times as common as those of the small one.
+    sizes = {"city": (600, 4000), "war": (600, 4000), "kite": (100, 160)}
+    records = [
+        {"movies": f"{topic} {n}", "one_line": " ".join(f"{topic}{word}" for word in rng.sample(range(words), 9))}
+        for topic, (words, movies) in sizes.items()
+        for n in range(movies)
+    ]
+    found = themes.movie_themes(stage(make_feed(spark, records)), themes.ThemeOptions(themes=3)).collect()
+    assert len(found) == len(records) and all(row.theme.startswith(row.title.split()[0]) for row in found)
+
+
 def test_themes_line_up_with_genres_that_the_model_never_sees(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     links = f"({statement('fed_movies')}) JOIN ({statement('fed_links')}) USING (movie_key)"
@@ -179,7 +219,13 @@ def test_themes_line_up_with_genres_that_the_model_never_sees(spark, sample_dir)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-def test_every_movie_has_one_row_of_themes(spark, request, folder):
+def test_every_movie_has_a_label_and_every_synopsis_a_theme(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, f"SELECT title, year_start FROM ({statement('fed_movies')})")[1]
-    assert_same_rows(rows(learning.synopsis_themes(spark, data_dir), "title", "year_start"), expected)
+    described = f"""
+        SELECT movie_key FROM ({statement("accepted_rows")}) JOIN ({statement("clean_feed")}) cleaned USING (src_seq)
+        WHERE lower(cleaned.synopsis) NOT IN ('', 'nan', 'no summary yet')
+    """
+    sql = f"SELECT title, year_start, movie_key IN ({described}), true FROM ({statement('fed_movies')})"
+    found = learning.synopsis_themes(spark, data_dir)
+    found = found.selectExpr("title", "year_start", "theme_id IS NOT NULL", "theme IS NOT NULL")
+    assert_same_rows(rows(found), run_sql(data_dir, sql)[1])
