@@ -38,11 +38,11 @@ MISSING_MARKERS = (
 _QUOTED = r'"(?>[^"]+|"")*+"'
 _CELL = rf'(?:{_QUOTED}|(?!"))(?>[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?: *+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.+))"
+_NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?:[ \t]*+\r?\n)*+(?:({_RECORD})\r?\n|(?s:.+))"
 
 
 def split_records(text: Column | str) -> Column:
-    """The records of a text, without blank lines. If a quote is never closed, the last one is ``''``."""
+    """The records of a text, less lines of only spaces and tabs. If a quote is never closed, the last is ``''``."""
     return F.regexp_extract_all(F.concat(text, F.lit("\r\n")), F.lit(_NEXT_RECORD), 1)
 
 

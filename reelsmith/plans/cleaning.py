@@ -8,7 +8,7 @@ from reelsmith.functions.credits import SINGULAR_AND_PLURAL
 from reelsmith.model import FEED_CELLS
 from reelsmith.operators import cleaning, staging
 from reelsmith.operators.cleaning import CLEANED_SCHEMA, NUMBER_CELLS, TEXT_CELLS, CleaningOptions
-from reelsmith.runtime import scratch_path, spread, write_and_read
+from reelsmith.runtime import scratch_path, spread, temporary_path, write_and_read
 from reelsmith.sources import csv_files
 from reelsmith.sources.parquet import read_feed, read_table
 
@@ -16,8 +16,8 @@ UNSHIFTED_SENDER = CleaningOptions(repair_shift=False, missing_number=None, labe
 
 
 def unpacked_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Restore the CSV files archived in ``feed_files`` to a new folder, and return its path."""
-    folder = scratch_path(spark, "csv")
+    """Restore the CSV files archived in ``feed_files`` to a temporary folder, and return its path."""
+    folder = temporary_path(spark, "csv")
     csv_files.unpack_files(read_table(spark, data_dir, "feed_files"), folder)
     return folder
 

@@ -1,7 +1,7 @@
 """CSV deliveries: files with quoted multi-line cells, each with its own header.
 
-An ordinary file is parsed by the task that reads it, with no shuffle. A large file is first cut into
-pieces at record boundaries, so that no task ever holds it whole.
+An ordinary file is parsed by the task that reads it, with no shuffle. A large or compressed file is first
+cut into pieces at record boundaries, so that no task ever holds it whole. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsmith.functions import csv_text
-from reelsmith.functions.text import string_literal
 from reelsmith.model import FEED_CELLS
 from reelsmith.runtime import materialize
-from reelsmith.sources.filesystem import Location
+from reelsmith.sources.filesystem import Location, without_wildcards
 
 WHOLE_FILE_BYTES = 16 * 2**20
 CHUNK_LINES = 20_000
@@ -33,6 +32,10 @@ _WANTED = "array({})".format(", ".join(f"'{header}'" for header in HEADERS.value
 # Spark gives the names of scanned files percent-encoded.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+# The endings of the files that Spark decompresses as it reads them.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Why a file is refused whole. The first fault that applies is its status.
 _FAULTS = {
     "missing": "csv_text IS NULL",
@@ -85,10 +88,12 @@ def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     return (
         lines.withColumn("line_no", F.monotonically_increasing_id())
         .groupBy("file_name", F.expr(f"struct(split_start, line_no DIV {chunk_lines} AS run) AS chunk"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"))
-        .select("file_name", "chunk", F.concat(F.array_join("lines.value", "\n"), F.lit("\n")).alias("text"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines"), F.max("size").alias("size"))
+        .select("file_name", "chunk", "size", F.concat(F.array_join("lines.value", "\n"), F.lit("\n")).alias("text"))
         .withColumns(
             {
+                "bytes": F.octet_length("text"),
+                "is_utf8": F.is_valid_utf8("text"),
                 "open_after_closed": csv_text.ends_inside_quotes("text", starts_inside=False),
                 "open_after_open": csv_text.ends_inside_quotes("text", starts_inside=True),
                 "carried_length": csv_text.rest_of_record_length("text"),
@@ -102,6 +107,9 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
 
     A chunk keeps the state it starts in, flips it, or settles it whatever it was. So the state is the
     last settled one, flipped as many times as has happened since.
+
+    The line reader does not tell whether a file ended in a line feed, but the byte count does: it is one
+    short if not, apart from the three bytes of a byte-order mark that the reader may have dropped.
     """
     whole_file = Window.partitionBy("file_name")
     before = whole_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,6 +117,7 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     settled = F.expr("if(open_after_closed = open_after_open, open_after_closed != flipped, NULL)")
     has_boundary = F.expr("if(NOT starts_open OR carried_length IS NOT NULL, chunk, NULL)")
     ends_open = F.expr("if(starts_open, open_after_open, open_after_closed)")
+    lacks_line_feed = (F.col("size") - F.sum("bytes").over(whole_file)).isin(-1, 2)
     return (
         chunks.drop("text")
         .withColumn("flipped", flips.bitwiseAND(1) == 1)
@@ -119,6 +128,8 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
             "starts_open",
             F.last(has_boundary, True).over(before).alias("open_piece"),
             F.max_by(ends_open, "chunk").over(whole_file).alias("unclosed"),
+            F.min("is_utf8").over(whole_file).alias("all_utf8"),
+            (lacks_line_feed & (F.col("chunk") == F.max("chunk").over(whole_file))).alias("unterminated"),
         )
     )
 
@@ -128,9 +139,12 @@ def _pieces(chunks: DataFrame, states: DataFrame) -> DataFrame:
     fragments = """
         stack(2, open_piece, left(text, cut), chunk, substr(text, cut + 1)) AS (piece, fragment)
     """
+    # A line feed that the file never had must not turn a final carriage return into a line break.
+    terminated = r"if(unterminated, concat(left(text, length(text) - 1), '\r\n'), text)"
+    cut = "CASE WHEN NOT starts_open THEN 0 WHEN carried_length < length(text) THEN carried_length END"
     return (
         chunks.join(states.where("NOT unclosed"), ["file_name", "chunk"])
-        .withColumn("cut", F.expr("if(starts_open, nvl(carried_length, length(text)), 0)"))
+        .withColumns({"text": F.expr(terminated), "cut": F.coalesce(F.expr(cut), F.length("text") + 1)})
         .selectExpr("file_name", "chunk", fragments)
         .where("fragment != ''")
         .groupBy("file_name", "piece")
@@ -139,16 +153,20 @@ def _pieces(chunks: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Make each piece a CSV text of its own by putting its file's header in front."""
+    """Make each piece a CSV text of its own by putting its file's header in front.
+
+    The line reader has dropped any byte-order mark. One is put back, so that the parser drops no second one.
+    """
+    mark = F.lit(_BYTE_ORDER_MARK)
     headers = (
-        pieces.select("file_name", "piece", csv_text.first_record("text").alias("header"))
+        pieces.select("file_name", "piece", csv_text.first_record(F.concat(mark, "text")).alias("header"))
         .where("header != ''")
         .groupBy("file_name")
         .agg(F.min("piece").alias("header_piece"), F.min_by("header", "piece").alias("header"))
     )
-    return pieces.join(materialize(headers, "csv-headers"), "file_name", "left").selectExpr(
-        "file_name", "piece", r"if(piece = header_piece, text, concat_ws('\r\n', header, text)) AS csv_text"
-    )
+    text = F.expr(r"if(piece = header_piece, text, concat_ws('\r\n', header, text))")
+    headed = pieces.join(materialize(headers, "csv-headers"), "file_name", "left")
+    return headed.select("file_name", "piece", F.concat(mark, text).alias("csv_text"))
 
 
 def _parse_large_files(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -175,9 +193,10 @@ def _parse_large_files(lines: DataFrame, chunk_lines: int) -> DataFrame:
         .withColumn("record_no", F.expr("record_no + nvl(records_before, 0)"))
         .drop("piece", "records_before")
     )
+    unclosed = states.where("unclosed")
     audits = (
         summaries.selectExpr("file_name", "status", "if(status = 'ok', record_count, NULL) AS record_count")
-        .union(states.where("unclosed").selectExpr("file_name", "'unclosed_quote'", "NULL"))
+        .union(unclosed.selectExpr("file_name", "if(all_utf8, 'unclosed_quote', 'bad_encoding')", "NULL"))
         .distinct()
         .selectExpr("*", "0L AS record_no")
     )
@@ -199,19 +218,26 @@ def parse_files(
     """Parse a file or a folder's files, or ``only`` the named ones, as :func:`parse_texts` does."""
     Location(spark, path).require()
     name = scanned_file_name()
-    wanted = ", ".join(map(string_literal, only or [""]))
-    chosen = F.lit(True) if only is None else F.expr(f"{_FILE_NAME} IN ({wanted})")
-    large = F.col("_metadata.file_size") > whole_file_bytes
+    paths = [path] if only is None else [without_wildcards(f"{path}/{file}") for file in only]
+    size = F.when(~F.col("_metadata.file_name").rlike(_COMPRESSED), F.col("_metadata.file_size"))
+    large = F.coalesce(size > whole_file_bytes, F.lit(True))
 
-    texts = spark.read.text(path, wholetext=True).where(chosen & ~large)
+    texts = spark.read.text(paths, wholetext=True).where(~large)
     parsed = parse_texts(texts.select(name, F.col("value").alias("csv_text")))
-    lines = spark.read.text(path, lineSep="\n").where(chosen & large)
+    lines = spark.read.text(paths, lineSep="\n").where(large)
     if lines.isEmpty():
         return parsed
-    lines = lines.select(name, F.col("_metadata.file_block_start").alias("split_start"), "value")
+    lines = lines.select(name, F.col("_metadata.file_block_start").alias("split_start"), size.alias("size"), "value")
     return parsed.unionByName(_parse_large_files(lines, chunk_lines))
 
 
+def hidden_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``status`` of the CSV files that Spark skips for starting with an underscore or a dot."""
+    names = [name for name in Location(spark, path).names("[_.]*.[cC][sS][vV]*") if not name.endswith(".crc")]
+    listing = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return listing.withColumn("status", F.lit("hidden_name"))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_name`` with a ``seq_offset`` that puts the files in order: by leading number, then by name."""
 
@@ -243,7 +269,7 @@ def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     parsed = materialize(parse_files(spark, path), "parsed")
     listing = list_files(spark, path)
     feed = records(parsed).join(listing, "file_name").withColumn("src_seq", F.expr("seq_offset + record_no"))
-    return feed.drop("seq_offset"), refusals(parsed, listing)
+    return feed.drop("seq_offset"), refusals(parsed, listing).union(hidden_files(spark, path))
 
 
 def file_number() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A path with its wildcard characters escaped, so that a reader takes them literally."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
@@ -33,6 +39,11 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(f"Input path does not exist: {self.path}")
 
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of this folder's entries that match a wildcard pattern."""
+        matches = self._fs.globStatus(Location(self.spark, f"{without_wildcards(self.path)}/{pattern}")._path)
+        return sorted(match.getPath().getName() for match in matches or [])
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

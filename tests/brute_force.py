@@ -25,7 +25,7 @@ def _csv_records(text: str) -> list[list[str]] | None:
         else:
             cells, cell, cell_start = [*cells, cell], "", position + len(token)
             if token != ",":
-                records += [cells] if text[record_start:position].strip(" ") else []
+                records += [cells] if text[record_start:position].strip(" \t") else []
                 cells, record_start = [], cell_start
         position += len(token)
     return None if quoted else records

@@ -1,5 +1,6 @@
 """Reading CSV deliveries, against a character-by-character reader. The broken files are made up."""
 
+import gzip
 import random
 
 import pytest
@@ -17,7 +18,7 @@ from tests.helpers import assert_same_rows, read_folder, rows, run_sql, write_fo
 
 def scrambled_texts(count: int, length: int) -> list[str]:
     rng = random.Random(3)
-    tokens = ["a", "b", " ", ",", ",", '"', '""', ',"', '",', '"\n', "\n", "\n", "\r\n", "\r", "\\", "é", "NA"]
+    tokens = ["a", "\t", " ", ",", ",", '"', '""', ',"', '",', '"\n', "\n", "\n", "\r\n", "\r", "\\", "é", "NA"]
     return [HEADER + "\n" + "".join(rng.choices(tokens, k=rng.randrange(length))) for _ in range(count)]
 
 
@@ -62,13 +63,24 @@ def test_large_files_are_read_in_pieces(spark, settings, awkward, tmp_path, chun
     settings("spark.sql.files.maxPartitionBytes", "8000")
     settings("spark.sql.files.openCostInBytes", "1")
     texts = [file["csv_text"] for file in awkward["feed_files"] if file["csv_text"]]
-    texts += [csv_file(random.Random(1), 200), *(text + "\n" for text in scrambled_texts(120, 60))]
+    texts += [csv_file(random.Random(1), 200), *scrambled_texts(120, 60)]
+    endings = ["A,(2000)\r", "A,(2000)\r\n", "A\n\r", '"A\nB"\r', " \t\nA\n\t"]
+    texts += ["\ufeff" * marks + f"{HEADER}\n{ending}" for marks in range(3) for ending in endings]
     named = {f"{number} +%é.csv": text for number, text in enumerate(texts)}
     for name, text in named.items():
         (tmp_path / name).write_bytes(text.encode())
     check_parsed(csv_files.parse_files(spark, str(tmp_path), whole_file_bytes=4, chunk_lines=chunk_lines), named)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [4, 10**6])
+def test_size_decides_nothing_for_undecodable_or_compressed_files(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "open.csv").write_bytes(f'{HEADER}\n"Café\n'.encode("latin-1"))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f'{HEADER}\n"A\nB"\nC\n'.encode()))
+    parsed = csv_files.parse_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes, chunk_lines=1)
+    assert rows(csv_files.refusals(parsed)) == [("open.csv", "bad_encoding")]
+    assert sorted(rows(csv_files.records(parsed), "record_no", "movies")) == [(1, "A\nB"), (2, "C")]
+
+
 def test_files_are_unpacked_byte_for_byte(spark, awkward, awkward_dir, tmp_path):
     folder = tmp_path / "with space"
     csv_files.unpack_files(read_table(spark, awkward_dir, "feed_files"), str(folder))
@@ -92,16 +104,18 @@ def test_loader_reports_refused_files_and_rejected_records(spark, tmp_path):
     (inbox / "10.csv").write_text(f"{HEADER}\nTIDE,(2001),,2\n")
     (inbox / "late é+.csv").write_text(f"{HEADER}\ntide,(2001),,3\n")
     (inbox / "nothing.csv").write_text("")
+    (inbox / "_5.csv").write_text(f"{HEADER}\nHidden\n")
+    (inbox / "_SUCCESS").write_text("")
     (inbox / "latin.csv").write_bytes(f"{HEADER}\nCafé\n".encode("latin-1"))
     store = create_catalog(spark, str(tmp_path / "catalog"))
 
     report = load_csv(spark, str(inbox), store.root.path)
 
-    assert (report.successful, report.errors, report.refused_files) == (3, 1, 2)
+    assert (report.successful, report.errors, report.refused_files) == (3, 1, 3)
     assert rows(store.read("movie"), "title", "rating") == [("Tide", 3.0)]
     assert rows(store.read("rejected_rows"), "file_name", "record_no", "gross") == [("9.csv", 2, "1e12")]
     refused = rows(store.read("refused_files"), "file_name", "status")
-    assert sorted(refused) == [("latin.csv", "bad_encoding"), ("nothing.csv", "empty")]
+    assert sorted(refused) == [("_5.csv", "hidden_name"), ("latin.csv", "bad_encoding"), ("nothing.csv", "empty")]
 
     load_csv(spark, str(inbox / "10.csv"), store.root.path)
     assert rows(store.read("movie"), "title", "rating") == [("Tide", 2.0)]
