@@ -55,3 +55,20 @@ def test_movies_longer_than_one_head_are_decided_exactly(spark, monkeypatch, max
 
     marked = overlap.mark_applied(spark.createDataFrame(records, SCHEMA), head_rows=13)
     assert sorted(rows(marked, "src_seq", "applied")) == expected
+
+
+def test_first_rows_and_their_clashes_are_settled_without_a_walk(spark, monkeypatch):
+    monkeypatch.delattr(overlap, "_walk_heads")
+    records = [(seq, f"m{seq % 50}", ["Drama"], [], [f"a{seq}"]) for seq in range(120)]
+    marked = overlap.mark_applied(spark.createDataFrame(records, SCHEMA))
+    assert sorted(rows(marked, "src_seq", "applied")) == [(seq, seq < 50) for seq in range(120)]
+
+
+def test_a_long_chain_is_rewritten_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_HEAD_SLICES", 1)
+    written, materialize = [], overlap.materialize
+    monkeypatch.setattr(overlap, "materialize", lambda frame, label: written.append(label) or materialize(frame, label))
+    chain = [(n, "chain", [], [], [f"a{n}", f"a{n + 1}"]) for n in range(80)]
+    marked = overlap.mark_applied(spark.createDataFrame(chain, SCHEMA), head_rows=5)
+    assert sorted(rows(marked, "src_seq", "applied")) == [(n, n % 2 == 0) for n in range(80)]
+    assert written.count("undecided") <= 8 < written.count("head-ends")
