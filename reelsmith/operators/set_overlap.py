@@ -4,10 +4,16 @@ This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With elements ord
 common, two sets that share ``n`` elements must meet on one that is not among the ``n - 1`` commonest
 of either. Only those *prefixes* are joined, so a huge cast or a ubiquitous actor pairs nobody by
 itself. The few remaining elements are then looked up for the pairs that met.
+
+Where many small sets are drawn from one pool, most prefixes meet by chance. The search for nearest
+sets therefore joins small sets on combinations of ``n`` elements, on which only true neighbours meet.
 """
 
 from __future__ import annotations
 
+from itertools import count
+from math import comb
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +26,9 @@ TILE_HOLDERS = 512
 # A set above this size is never gathered in one window.
 LARGE_SET = 1000
 
+# A set is small if it has at most this many combinations: sixteen elements, where three must be shared.
+MAX_COMBINATIONS = 560
+
 
 def holder_counts(*memberships: DataFrame) -> DataFrame:
     """The number of ``holders`` of each ``element`` that can be shared at all."""
@@ -66,6 +75,42 @@ def shared_elements(left: DataFrame, right: DataFrame, wanted: Column | str = "t
     return union_all(rows.select("left_id", "right_id", "element") for rows in (met, beyond))
 
 
+def _combinations(sets: DataFrame, size: int) -> DataFrame:
+    """Each ``owner`` with a hash of every combination of its elements that starts in its prefix."""
+    chosen = sets.selectExpr("owner", "elements", "0L AS hash", "explode(sequence(1, prefix_size)) AS last")
+    for _ in range(size - 1):
+        chosen = chosen.where("last < size(elements)").selectExpr(
+            "owner",
+            "elements",
+            "xxhash64(hash, element_at(elements, last)) AS hash",
+            "explode(sequence(last + 1, size(elements))) AS next",
+        )
+        chosen = chosen.withColumnRenamed("next", "last")
+    return chosen.selectExpr("owner", "xxhash64(hash, element_at(elements, last)) AS combination")
+
+
+def shared_by_small_sets(left: DataFrame, right: DataFrame, min_shared: int) -> DataFrame:
+    """What :func:`shared_elements` gives for small sets, but only for different sets that share enough."""
+
+    def gathered(index: DataFrame) -> DataFrame:
+        elements = F.expr("sort_array(collect_list(rank)).element AS elements")
+        sets = index.groupBy("owner").agg(elements, F.expr("int(count_if(rank <= prefix_end)) AS prefix_size"))
+        return materialize(sets, "small-sets")
+
+    left, right = gathered(left), gathered(right)
+    return (
+        _combinations(left, min_shared)
+        .withColumnRenamed("owner", "left_id")
+        .join(_combinations(right, min_shared).withColumnRenamed("owner", "right_id"), "combination")
+        .where("left_id != right_id")
+        .select("left_id", "right_id")
+        .distinct()
+        .join(left.selectExpr("owner AS left_id", "elements AS left_elements"), "left_id")
+        .join(right.selectExpr("owner AS right_id", "elements"), "right_id")
+        .selectExpr("left_id", "right_id", "explode(array_intersect(left_elements, elements)) AS element")
+    )
+
+
 def _best_targets(index: DataFrame, sizes: DataFrame, keep: int) -> DataFrame:
     """Shorten prefixes to where a set can still be among another set's ``keep`` most similar.
 
@@ -113,8 +158,20 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
 def nearest_sets(members: DataFrame, min_shared: int, top: int) -> DataFrame:
     """For each owner (``left_id``), the ``top`` others by Jaccard similarity, then by id, with their ``place``."""
     members = materialize(members, "members")
-    sizes = _sizes(members)
+    sizes = materialize(_sizes(members), "set-sizes")
     index = index_sets(members, holder_counts(members), min_shared)
-    shared = shared_elements(index, _best_targets(index, sizes, top + 1), "left_id != right_id")
+    targets = _best_targets(index, sizes, top + 1)
+
+    too_many = next(size for size in count(min_shared) if comb(size, min_shared) > MAX_COMBINATIONS)
+    big = sizes.where(f"size >= {too_many}").select("owner")
+    small_sets, small_targets = (rows.join(big, "owner", "left_anti") for rows in (index, targets))
+    big_sets, big_targets = (rows.join(big, "owner", "left_semi") for rows in (index, targets))
+    shared = union_all(
+        [
+            shared_by_small_sets(small_sets, small_targets, min_shared),
+            shared_elements(small_sets, big_targets),
+            shared_elements(big_sets, targets, "left_id != right_id"),
+        ]
+    )
     place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("similarity"), "right_id"))
     return _jaccard(shared, sizes, min_shared).withColumn("place", place).where(f"place <= {top}")
