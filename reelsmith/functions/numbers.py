@@ -18,12 +18,13 @@ def number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """Like :func:`number`, truncated toward zero; null beyond 64 bits.
 
-    Large values go through a decimal, because a double would lose their last digits.
+    The value goes through a decimal, because a double would round its last digits.
     """
-    value = text.try_cast("double")
-    size = F.abs(value)
-    exact = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(text.rlike(_NUMBER), F.when(size < 1e9, value.try_cast("bigint")).when(size < 1e19, exact))
+    # Digits beyond the decimal's scale are cut off first, as the cast would round them.
+    exact = F.regexp_replace(text, r"(?<=\.\d{18})\d++(?![eE])", "").try_cast("decimal(38,18)").try_cast("bigint")
+    size = F.abs(text.try_cast("double"))
+    whole = F.when(size < 1, 0).when(size < 1e19, F.coalesce(text.try_cast("bigint"), exact))
+    return F.when(text.rlike(_NUMBER), whole)
 
 
 def lenient_number(text: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ SNAPSHOT_KEYS = {
     "stars": "stars",
 }
 
-_END_MARK = "end of text"
+# Drawn anew by every process, so that no stored text can imitate it.
+_END_MARK = uuid.uuid4().hex
 
 
 def to_snapshot() -> Column:

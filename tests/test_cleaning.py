@@ -108,6 +108,7 @@ def test_shift_repair_and_typing(spark):
     [
         (number, {"7.": 7.0, ".5": 0.5, " -1e2\n": -100.0, "5f": None, "nan": None, "٣": None, "\u00a07": None}),
         (whole_number, {"12.7": 12, "-12.7": -12, "1e-999999999": 0, "1e999999999": None, "1e18": 10**18}),
+        (whole_number, {"2019." + "9" * 17: 2019, "-2019." + "9" * 40: -2019, "0." + "9" * 30: 0, " 7\n": 7}),
         (whole_number, {f"{2**63 - 1}": 2**63 - 1, f"{2**63}": None, f"{-(2**63)}.9": -(2**63), "": None}),
         (lenient_number, {"$75.47M": 75.47, "1,234": 1234.0, " -3.5 kg": -3.5, "1e3": 13.0, "1.2.3": None, "-": None}),
         (split_list, {"a; b|c,, a ": ["a", "b", "c", "a"], "Sam Roe, Jr.": ["Sam Roe", "Jr."], "\u3000": [], None: []}),

@@ -107,3 +107,10 @@ def test_spot_check_draws_by_seed_and_takes_all_of_few(spark, awkward_dir):
     first, again, other = (set(rows(quality.spot_check(*inputs, seed=seed), "src_seq")) for seed in (1, 1, 2))
     assert first == again != other
     assert quality.spot_check(*inputs, size=10_000).count() == store.read("movie").count()
+
+
+def test_a_repeated_key_is_an_object_and_trailing_text_is_not(spark):
+    texts = ['{"votes":1,"votes":2}', '{"votes":1},"end of text"']
+    catalog = make_catalog(spark, movie=[{"movie_id": str(n), "raw_row": text} for n, text in enumerate(texts)])
+    found = snapshots.with_snapshot_fields(catalog.movie).orderBy("movie_id")
+    assert rows(found, "form", "votes") == [("object", 2), ("absent", None)]
