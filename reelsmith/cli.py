@@ -20,15 +20,27 @@ from reelsmith.sources.csv_files import read_delivery
 from reelsmith.sources.database import Database
 from reelsmith.sources.parquet import read_catalog
 from reelsmith.sources.store import TableStore
+from reelsmith.sources.warehouse import Warehouse
+
+METASTORE_PREFIX = "metastore:"
 
 
 def _is_database(args: argparse.Namespace) -> bool:
     return args.catalog.startswith("jdbc:")
 
 
+def _is_metastore(args: argparse.Namespace) -> bool:
+    return args.catalog.startswith(METASTORE_PREFIX)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, args.catalog, args.schema, connections=args.connections)
+
+
 def _open_catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
-    home = Database(spark, args.catalog, args.schema) if _is_database(args) else TableStore(spark, args.catalog)
-    return home.catalog()
+    if _is_metastore(args):
+        return Warehouse(spark, args.schema).catalog()
+    return (_database(spark, args) if _is_database(args) else TableStore(spark, args.catalog)).catalog()
 
 
 def _show(heading: str, rows: DataFrame, args: argparse.Namespace) -> None:
@@ -39,9 +51,13 @@ def _show(heading: str, rows: DataFrame, args: argparse.Namespace) -> None:
 def setup(spark: SparkSession, args: argparse.Namespace) -> int:
     """Create the catalog tables that are absent."""
     if _is_database(args):
-        database = Database(spark, args.catalog, args.schema).create()
+        database = _database(spark, args).create()
         if args.take_over:
             database.copy_from(read_catalog(spark, args.take_over))
+    elif _is_metastore(args):
+        warehouse = Warehouse(spark, args.schema).create(args.catalog.removeprefix(METASTORE_PREFIX))
+        if args.take_over:
+            warehouse.fill(read_catalog(spark, args.take_over))
     else:
         store = loader.create_catalog(spark, args.catalog)
         if args.take_over:
@@ -61,8 +77,10 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
     options = loader.LoadOptions(cleaning, args.on_repeat)
     if _is_database(args):
         feed, refused = read_delivery(spark, args.input)
-        database = Database(spark, args.catalog, args.schema)
-        report = loader.load_into_database(database, feed, args.ledger, options, refused)
+        report = loader.load_into_database(_database(spark, args), feed, args.ledger, options, refused)
+    elif _is_metastore(args):
+        feed, refused = read_delivery(spark, args.input)
+        report = loader.load_into_warehouse(Warehouse(spark, args.schema), feed, options, refused)
     else:
         report = loader.load_csv(spark, args.input, args.catalog, options)
     print(f"successful={report.successful} errors={report.errors} refused_files={report.refused_files}")
@@ -99,6 +117,17 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the standard reports as views of a metastore schema, where they show every later load."""
+    warehouse = Warehouse(spark, args.schema)
+    warehouse.catalog()
+    about = reports.ReportSubjects(args.actor, args.genre, *args.together, args.top)
+    views = reports.report_queries(warehouse.qualified, about)
+    warehouse.store_views(views)
+    print("\n".join(f"{args.schema}.{view}" for view in views))
+    return 0
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a Spark SQL query over the seven tables."""
     for table, rows in _open_catalog(spark, args).tables().items():
@@ -127,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         if on_catalog:
-            sub.add_argument("catalog", help="a folder, or the JDBC address of a database")
-            sub.add_argument("--schema", default="films", help="the catalog's schema in a database")
+            sub.add_argument("catalog", help="a folder, metastore:FOLDER, or the JDBC address of a database")
+            sub.add_argument("--schema", default="films", help="the catalog's schema in a metastore or database")
+            sub.add_argument("--connections", type=int, default=4, help="database connections per table")
         return sub
 
     command(setup).add_argument("--take-over", metavar="FOLDER", help="start from the Parquet tables in a folder")
@@ -144,11 +174,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(check)
 
-    sub = command(report)
-    sub.add_argument("--actor")
-    sub.add_argument("--genre")
-    sub.add_argument("--top", type=int, default=5, help="how many films of the genre to list")
-    sub.add_argument("--together", nargs=2, metavar=("DIRECTOR", "ACTOR"))
+    publishing = command(publish, on_catalog=False)
+    publishing.add_argument("--schema", default="films", help="the catalog's schema in the metastore")
+    for sub, required in ((command(report), False), (publishing, True)):
+        sub.add_argument("--actor", required=required)
+        sub.add_argument("--genre", required=required)
+        sub.add_argument("--top", type=int, default=5, help="how many films of the genre to list")
+        sub.add_argument("--together", nargs=2, metavar=("DIRECTOR", "ACTOR"), required=required)
 
     command(sql).add_argument("query")
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from reelsmith.model import CATALOG_SCHEMAS, FEED_CELLS, KINDS, Catalog, each_pair_once
 from reelsmith.operators import staging
 from reelsmith.operators.cleaning import CleaningOptions
-from reelsmith.operators.merge import Changes, first_load, merge
+from reelsmith.operators.merge import FEW_KEYS, Changes, first_load, merge
 from reelsmith.operators.overlap import mark_applied
 from reelsmith.operators.ranges import even_cuts
-from reelsmith.runtime import materialize, run_together, scratch_scope, spread
+from reelsmith.runtime import broadcast_if_few, materialize, run_together, scratch_scope, spread
 from reelsmith.sources import csv_files
 from reelsmith.sources.database import Database
 from reelsmith.sources.store import Batch, Tables, TableStore, Version
+from reelsmith.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,11 @@ SPARSE_SHARE = 0.1
 
 # The tables beside the catalog that account for what each load did.
 LEDGER_SCHEMAS = {
+    "load_reports": {
+        "version": "bigint",
+        "source": "string",
+        **dict.fromkeys(("successful", "errors", "refused_files"), "bigint"),
+    },
     "load_trail": {
         "version": "bigint",
         "source": "string",
@@ -84,13 +91,17 @@ class LoadReport:
 
 
 @dataclass(frozen=True)
-class _Prepared:
-    """A load that has been worked out and not yet written."""
+class _Staged:
+    """A feed that has been parsed: its accepted rows, its counts, and the ledger's account of the rest."""
 
-    changes: Changes
-    ledger: dict[str, DataFrame]
+    rows: DataFrame
     report: LoadReport
-    sparse: bool
+    ledger: dict[str, DataFrame]
+
+    def ledger_rows(self, changes: Changes, base: Version, batch: Batch | None = None) -> Tables:
+        """What the load adds to the ledger's tables as the version after ``base``."""
+        stamp = {"version": F.lit(base.number + 1), "source": F.lit(batch.source if batch else None)}
+        return {table: rows.withColumns(stamp) for table, rows in {**self.ledger, "load_trail": changes.movies}.items()}
 
 
 def now() -> datetime:
@@ -107,52 +118,58 @@ def _has_catalog(version: Version) -> bool:
     return any(table in version.folders for table in CATALOG_SCHEMAS)
 
 
+def _taken_over(store: TableStore, base: Version, catalog: Catalog) -> Catalog:
+    if _has_catalog(base):
+        raise FileExistsError(f"{store.root.path} already holds a catalog")
+    return catalog.with_tables({kind.link_table: each_pair_once(catalog.links(kind), kind) for kind in KINDS})
+
+
 def import_catalog(store: TableStore, catalog: Catalog) -> TableStore:
     """Fill a new store with another catalog's rows. A link that it repeats is taken once."""
     base = store.current()
-    if _has_catalog(base):
-        raise FileExistsError(f"{store.root.path} already holds a catalog")
-    links = {kind.link_table: each_pair_once(catalog.links(kind), kind) for kind in KINDS}
-    store.commit(base, overwrite=catalog.with_tables(links).tables())
+    store.commit(base, overwrite=_taken_over(store, base, catalog).tables())
     return store
 
 
-def _prepare(
-    feed: DataFrame,
+def _stage(feed: DataFrame, options: LoadOptions, refused_files: DataFrame | None) -> _Staged:
+    """Parse a feed, once, and set its bad rows aside."""
+    spark = feed.sparkSession
+    staged = materialize(staging.stage_for_load(feed, options.cleaning), "staged")
+    counts = staged.agg(*staging.outcome_counts()).first()
+    report = LoadReport(*counts, refused_files=0 if refused_files is None else refused_files.count())
+
+    figures = {name: F.lit(value) for name, value in asdict(report).items()}
+    ledger = {"load_reports": spark.range(1, numPartitions=1).withColumns(figures)}
+    if report.errors:
+        ledger["rejected_rows"] = staging.rejected(staged.where("reason IS NOT NULL")).hint("rebalance")
+    if report.refused_files:
+        ledger["refused_files"] = refused_files
+    return _Staged(staged.where("reason IS NULL").drop("reason", "raw"), report, ledger)
+
+
+def _changes(
+    rows: DataFrame,
     stored: Catalog | None,
     options: LoadOptions,
-    refused_files: DataFrame | None,
     earlier: DataFrame | None = None,
-) -> _Prepared:
-    """Work out what a feed changes in a catalog, or in an empty one. The feed is parsed only once."""
-    staged = materialize(staging.stage_for_load(feed, options.cleaning), "staged")
-    (successful, errors), stored_movies, refused = run_together(
-        feed.sparkSession,
-        [
-            staged.agg(*staging.outcome_counts()).first,
-            lambda: 0 if stored is None else stored.movie.count(),
-            lambda: 0 if refused_files is None else refused_files.count(),
-        ],
-    )
-    sparse = successful < SPARSE_SHARE * stored_movies
-
-    rows = staged.where("reason IS NULL").drop("reason", "raw")
+    sparse: bool = False,
+) -> Changes:
+    """What accepted rows change in a catalog, or in an empty one."""
     if options.on_repeat == "skip_overlap":
         rows = materialize(mark_applied(rows, stored), "marked")
     loaded_at = options.loaded_at or now()
-    changes = first_load(rows, loaded_at) if stored is None else merge(rows, stored, loaded_at, earlier, sparse)
-
-    ledger = {"load_trail": changes.movies}
-    if errors:
-        ledger["rejected_rows"] = staging.rejected(staged.where("reason IS NOT NULL")).hint("rebalance")
-    if refused:
-        ledger["refused_files"] = refused_files
-    return _Prepared(changes, ledger, LoadReport(successful, errors, refused), sparse)
+    return first_load(rows, loaded_at) if stored is None else merge(rows, stored, loaded_at, earlier, sparse)
 
 
-def _stamped(ledger: Tables, base: Version, batch: Batch | None = None) -> Tables:
-    stamp = {"version": F.lit(base.number + 1), "source": F.lit(batch.source if batch else None)}
-    return {table: rows.withColumns(stamp) for table, rows in ledger.items()}
+def _movies_in_reach(store: TableStore, base: Version, rows: DataFrame) -> DataFrame:
+    """The stored movies that rows might match, and those whose id a new movie would otherwise take."""
+    clues = rows.selectExpr("explode(array(lower(title), movie_key)) AS clue").select(F.xxhash64("clue").alias("clue"))
+    clues = broadcast_if_few(materialize(clues.distinct(), "clues"), FEW_KEYS)
+    stored = store.read_unpatched("movie", base).selectExpr(
+        "movie_id", "explode(array(xxhash64(lower(title)), xxhash64(movie_id))) AS clue"
+    )
+    ids = materialize(stored.join(clues, "clue", "left_semi").select("movie_id"), "reached-ids")
+    return materialize(store.read("movie", base, keys=broadcast_if_few(ids, FEW_KEYS)), "reached-movies")
 
 
 def _logged(report: LoadReport) -> LoadReport:
@@ -185,14 +202,36 @@ def load_feed(
         earlier = store.read("load_trail", base).where(F.col("source") == batch.source)
 
     with scratch_scope(store.spark):
-        load = _prepare(feed, stored, options, refused_files, earlier)
-        movies = load.changes.inserts if stored is None else load.changes.apply_to(stored.movie, load.sparse)
-        appended = {**load.changes.additions, **_stamped(load.ledger, base, batch)}
-        if load.sparse:
+        staged = _stage(feed, options, refused_files)
+        stored_movies = 0 if stored is None else store.read_unpatched("movie", base).count()
+        sparse = staged.report.successful < SPARSE_SHARE * stored_movies
+        if sparse:
+            stored = stored.with_tables({"movie": _movies_in_reach(store, base, staged.rows)})
+        changes = _changes(staged.rows, stored, options, earlier, sparse)
+        movies = changes.inserts if stored is None else changes.apply_to(stored.movie, sparse)
+        appended = {**changes.additions, **staged.ledger_rows(changes, base, batch)}
+        if sparse:
             store.commit(base, batch, upsert={"movie": movies}, append=appended)
         else:
             store.commit(base, batch, overwrite={"movie": movies}, append=appended)
-    return _logged(load.report)
+    return _logged(staged.report)
+
+
+def load_merged_copy(
+    store: TableStore, stored: Catalog, feed: DataFrame, options: LoadOptions = LoadOptions()
+) -> LoadReport:
+    """Fill a new store with another catalog and a feed merged into it, writing every table once."""
+    base = store.current()
+    store.require(base, STORE_SCHEMAS)
+    copied = _taken_over(store, base, stored)
+    with scratch_scope(store.spark):
+        staged = _stage(feed, options, None)
+        changes = _changes(staged.rows, stored, options)
+        tables = {"movie": changes.apply_to(stored.movie)}
+        for table, added in changes.additions.items():
+            tables[table] = copied[table].unionByName(added, allowMissingColumns=True)
+        store.commit(base, overwrite=tables, append=staged.ledger_rows(changes, base))
+    return _logged(staged.report)
 
 
 def load_in_increments(
@@ -242,8 +281,33 @@ def load_into_database(
     ledger = TableStore(database.spark, ledger_location).create(LEDGER_SCHEMAS)
     base = ledger.current()
     with scratch_scope(database.spark):
-        load = _prepare(feed, stored, options, refused_files)
-        draft = ledger.write(base, append=_stamped(load.ledger, base))
-        database.apply({"movie": load.changes.inserts, **load.changes.additions}, load.changes.updates)
+        staged = _stage(feed, options, refused_files)
+        # Matching needs three columns of the movies, and fetches each table over the connection once.
+        needed = {**stored.tables(), "movie": stored.movie.select("movie_id", "title", "year_start")}
+        fetched = run_together(database.spark, (partial(materialize, rows, table) for table, rows in needed.items()))
+        changes = _changes(staged.rows, stored.with_tables(dict(zip(needed, fetched))), options)
+        draft = ledger.write(base, append=staged.ledger_rows(changes, base))
+        database.apply({"movie": changes.inserts, **changes.additions}, changes.updates)
+        ledger.publish(draft)
+    return _logged(staged.report)
+
+
+def warehouse_ledger(warehouse: Warehouse) -> TableStore:
+    """The store, in a metastore schema's folder, that holds the loader's own tables."""
+    return TableStore(warehouse.spark, (warehouse.location() / "ledger").path)
+
+
+def load_into_warehouse(
+    warehouse: Warehouse, feed: DataFrame, options: LoadOptions = LoadOptions(), refused_files: DataFrame | None = None
+) -> LoadReport:
+    """Merge feed rows into the tables of a metastore schema. Nothing is written if it or a table is missing."""
+    stored = warehouse.catalog()
+    ledger = warehouse_ledger(warehouse).create(LEDGER_SCHEMAS)
+    base = ledger.current()
+    with scratch_scope(warehouse.spark):
+        staged = _stage(feed, options, refused_files)
+        changes = _changes(staged.rows, stored, options)
+        draft = ledger.write(base, append=staged.ledger_rows(changes, base))
+        warehouse.apply(changes.apply_to(stored.movie), changes.additions)
         ledger.publish(draft)
-    return _logged(load.report)
+    return _logged(staged.report)

@@ -17,6 +17,9 @@ from reelsmith.model import CATALOG_SCHEMAS, FIRST_WINS, KINDS, LAST_WINS, Catal
 from reelsmith.operators.staging import named_entities
 from reelsmith.runtime import broadcast_if_few, materialize, run_together
 
+# Up to this many of a batch's keys are broadcast, to filter stored rows where they are read.
+FEW_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -98,7 +101,7 @@ def _assign_ids(fed: DataFrame, stored: DataFrame, key: str, loaded_at: datetime
     claims = stored.selectExpr(f"stack(2, {key}, stored_id, {occupied}, NULL) AS ({key}, stored_id)")
     if sparse:
         fed = materialize(fed, "fed")
-        claims = claims.join(broadcast_if_few(fed.select(key), 1_000_000), key, "left_semi")
+        claims = claims.join(broadcast_if_few(fed.select(key), FEW_KEYS), key, "left_semi")
     directory = (
         claims.where(F.isnotnull(key))
         .groupBy(key)
@@ -136,6 +139,8 @@ def _with_overwrite_flags(movies: DataFrame, earlier: DataFrame | None) -> DataF
     """Decide what each movie overwrites, given what earlier batches of the same source did."""
     if earlier is None:
         return movies.selectExpr("*", "false AS sets_first", "applied_rows > 0 AS sets_last")
+    movies = materialize(movies, "assigned")
+    earlier = earlier.join(broadcast_if_few(movies.select("movie_id"), FEW_KEYS), "movie_id", "left_semi")
     seen = earlier.groupBy("movie_id").agg(
         F.max("is_new").alias("was_inserted"),
         F.min("first_seq").alias("seen_first"),
@@ -204,7 +209,9 @@ def merge(
     )
     # Only ids that differ from their key need a lookup; in a catalog built by loads alone there are none.
     movie_ids = movies.where("movie_id != movie_key").select("movie_key", "movie_id")
-    matched = movies.where("NOT is_new")
+    matched = movies.where("NOT is_new").select("movie_id")
+    if sparse:
+        matched = broadcast_if_few(matched, FEW_KEYS)
 
     def new_links(kind: Kind) -> DataFrame:
         entity_ids = entities.where(f"kind = '{kind.name}' AND entity_id != entity_key")

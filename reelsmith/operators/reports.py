@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.text import string_literal
 from reelsmith.model import ACTOR, DIRECTOR, GENRE, Catalog, Kind
 from reelsmith.runtime import broadcast_if_few
 
@@ -49,7 +51,7 @@ def films_with_actor(catalog: Catalog, actor: str) -> DataFrame:
 
 
 def gross_by_director(catalog: Catalog) -> DataFrame:
-    """Each director's total gross, largest first. Co-directors each get a film's full amount."""
+    """The total gross under each director's name, largest first. Co-directors each get a film's full amount."""
     totals = (
         catalog.links(DIRECTOR)
         .join(catalog.movie, "movie_id")
@@ -58,7 +60,8 @@ def gross_by_director(catalog: Catalog) -> DataFrame:
     )
     return (
         totals.join(catalog.entities(DIRECTOR), "director_id")
-        .selectExpr("name AS director_name", "total_gross")
+        .groupBy(F.col("name").alias("director_name"))
+        .agg(F.sum("total_gross").cast("decimal(24,2)").alias("total_gross"))
         .orderBy(F.desc_nulls_last("total_gross"), "director_name")
     )
 
@@ -90,3 +93,27 @@ def publish_view(catalog: Catalog, view: str, about: ReportSubjects) -> DataFram
     report = VIEWS[view](catalog, about)
     report.createOrReplaceTempView(view)
     return report.sparkSession.table(view)
+
+
+def report_queries(table: Callable[[str], str], about: ReportSubjects) -> dict[str, str]:
+    """The five reports as Spark SQL, which is how a metastore keeps a view. ``table`` qualifies a table's name."""
+
+    def films(kind: Kind, name: str | None = None) -> str:
+        joins = f"JOIN {table(kind.link_table)} USING (movie_id) JOIN {table(kind.name)} USING ({kind.id_column})"
+        named = "" if name is None else f"WHERE lower(name) = lower({string_literal(name)})"
+        return f"FROM {table('movie')} {joins} {named}"
+
+    listing, by_year = "title, year_start AS year_of_release, rating", "ORDER BY year_of_release NULLS LAST"
+    return {
+        "unique_titles": f"SELECT count(DISTINCT title) AS unique_titles_count FROM {table('movie')}",
+        "films_with_actor": f"SELECT {listing} {films(ACTOR, about.actor)} {by_year}",
+        "director_total_gross": f"""
+            SELECT name AS director_name, sum(gross) AS total_gross {films(DIRECTOR)}
+            GROUP BY name ORDER BY total_gross DESC NULLS LAST, director_name""",
+        "top_comedies_by_gross": f"""
+            SELECT {listing}, gross {films(GENRE, about.genre)}
+            ORDER BY gross DESC NULLS LAST, title, year_of_release NULLS LAST, movie_id LIMIT {about.top:d}""",
+        "director_actor_films": f"""
+            SELECT DISTINCT {listing} {films(DIRECTOR, about.director)}
+            AND movie_id IN (SELECT movie_id {films(ACTOR, about.directed_actor)}) {by_year}""",
+    }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.model import Catalog
-from reelsmith.operators import constraints, feed_audit, history, quality, snapshots
+from reelsmith.operators import comparison, constraints, feed_audit, history, quality, snapshots
 from reelsmith.operators.ranges import even_cuts
 from reelsmith.operators.staging import stage
 from reelsmith.plans.loading import loaded_store
@@ -94,3 +94,9 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the column-shift repair changes each director's total gross."""
     return feed_audit.shift_repair_impact(read_feed(spark, data_dir))
+
+
+def compare_catalogs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What rebuilding the stored catalog from the feed would lose, add or change."""
+    rebuilt = loaded_store(spark, data_dir, output).catalog()
+    return comparison.catalog_differences(read_catalog(spark, data_dir), rebuilt)

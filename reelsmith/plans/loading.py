@@ -1,6 +1,7 @@
 """Jobs that build or update a catalog and return it as read back.
 
 Each writes to ``output``, or to a new folder in the shared checkpoint folder. Inputs stay untouched.
+A load's counts of successful and failed rows go to the table ``load_reports`` there.
 """
 
 from __future__ import annotations
@@ -10,20 +11,30 @@ from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsmith import loader
 from reelsmith.loader import LoadOptions
-from reelsmith.model import KINDS, Catalog, conform, union_all
+from reelsmith.model import KINDS, PRIMARY_KEYS, Catalog, conform, union_all
 from reelsmith.operators import merge, quality, reports, staging
 from reelsmith.plans.cleaning import unpacked_deliveries
 from reelsmith.plans.reports import SUBJECTS
-from reelsmith.runtime import materialize, run_together, scratch_path, write_and_read
+from reelsmith.runtime import (
+    PARTITIONS_SETTING,
+    materialize,
+    run_together,
+    scratch_path,
+    scratch_scope,
+    shuffle_partitions,
+    write_and_read,
+)
 from reelsmith.sources.database import Database, embedded_database
 from reelsmith.sources.parquet import read_catalog, read_feed
 from reelsmith.sources.store import Tables, TableStore
 from reelsmith.sources.warehouse import Warehouse
 
 DATABASE_SETTING = "spark.reelsmith.database.url"
+SCHEMA_SETTING = "spark.reelsmith.schema"
 
 SKIP_OVERLAP = LoadOptions(on_repeat="skip_overlap")
 
@@ -70,29 +81,42 @@ def merged_store(
     spark: SparkSession, data_dir: str, output: str | None = None, options: LoadOptions = LoadOptions()
 ) -> TableStore:
     """A store that holds the stored catalog with the feed merged into it."""
-    store = loader.import_catalog(new_store(spark, output), read_catalog(spark, data_dir))
-    loader.load_feed(store, read_feed(spark, data_dir), options)
+    store = new_store(spark, output)
+    loader.load_merged_copy(store, read_catalog(spark, data_dir), read_feed(spark, data_dir), options)
     return store
 
 
+def _as_report(rows: DataFrame, report: str, label: str, amount: str) -> DataFrame:
+    described = rows.withColumns({"report": F.lit(report), "label": F.expr(label), "amount": F.expr(amount)})
+    return conform(described, _REPORT_SCHEMA)
+
+
+def _named_warehouse(spark: SparkSession, schema: str | None, location: str) -> Warehouse:
+    after_location = f"films_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+    return Warehouse(spark, schema or spark.conf.get(SCHEMA_SETTING, after_location))
+
+
 def _merge_overview(store: TableStore) -> DataFrame:
     return quality.merge_overview(store.catalog(), store.read("load_trail"))
 
 
-def catalog_setup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Move the stored catalog into a new metastore schema, repeat the set-up, and describe every column."""
-    warehouse = Warehouse(spark, f"films_{uuid.uuid4().hex}")
+def catalog_setup(
+    spark: SparkSession, data_dir: str, output: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Create a metastore schema where absent, fill its empty tables, repeat the set-up, and describe every column.
+
+    The name is ``schema``, the setting ``spark.reelsmith.schema``, or else derived from the folder.
+    """
     location = output or scratch_path(spark, "warehouse")
-    warehouse.create(location)
-    warehouse.append(read_catalog(spark, data_dir))
-    warehouse.create(location)
-    return quality.column_inventory(warehouse.catalog())
+    warehouse = _named_warehouse(spark, schema, location).create(location).fill(read_catalog(spark, data_dir))
+    return quality.column_inventory(warehouse.create(location).catalog())
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV deliveries from a folder into an empty catalog, and list its movies."""
     store = new_store(spark, output)
-    loader.load_csv(spark, unpacked_deliveries(spark, data_dir), store.root.path)
+    with scratch_scope(spark):
+        loader.load_csv(spark, unpacked_deliveries(spark, data_dir), store.root.path)
     return quality.movie_overview(store.catalog())
 
 
@@ -159,10 +183,45 @@ def feed_to_reports(
     counts = quality.quality_counts(catalog).unpivot([], None, "label", "amount")
 
     def report_rows(view: str) -> DataFrame:
-        report, label, amount = _REPORT_COLUMNS[view]
-        rows = reports.publish_view(catalog, view, about)
-        return rows.selectExpr("*", f"'{report}' AS report", f"{label} AS label", f"{amount} AS amount")
+        return _as_report(reports.publish_view(catalog, view, about), *_REPORT_COLUMNS[view])
+
+    parts = run_together(spark, (partial(report_rows, view) for view in reports.VIEWS))
+    return union_all([_as_report(counts, "quality_counts", "label", "amount"), *parts])
+
+
+def _sql_reading(warehouse: Warehouse, stage: str) -> DataFrame:
+    """What plain SQL finds in a schema right now: the rows of its views, and each table's number of keys."""
+    sql, qualified = warehouse.spark.sql, warehouse.qualified
+    parts = [
+        _as_report(sql(f"SELECT * FROM {qualified(view)}"), view, label, amount)
+        for view, label, amount in _REPORT_COLUMNS.values()
+    ]
+    for table, key in PRIMARY_KEYS.items():
+        keys = sql(f"SELECT count(DISTINCT {', '.join(key)}) AS key_count FROM {qualified(table)}")
+        parts.append(_as_report(keys, "table_keys", f"'{table}'", "key_count"))
+    return materialize(union_all(parts).selectExpr(f"'{stage}' AS stage", "*"), "reading")
+
+
+def lasting_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schema: str | None = None,
+    about: reports.ReportSubjects = SUBJECTS,
+) -> DataFrame:
+    """Keep the catalog in a named schema with stored report views, and read it before and after a load.
+
+    The views are stored once. After the feed is merged in and the set-up repeated, a second session reads
+    them again. The schema is named as by :func:`catalog_setup`.
+    """
+    location = output or scratch_path(spark, "warehouse")
+    warehouse = _named_warehouse(spark, schema, location).create(location).fill(read_catalog(spark, data_dir))
+    warehouse.store_views(reports.report_queries(warehouse.qualified, about))
+    before = _sql_reading(warehouse, "before")
+
+    loader.load_into_warehouse(warehouse, read_feed(spark, data_dir))
+    warehouse.create(location).fill(read_catalog(spark, data_dir))
 
-    parts = [counts.selectExpr("*", "'quality_counts' AS report")]
-    parts += run_together(spark, (partial(report_rows, view) for view in reports.VIEWS))
-    return union_all(conform(part, _REPORT_SCHEMA) for part in parts)
+    second_session = spark.newSession()
+    second_session.conf.set(PARTITIONS_SETTING, shuffle_partitions(spark))
+    return before.union(_sql_reading(Warehouse(second_session, warehouse.schema), "after"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.numbers import nan_to_null
-from reelsmith.model import CATALOG_SCHEMAS, FIRST_WINS, KINDS, MEASURES, Catalog, ddl, per_kind
+from reelsmith.model import CATALOG_SCHEMAS, FIRST_WINS, KINDS, MEASURES, Catalog, Kind, ddl, each_pair_once, per_kind
 
 DOCUMENT_SCHEMA = {
     **{name: CATALOG_SCHEMAS["movie"][name] for name in ("movie_id", *FIRST_WINS, *MEASURES)},
@@ -15,12 +15,17 @@ DOCUMENT_SCHEMA = {
 }
 
 
+def _linked_names(catalog: Catalog, kind: Kind) -> DataFrame:
+    links = each_pair_once(catalog.links(kind), kind)
+    return links.join(catalog.entities(kind), kind.id_column).select("movie_id", "name")
+
+
 def movie_documents(catalog: Catalog) -> DataFrame:
-    """Each movie with its decade and the sorted names of its genres, directors and actors."""
+    """Each movie with its decade and the sorted names of its genres, directors and actors. Namesakes all count."""
     names = (
-        per_kind(lambda kind: catalog.named_links(kind).select("movie_id", "name"))
+        per_kind(lambda kind: _linked_names(catalog, kind))
         .groupBy("movie_id")
-        .agg(*(F.expr(f"collect_set(if(kind = '{kind.name}', name, NULL)) AS {kind.list_column}") for kind in KINDS))
+        .agg(*(F.expr(f"collect_list(if(kind = '{kind.name}', name, NULL)) AS {kind.list_column}") for kind in KINDS))
     )
     return (
         catalog.movie.join(names, "movie_id", "left")

@@ -98,13 +98,22 @@ class TableStore:
             return conform(self.spark.range(0).drop("id").limit(0), schema)
         return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
-    def read(self, table: str, version: Version | None = None) -> DataFrame:
-        """One table, as of the given version or the newest."""
+    def read(self, table: str, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """One table, as of the given version or the newest.
+
+        With ``keys``, values of the first column, only their rows are read, and only those are patched.
+        """
         version = version or self.current()
         self.require(version, [table])
-        schema = version.schemas[table]
-        patches = [self._scan(schema, [folder]) for folder in version.patches.get(table, [])]
-        return _patched(self._scan(schema, version.folders.get(table, [])), patches)
+        layers = [version.folders.get(table, []), *([folder] for folder in version.patches.get(table, []))]
+        scans = [self._scan(version.schemas[table], folders) for folders in layers]
+        if keys is not None:
+            scans = [rows.join(keys, rows.columns[0], "left_semi") for rows in scans]
+        return _patched(scans[0], scans[1:])
+
+    def read_unpatched(self, table: str, version: Version) -> DataFrame:
+        """A table's rows together with those that patches have replaced. Reading them takes no shuffle."""
+        return self._scan(version.schemas[table], version.folders.get(table, []) + version.patches.get(table, []))
 
     def catalog(self, version: Version | None = None) -> Catalog:
         """The seven catalog tables, all of one version."""

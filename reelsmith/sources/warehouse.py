@@ -1,14 +1,16 @@
-"""The catalog as tables of a schema in Spark's metastore, for people who query it with SQL."""
+"""The catalog as tables and stored views of a schema in Spark's metastore, for people who query it with SQL."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.functions.text import string_literal
-from reelsmith.model import CATALOG_SCHEMAS, Catalog, MissingTableError, conform, ddl
+from reelsmith.model import CATALOG_SCHEMAS, KINDS, Catalog, MissingTableError, conform, ddl
 from reelsmith.runtime import run_together
+from reelsmith.sources.filesystem import Location
 
 
 def _identifier(name: str) -> str:
@@ -16,7 +18,11 @@ def _identifier(name: str) -> str:
 
 
 class Warehouse:
-    """One metastore schema that holds the seven tables."""
+    """One metastore schema that holds the seven tables. One job writes to it at a time.
+
+    A table's files lie in ``<location>/<table>/<edition>``. Replacing its rows writes the next edition and
+    points the table there, so that readers never see it half written. Old editions stay.
+    """
 
     def __init__(self, spark: SparkSession, schema: str):
         self.spark = spark
@@ -25,23 +31,58 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{_identifier(self.schema)}.{_identifier(name)}"
 
-    def create(self, location: str) -> None:
-        """Create the schema and the tables that are absent. Existing ones keep their rows."""
+    def location(self) -> Location:
+        """The schema's folder."""
+        facts = self.spark.sql(f"DESCRIBE SCHEMA {_identifier(self.schema)}").collect()
+        return Location(self.spark, dict(facts)["Location"])
+
+    def create(self, location: str) -> Warehouse:
+        """Create the schema and the tables that are absent. Existing tables, and files found in place, are kept."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {string_literal(location)}")
+        root = self.location()
         for table, schema in CATALOG_SCHEMAS.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(schema)}) USING parquet")
+            editions = (root / table / name for name in reversed((root / table).names("[0-9]*")))
+            folder = next((each for each in editions if (each / "_SUCCESS").exists()), root / table / f"{0:06}")
+            folder.make_folder()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(schema)}) "
+                f"USING parquet LOCATION {string_literal(folder.path)}"
+            )
+        return self
 
     def catalog(self) -> Catalog:
-        """Open the tables, stopping with the name of the first one that is missing."""
+        """Open the tables as they are now, stopping with the name of the first one that is missing."""
         for table in CATALOG_SCHEMAS:
             if not self.spark.catalog.tableExists(self.qualified(table)):
                 raise MissingTableError(table, f"schema {self.schema}")
+            self.spark.catalog.refreshTable(self.qualified(table))
         return Catalog(lambda table: self.spark.table(self.qualified(table)))
 
-    def append(self, catalog: Catalog) -> None:
-        """Add all rows of another catalog, unchanged."""
-
+    def _append(self, tables: Mapping[str, DataFrame]) -> None:
         def append_table(table: str) -> None:
-            conform(catalog[table], CATALOG_SCHEMAS[table]).write.insertInto(self.qualified(table))
+            conform(tables[table], CATALOG_SCHEMAS[table]).write.insertInto(self.qualified(table))
+
+        run_together(self.spark, (partial(append_table, table) for table in tables))
+
+    def fill(self, source: Catalog) -> Warehouse:
+        """Give each empty table all rows of another catalog's, unchanged. Tables with rows stay as they are."""
+        self._append({table: source[table] for table, rows in self.catalog().tables().items() if rows.isEmpty()})
+        return self
+
+    def apply(self, movies: DataFrame, additions: Mapping[str, DataFrame]) -> None:
+        """Replace the movie table, then add names, then add links.
+
+        Parquet tables cannot change together. In this order no link ever dangles, and a load that
+        stopped half-way is completed by running it again.
+        """
+        home = self.location() / "movie"
+        folder = home / f"{max(map(int, home.names('[0-9]*')), default=0) + 1:06}"
+        conform(movies, CATALOG_SCHEMAS["movie"]).write.parquet(folder.path)
+        self.spark.sql(f"ALTER TABLE {self.qualified('movie')} SET LOCATION {string_literal(folder.path)}")
+        self._append({kind.name: additions[kind.name] for kind in KINDS})
+        self._append({kind.link_table: additions[kind.link_table] for kind in KINDS})
 
-        run_together(self.spark, (partial(append_table, table) for table in CATALOG_SCHEMAS))
+    def store_views(self, queries: Mapping[str, str]) -> None:
+        """Store queries as views of the schema, in place of older ones. They outlive the session."""
+        for view, query in queries.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")

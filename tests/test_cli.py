@@ -11,10 +11,12 @@ from tests.awkward import HEADER
 LISTING = f'{HEADER}\nTide,(2001),Comedy,7.5,,"Directors: Ada Vale | Stars: Bo Reed","21,062",90,5000\n'
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "metastore", "database"])
 def catalog(spark, request, tmp_path):
     if request.param == "folder":
         yield str(tmp_path / "catalog")
+    elif request.param == "metastore":
+        yield f"metastore:{tmp_path}/catalog"
     else:
         with embedded_database(spark) as database:
             yield database.url
@@ -40,6 +42,15 @@ def test_from_setup_to_reports(catalog, tmp_path, capsys):
     assert "BO REED" in capsys.readouterr().out
 
 
+def test_published_views_can_be_queried(spark, awkward_dir, tmp_path, capsys):
+    where = [f"metastore:{tmp_path}", "--schema", "published"]
+    publish = ["publish", *where[1:], "--actor", "O'Hara", "--genre", "comedy", "--together", "a", "b"]
+    assert main(publish) == 2
+    assert main(["setup", *where, "--take-over", awkward_dir]) == main(publish) == 0
+    assert main(["sql", *where, "SELECT * FROM published.unique_titles"]) == 0
+    assert "unique_titles_count" in capsys.readouterr().out
+
+
 def test_check_fails_on_dangling_links_and_setup_replaces_nothing(spark, awkward_dir, tmp_path, capsys):
     take_over = ["setup", str(tmp_path), "--take-over", awkward_dir]
     assert main(take_over) == 0

@@ -56,6 +56,7 @@ def test_worked_example(spark, store):
     catalog = store.catalog()
 
     assert (report.successful, report.errors) == (10, 1)
+    assert rows(store.read("load_reports"), "successful", "errors", "refused_files") == [(10, 1, 0)]
     assert rows(store.read("rejected_rows"), "src_seq", "movies", "reason") == [(10, "Too Big", "gross")]
     assert [table.count() for table in catalog.tables().values()] == [8, 7, 3, 4, 11, 4, 8]
     assert_same_rows(
@@ -113,14 +114,16 @@ def test_merging_keeps_what_is_stored_and_merging_again_changes_nothing(spark, a
     assert contents(store.catalog()) == merged
 
 
-def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_load, store, monkeypatch):
+@pytest.mark.parametrize("share", [loader.SPARSE_SHARE, 1000], ids=["rewriting", "patching"])
+def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_load, store, monkeypatch, share):
+    monkeypatch.setattr(loader, "SPARSE_SHARE", share)
     feed = read_table(spark, awkward_dir, "movie_feed")
     early = feed.where("src_seq < 0")
     loads = loader.load_in_increments(store, "feed", early, 1, AT_NOON)
     first, after_first = Batch("feed", store.current().batches["feed"]), contents(store.catalog())
 
-    def stop_half_way(base, overwrite, append):
-        TableStore.write(store, base, overwrite, dict(list(append.items())[:3]))
+    def stop_half_way(base, overwrite=None, append=None, upsert=None):
+        TableStore.write(store, base, overwrite, dict(list(append.items())[:3]), upsert)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -139,6 +142,15 @@ def test_increments_survive_a_stop_and_a_resubmission(spark, awkward_dir, one_lo
     assert contents(store.catalog()) == contents(one_load.catalog())
 
 
+def test_a_merged_copy_is_written_once_and_equals_copying_then_merging(spark, awkward_dir, store, tmp_path):
+    stored, feed = read_catalog(spark, awkward_dir), read_table(spark, awkward_dir, "movie_feed")
+    load_feed(import_catalog(store, stored), feed, AT_NOON)
+    copy = create_catalog(spark, str(tmp_path / "copy"))
+    loader.load_merged_copy(copy, stored, feed, AT_NOON)
+    assert contents(copy.catalog()) == contents(store.catalog())
+    assert len(list((tmp_path / "copy" / "movie").iterdir())) == 1
+
+
 def test_a_small_feed_writes_only_the_movies_it_changes(spark, awkward_dir, tmp_path, monkeypatch):
     batches = [
         [{"src_seq": 7, "movies": "tide", "year_text": "(2001)", "genre": "Noir"}, {"src_seq": 8, "movies": "NEW"}],

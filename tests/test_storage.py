@@ -78,8 +78,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_warehouse_keeps_rows_and_names_a_missing_table(spark, awkward_dir, tmp_path):
     warehouse, stored = Warehouse(spark, "test_films"), read_catalog(spark, awkward_dir)
-    warehouse.create(str(tmp_path / "it's here"))
-    warehouse.append(stored)
+    for _ in range(2):
+        warehouse.create(str(tmp_path / "it's here")).fill(stored)
     assert contents(warehouse.catalog()) == contents(stored)
     spark.sql("DROP TABLE test_films.director")
     with pytest.raises(MissingTableError, match="'director'"):
@@ -136,7 +136,7 @@ def test_a_write_task_that_ran_twice_doubles_nothing(spark, database, monkeypatc
 
 def test_server_tables_get_all_constraints():
     statements = {table: create_table_statement("s", table, DIALECTS["postgresql"]) for table in CATALOG_SCHEMAS}
-    assert "raw_row JSONB" in statements["movie"]
+    assert "raw_row TEXT" in statements["movie"]
     assert "name TEXT NOT NULL UNIQUE" in statements["actor"]
     assert "ON DELETE CASCADE" in statements["movie_actor"]
     assert "PRIMARY KEY (movie_id, actor_id)" in statements["movie_actor"]
