@@ -11,6 +11,7 @@ from reelsmith.runtime import materialize
 from reelsmith.sources import csv_files
 from reelsmith.sources.store import Batch, TableStore, Version
 from reelsmith.streaming.sink import start_committing
+from reelsmith.streaming.source import FILES_OF_ANY_AGE
 
 STAGING_SCHEMAS = {
     "staging": {"file_name": "string", "record_no": "bigint", **CLEANED_SCHEMA},
@@ -32,7 +33,8 @@ def start_csv_staging(
     The stream carries only the names of new files, so that a large one can be parsed in pieces.
     """
     store.create(STAGING_SCHEMAS)
-    arrivals = store.spark.readStream.load(inbox, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=max_batch_files)
+    reader = store.spark.readStream.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
+    arrivals = reader.load(inbox, "binaryFile", _FILE_SCHEMA)
 
     def commit(files: DataFrame, base: Version, batch: Batch) -> None:
         names = [row.file_name for row in files.collect()]
@@ -44,10 +46,11 @@ def start_csv_staging(
 
 
 def unstaged_files(inbox: str, store: TableStore) -> DataFrame:
-    """The files that the stream refused, and the inbox's files of zero bytes, which Spark never hands it."""
+    """The files that the stream refused, and those that Spark never hands it: of zero bytes, or with a hidden name."""
     with_bytes = store.spark.read.load(inbox, "binaryFile").select(csv_files.scanned_file_name())
     empty = csv_files.list_files(store.spark, inbox).join(with_bytes, "file_name", "left_anti")
-    return store.read("unstaged_files").union(empty.selectExpr("file_name", "'empty'"))
+    unseen = empty.selectExpr("file_name", "'empty'").union(csv_files.hidden_files(store.spark, inbox))
+    return store.read("unstaged_files").union(unseen).distinct()
 
 
 def start_upserts(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelsmith.model import union_all
 from reelsmith.operators.cleaning import CleaningOptions
+from reelsmith.operators.merge import FEW_KEYS
 from reelsmith.operators.staging import accepted, outcome_counts, stage
 from reelsmith.runtime import PARTITIONS_SETTING, broadcast_if_few, materialize, run_together, session_settings
 from reelsmith.sources.store import Batch, TableStore, Version
@@ -56,7 +56,7 @@ def _amount_changes(rows: DataFrame, known: DataFrame) -> DataFrame:
     """For each movie of a batch: its gross from now on, and by how much that differs from before."""
     return (
         _latest_amounts(rows)
-        .join(_latest_amounts(known).toDF("movie_key", "old_seq", "old_gross"), "movie_key", "left")
+        .join(known.toDF("movie_key", "old_seq", "old_gross"), "movie_key", "left")
         .withColumn("replaces", F.expr("(src_seq > old_seq) IS NOT FALSE"))
         .withColumn("gross", F.expr("nvl(if(replaces, gross, old_gross), 0)"))
         .selectExpr("movie_key", "src_seq", "replaces", "gross", "gross - nvl(old_gross, 0) AS difference")
@@ -69,30 +69,26 @@ def start_director_gross(
     """Keep ``director_gross`` current while later rows replace the gross of movies already counted.
 
     A batch adds the difference in each movie's gross to the directors it already had, and the whole
-    gross to those it gains. What is known of movies is only ever appended to.
+    gross to those it gains. It reads and writes only the movies and directors that it touches.
     """
     store.create(GROSS_SCHEMAS)
 
     def commit(rows: DataFrame, base: Version, batch: Batch) -> None:
         rows = materialize(rows, "batch")
-        touched = broadcast_if_few(rows.select("movie_key").distinct(), 1_000_000)
-        known, credits = (
-            store.read(table, base).join(touched, "movie_key", "left_semi")
-            for table in ("movie_amounts", "movie_credits")
-        )
+        touched = broadcast_if_few(materialize(rows.select("movie_key").distinct(), "touched"), FEW_KEYS)
+        known, credits = (store.read(table, base, keys=touched) for table in ("movie_amounts", "movie_credits"))
         named = rows.selectExpr("movie_key", "explode(directors) AS director_name").distinct()
         changes = _amount_changes(rows, known), named.join(credits, named.columns, "left_anti")
         amounts, new_credits = run_together(store.spark, (partial(materialize, each, "changes") for each in changes))
-        terms = [
-            store.read("director_gross", base),
-            credits.join(amounts.where("difference != 0"), "movie_key").select("director_name", "difference"),
-            new_credits.join(amounts, "movie_key").select("director_name", "gross"),
-        ]
-        totals = union_all(term.toDF("director_name", "term") for term in terms).groupBy("director_name")
+        raised = credits.join(amounts.where("difference != 0"), "movie_key").select("director_name", "difference")
+        gained = new_credits.join(amounts, "movie_key").select("director_name", "gross")
+        terms = materialize(raised.union(gained), "terms")
+        totals = store.read("director_gross", base, keys=broadcast_if_few(terms.select("director_name"), FEW_KEYS))
+        totals = totals.union(terms).groupBy("director_name").agg(F.sum("total_gross").alias("total_gross"))
         store.commit(
             base,
-            overwrite={"director_gross": totals.agg(F.sum("term").alias("total_gross"))},
-            append={"movie_amounts": amounts.where("replaces"), "movie_credits": new_credits},
+            upsert={"director_gross": totals, "movie_amounts": amounts.where("replaces")},
+            append={"movie_credits": new_credits},
             batch=batch,
         )
 

@@ -1,11 +1,15 @@
 """Ready-made jobs that replay a folder's archived feed through the streams and return what they built.
 
 A replay backfills a stream's tables from history. The rows arrive out of order in several deliveries,
-and the jobs that promise to resume are stopped and started again on the way.
+and the jobs that promise to resume are stopped and started again on the way. The tables go to ``output``,
+or to a new folder in the shared checkpoint folder; the inbox and the checkpoint are removed at the end.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,73 +17,86 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsmith.loader import create_catalog, import_catalog
 from reelsmith.operators.cleaning import CLEANED_SCHEMA
 from reelsmith.operators.quality import merge_overview
-from reelsmith.runtime import scratch_path
+from reelsmith.runtime import scratch_path, scratch_scope
 from reelsmith.sources.csv_files import file_number
 from reelsmith.sources.parquet import read_catalog, read_feed, read_table
 from reelsmith.sources.store import TableStore
 from reelsmith.streaming.first_seen import cached_movie_keys, distinct_records, new_movies, start_appending
-from reelsmith.streaming.loading import start_csv_staging, start_upserts
+from reelsmith.streaming.loading import start_csv_staging, start_upserts, unstaged_files
 from reelsmith.streaming.monitoring import start_daily_counts, start_director_gross
 from reelsmith.streaming.source import Delivery, csv_deliveries, feed_deliveries, read_feed_stream, replay
 
-DELIVERIES = 3
-
+log = logging.getLogger(__name__)
 
-def _feed_stream(spark: SparkSession, data_dir: str, home: str) -> tuple[DataFrame, list[Delivery]]:
-    deliveries = feed_deliveries(read_feed(spark, data_dir), f"{home}/inbox", DELIVERIES)
-    return read_feed_stream(spark, f"{home}/inbox"), deliveries
+DELIVERIES = 3
 
 
-def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned records that watching a folder of CSV deliveries stages, across a restart."""
-    home = scratch_path(spark, "csv-staging")
-    store = TableStore(spark, f"{home}/tables")
-    deliveries = csv_deliveries(read_table(spark, data_dir, "feed_files"), f"{home}/inbox", DELIVERIES)
-    replay(partial(start_csv_staging, f"{home}/inbox", store, f"{home}/checkpoint"), *([each] for each in deliveries))
+@contextmanager
+def _feed_stream(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str, list[Delivery]]]:
+    """The feed as a stream, a checkpoint folder for it, and the deliveries that make its rows arrive."""
+    with scratch_scope(spark):
+        inbox = scratch_path(spark, "inbox")
+        deliveries = feed_deliveries(read_feed(spark, data_dir), inbox, DELIVERIES)
+        yield read_feed_stream(spark, inbox), scratch_path(spark, "checkpoint"), deliveries
+
+
+def stream_csv_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cleaned records that watching a folder of CSV deliveries stages, across a restart.
+
+    Every refused file, empty ones included, is listed in the table ``unstaged_files``.
+    """
+    store = TableStore(spark, output or scratch_path(spark, "csv-staging"))
+    with scratch_scope(spark):
+        inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
+        deliveries = csv_deliveries(read_table(spark, data_dir, "feed_files"), inbox, DELIVERIES)
+        replay(partial(start_csv_staging, inbox, store, checkpoint), *([each] for each in deliveries))
+        store.commit(store.current(), overwrite={"unstaged_files": unstaged_files(inbox, store)})
+    if refused := dict(store.read("unstaged_files").groupBy("status").count().collect()):
+        log.warning("Refused files: %s; see the table unstaged_files in %s", refused, store.root.path)
     return store.read("staging").select(file_number().alias("file_no"), "record_no", *CLEANED_SCHEMA)
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored catalog's movies after the feed was streamed into it, across a restart."""
-    home = scratch_path(spark, "upserts")
-    store = import_catalog(create_catalog(spark, f"{home}/catalog"), read_catalog(spark, data_dir))
-    feed, deliveries = _feed_stream(spark, data_dir, home)
-    replay(partial(start_upserts, feed, store, f"{home}/checkpoint"), deliveries[:1], deliveries[1:])
+    store = create_catalog(spark, output or scratch_path(spark, "upserts"))
+    import_catalog(store, read_catalog(spark, data_dir))
+    with _feed_stream(spark, data_dir) as (feed, checkpoint, deliveries):
+        replay(partial(start_upserts, feed, store, checkpoint), deliveries[:1], deliveries[1:])
     return merge_overview(store.catalog(), store.read("load_trail")).drop("movie_id", "applied_rows", "skipped_rows")
 
 
-def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accepted, rejected and late rows per day of capture, as kept up after every batch."""
-    home = scratch_path(spark, "load-counts")
-    store = TableStore(spark, f"{home}/tables")
-    feed, deliveries = _feed_stream(spark, data_dir, home)
-    replay(partial(start_daily_counts, feed, store, f"{home}/checkpoint"), deliveries)
+    store = TableStore(spark, output or scratch_path(spark, "load-counts"))
+    with _feed_stream(spark, data_dir) as (feed, checkpoint, deliveries):
+        replay(partial(start_daily_counts, feed, store, checkpoint), deliveries)
     return store.read("load_counts")
 
 
-def stream_director_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_director_gross(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each director's total gross, as kept up after every batch."""
-    home = scratch_path(spark, "director-gross")
-    store = TableStore(spark, f"{home}/tables")
-    feed, deliveries = _feed_stream(spark, data_dir, home)
-    replay(partial(start_director_gross, feed, store, f"{home}/checkpoint"), deliveries)
+    store = TableStore(spark, output or scratch_path(spark, "director-gross"))
+    with _feed_stream(spark, data_dir) as (feed, checkpoint, deliveries):
+        replay(partial(start_director_gross, feed, store, checkpoint), deliveries)
     return store.read("director_gross")
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each distinct raw record once, although its copies arrive before and after a restart."""
-    home = scratch_path(spark, "distinct-records")
-    feed, deliveries = _feed_stream(spark, data_dir, home)
-    records = distinct_records(feed)
-    replay(partial(start_appending, records, f"{home}/output", f"{home}/checkpoint"), deliveries[:1], deliveries[1:])
-    return spark.read.schema(records.schema).parquet(f"{home}/output")
+    output = output or scratch_path(spark, "distinct-records")
+    with _feed_stream(spark, data_dir) as (feed, checkpoint, deliveries):
+        records = distinct_records(feed)
+        replay(partial(start_appending, records, output, checkpoint), deliveries[:1], deliveries[1:])
+    return spark.read.schema(records.schema).parquet(output)
 
 
-def stream_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One announcement for each streamed movie that the stored catalog lacks."""
-    home = scratch_path(spark, "new-movies")
-    feed, deliveries = _feed_stream(spark, data_dir, home)
-    with cached_movie_keys(read_table(spark, data_dir, "movie")) as stored_keys:
+    output = output or scratch_path(spark, "new-movies")
+    with (
+        _feed_stream(spark, data_dir) as (feed, checkpoint, deliveries),
+        cached_movie_keys(read_table(spark, data_dir, "movie")) as stored_keys,
+    ):
         announcements = new_movies(feed, stored_keys)
-        replay(partial(start_appending, announcements, f"{home}/output", f"{home}/checkpoint"), deliveries)
-    return spark.read.schema(announcements.schema).parquet(f"{home}/output")
+        replay(partial(start_appending, announcements, output, checkpoint), deliveries)
+    return spark.read.schema(announcements.schema).parquet(output)

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsmith.model import INPUT_SCHEMAS, ddl
-from reelsmith.runtime import scratch_path
+from reelsmith.runtime import temporary_path
 from reelsmith.sources.csv_files import unpack_files
 from reelsmith.sources.filesystem import Location
 
 Delivery = Callable[[], None]
 
+# By default Spark ignores a file that is dated a week before the newest one, as moved and restored files are.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def read_feed_stream(spark: SparkSession, inbox: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
     """The feed rows of the Parquet files that appear in or below a folder."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(max_batch_bytes)}
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(max_batch_bytes), **FILES_OF_ANY_AGE}
     return spark.readStream.schema(ddl(INPUT_SCHEMAS["movie_feed"])).options(**options).parquet(inbox)
 
 
@@ -30,7 +33,7 @@ def _delivery_no(key: str, deliveries: int) -> Column:
 def feed_deliveries(feed: DataFrame, inbox: str, count: int) -> list[Delivery]:
     """Deal all rows of a feed, out of order, into deliveries. Calling one moves it into the inbox."""
     spark = feed.sparkSession
-    waiting, target = Location(spark, scratch_path(spark, "deliveries")), Location(spark, inbox)
+    waiting, target = Location(spark, temporary_path(spark, "deliveries")), Location(spark, inbox)
     target.make_folder()
     feed.withColumn("delivery", _delivery_no("src_seq", count)).write.partitionBy("delivery").parquet(waiting.path)
 

@@ -1,7 +1,10 @@
 """Streams: results equal the batch ones, whatever the arrival order, and replays change nothing."""
 
+import os
+import time
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +19,19 @@ from reelsmith.streaming.monitoring import start_daily_counts, start_director_gr
 from reelsmith.streaming.source import read_feed_stream, replay
 from tests import brute_force
 from tests.awkward import HEADER
-from tests.helpers import assert_same_rows, make_feed, read_folder, rows, run_sql, write_folder
+from tests.helpers import assert_same_rows, read_folder, rows, run_sql, write_folder
+
+
+def backdated(file: Path, days: int) -> Path:
+    os.utime(file, (time.time() - days * 86400,) * 2)
+    return file
+
+
+def shuffled_bytes(spark) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
 class Inbox:
@@ -27,10 +42,15 @@ class Inbox:
         self.folder.mkdir()
         self.stream = read_feed_stream(spark, str(self.folder))
 
+    def deliver(self, *records, days_old=0):
+        """Move a file with the records into the folder."""
+        packing = self.folder.with_name("packing")
+        file = Path(write_folder(packing, movie_feed=records)) / "movie_feed.parquet"
+        backdated(file, days_old).rename(self.folder / f"{records[0]['src_seq']}.parquet")
+
     def run(self, start, store, *records):
         """Deliver the records, start the job, let it catch up and stop it."""
-        writer = make_feed(self.spark, records).coalesce(1).write.mode("append")
-        replay(partial(start, self.stream, store, str(self.checkpoint)), [partial(writer.parquet, str(self.folder))])
+        replay(partial(start, self.stream, store, str(self.checkpoint)), [partial(self.deliver, *records)])
 
     def forget_last_batch(self):
         """Leave the checkpoint as a crash just after the last batch's write would."""
@@ -67,6 +87,51 @@ def test_refused_files_are_reported_and_do_not_end_the_stream(spark, inbox, tmp_
     assert refused == [("broken.csv", "unclosed_quote"), ("nothing.csv", "empty")]
 
 
+def test_the_replay_lists_every_refused_file(spark, tmp_path):
+    files = [(1, "a", f"{HEADER}\nTide\n"), (2, "b", ""), (3, "c", "title\nTide\n")]
+    replays.stream_csv_folder(spark, write_folder(tmp_path, feed_files=files), f"{tmp_path}/out")
+    refused = rows(TableStore(spark, f"{tmp_path}/out").read("unstaged_files"))
+    assert sorted(refused) == [("2.csv", "empty"), ("3.csv", "bad_header")]
+
+
+def test_feed_files_dated_long_ago_count_once(spark, inbox, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    fresh, old, older = (partial(inbox.deliver, {"src_seq": days}, days_old=days) for days in (0, 365, 9000))
+    replay(partial(start_daily_counts, inbox.stream, store, str(inbox.checkpoint)), [fresh, old], [older])
+    assert rows(store.read("load_counts"), "successful") == [(3,)]
+
+
+def test_csv_files_dated_long_ago_are_staged_once(spark, inbox, tmp_path):
+    def deliver(days):
+        (tmp_path / "next").write_text(f"{HEADER}\nAged {days}\n")
+        backdated(tmp_path / "next", days).rename(inbox.folder / f"{days}.csv")
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    fresh, old, older = (partial(deliver, days) for days in (0, 365, 9000))
+    replay(partial(start_csv_staging, str(inbox.folder), store, str(inbox.checkpoint)), [fresh, old], [older])
+    assert sorted(rows(store.read("staging"), "title")) == [("Aged 0",), ("Aged 365",), ("Aged 9000",)]
+
+
+@pytest.mark.parametrize("start", [start_upserts, start_director_gross])
+def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, inbox, tmp_path, start):
+    store = create_catalog(spark, str(tmp_path / "catalog"))
+
+    def films(first, count):
+        numbers = range(first, first + count)
+        return [{"src_seq": n, "movies": f"Film {n}", "stars": f"Director: D{n}", "gross": "5"} for n in numbers]
+
+    def cost_of_one_row(seq, *history):
+        deliveries = [partial(inbox.deliver, *records) for records in history]
+        replay(partial(start, inbox.stream, store, str(inbox.checkpoint)), deliveries)
+        before = shuffled_bytes(spark)
+        inbox.run(start, store, {**films(0, 1)[0], "src_seq": seq, "gross": str(seq)})
+        return shuffled_bytes(spark) - before
+
+    early = cost_of_one_row(10**6, films(0, 200))
+    late = cost_of_one_row(10**7, films(200, 9800), *(films(10_000 + 900 * n, 900) for n in range(4)))
+    assert 0 < late < 1.5 * early
+
+
 def test_each_distinct_record_is_passed_on_once(spark, data_dir):
     cells_of = {r["src_seq"]: tuple(r[cell] for cell in FEED_CELLS) for r in read_folder(data_dir)["movie_feed"]}
     passed = rows(replays.stream_drop_repeats(spark, data_dir))
