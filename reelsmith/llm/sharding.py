@@ -17,6 +17,9 @@ from reelsmith.llm.ranks import number_rows
 from reelsmith.operators.ranges import range_number
 from reelsmith.runtime import materialize, materialize_result, splittable
 
+# Propagation ends after an iteration that moves no more than this share of the linked documents.
+SETTLED_SHARE = 0.0001
+
 
 def link_by_keys(docs: DataFrame, keys: Column) -> DataFrame:
     """Links ``a``–``b`` between documents that share a string of the array ``keys``: a star around the smallest id."""
@@ -88,8 +91,16 @@ def _grant_quotas(demand: dict[tuple[int, int], int], room: list[int]) -> dict[t
     return quotas
 
 
-def _propagate(edges: DataFrame, placed: DataFrame, room: list[int], iterations: int) -> DataFrame:
-    """Move nodes until none can. What leaves the cluster is one count per pair of shards."""
+def _granted(wishes: DataFrame, quotas: dict[tuple[int, int], int]) -> DataFrame:
+    """The wishes with the largest gains, as many for each pair of shards as its quota allows."""
+    table = pa.Table.from_pylist([{"home": a, "target": b, "quota": quota} for (a, b), quota in quotas.items()])
+    queue = number_rows(wishes, ["home", "target"], "lot", "node")
+    queue = queue.join(F.broadcast(wishes.sparkSession.createDataFrame(table)), ["home", "target"])
+    return queue.where("number < quota")
+
+
+def _propagate(edges: DataFrame, placed: DataFrame, room: list[int], iterations: int, few: float) -> DataFrame:
+    """Move nodes until only a ``few`` do. What leaves the cluster is one count per pair of shards."""
     for step in range(iterations):
         wishes = materialize(_wishes(edges, placed, step), "wishes")
         if wishes.isEmpty():
@@ -97,13 +108,12 @@ def _propagate(edges: DataFrame, placed: DataFrame, room: list[int], iterations:
         wishes = materialize(_without_crossings(wishes, edges), "wishes")
         demand = {(home, target): count for home, target, count in wishes.groupBy("home", "target").count().collect()}
         quotas = _grant_quotas(demand, room)
-        if not quotas:
+        if quotas:
+            moves = wishes if quotas == demand else _granted(wishes, quotas)
+            moved = placed.join(moves.select("node", "target"), "node", "left")
+            placed = materialize(moved.selectExpr("node", "nvl(target, shard) AS shard"), "placed")
+        if sum(quotas.values()) <= few:
             break
-        table = pa.Table.from_pylist([{"home": a, "target": b, "quota": quota} for (a, b), quota in quotas.items()])
-        queue = number_rows(wishes, ["home", "target"], "lot", "node")
-        queue = queue.join(F.broadcast(edges.sparkSession.createDataFrame(table)), ["home", "target"])
-        moved = placed.join(queue.where("number < quota").select("node", "target"), "node", "left")
-        placed = materialize(moved.selectExpr("node", "nvl(target, shard) AS shard"), "placed")
     return placed
 
 
@@ -118,7 +128,7 @@ def _place(nodes: DataFrame, links: DataFrame, shards: int, iterations: int) ->
     loads = _even_parts(linked.count(), shards)
     room = [capacity - load for capacity, load in zip(_even_parts(nodes.count(), shards), loads)]
     placed = materialize(_deal(linked.select("node", _lot(F.xxhash64("hub"))), loads), "placed")
-    placed = _propagate(edges, placed, room, iterations)
+    placed = _propagate(edges, placed, room, iterations, SETTLED_SHARE * sum(loads))
 
     unlinked = nodes.join(placed, "node", "left_anti").withColumn("lot", F.xxhash64("node"))
     placed = placed.union(_deal(unlinked, room)).withColumn("lot", F.xxhash64(F.lit("slot"), "node"))
