@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +50,8 @@ def _local_labels(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
             yield _label_edges(held)
 
     id_type = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_lot", f"xxhash64({seed}, b) AS b_lot")
-        .mapInArrow(label_partition, f"node {id_type}, label {id_type}, lot bigint")
-    )
+    drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_lot", f"xxhash64({seed}, b) AS b_lot")
+    return drawn.mapInArrow(label_partition, f"node {id_type}, label {id_type}, lot bigint")
 
 
 def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
@@ -64,22 +59,23 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 
     Each task contracts the neighbourhoods that it is dealt. A node that gets different labels from
     different tasks joins those labels in the next, smaller graph. Labels are drawn by lot, so the
-    graph shrinks by a constant factor per pass even along chains.
+    graph shrinks by a constant factor per pass even along chains. Once it is counted to have no more
+    than ``local_edges``, one task finishes it.
     """
-    passes = []
-    for seed in count():
-        labels = materialize(_local_labels(edges, seed, local_edges), "labels")
+    edges, passes = materialize(edges.select("a", "b"), "edges"), []
+    while edges.count() > local_edges:
+        neighbourhoods = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        labels = materialize(_local_labels(neighbourhoods, len(passes), local_edges), "labels")
         leaders = splittable(labels.groupBy("node").agg(F.expr("min(struct(lot, label)).label AS component")))
         passes.append(leaders)
         joined = labels.join(leaders, "node").where("label != component").selectExpr("label AS a", "component AS b")
         edges = materialize(joined.distinct(), "edges")
-        if edges.isEmpty():
-            break
 
-    components = passes.pop()
+    finished = _local_labels(edges.coalesce(1), len(passes), local_edges)
+    components = materialize(finished.selectExpr("node", "label AS component"), "components")
     for leaders in reversed(passes):
-        outer = materialize(components, "components").toDF("component", "outer")
-        components = leaders.join(outer, "component", "left").selectExpr("node", "nvl(outer, component) AS component")
+        inner = leaders.join(components.toDF("component", "outer"), "component", "left")
+        components = materialize(inner.selectExpr("node", "nvl(outer, component) AS component"), "components")
     return splittable(components)
 
 
