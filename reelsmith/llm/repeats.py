@@ -137,8 +137,17 @@ def _long_matches(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _repeated_ranges(texts: DataFrame, window: int, choices: int, block_bytes: int) -> DataFrame:
-    """For texts with ``key``, ``data`` and ``copies``: ranges ``start`` to ``end`` of repeats, which may overlap."""
+def _merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Join the ranges of each key that overlap or touch."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = ranges.withColumn("opens", F.coalesce(F.col("start") > covered, F.lit(True)))
+    numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
+    return numbered.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
+
+
+def _repeated_spans(texts: DataFrame, window: int, choices: int, block_bytes: int) -> DataFrame:
+    """For texts with ``key``, ``data`` and ``copies``: the maximal spans, ``start`` to ``end``, of repeats."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_long_matches(block, window) for block in _blocks(batches, block_bytes))
@@ -151,18 +160,9 @@ def _repeated_ranges(texts: DataFrame, window: int, choices: int, block_bytes: i
     matches = blocks.mapInArrow(search, "passage binary, low long, high long")
     crowded = passages.where(must_split).selectExpr("passage AS key", "data", "copies")
     if not crowded.isEmpty():
-        matches = matches.union(_repeated_ranges(crowded, window, max(choices // NARROWING, 1), block_bytes))
-    return sites.join(matches, "passage").selectExpr("key", "start + low AS start", "start + high AS end")
-
-
-def _merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Per key, the ``spans`` that its ranges cover: maximal and in order."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = ranges.withColumn("opens", F.coalesce(F.col("start") > covered, F.lit(True)))
-    numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        matches = matches.union(_repeated_spans(crowded, window, max(choices // NARROWING, 1), block_bytes))
+    ranges = sites.join(matches, "passage").selectExpr("key", "start + low AS start", "start + high AS end")
+    return _merge_ranges(ranges)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -178,10 +178,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_bytes: int = BLO
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW_BYTES}")
     work = stow(docs, key=document_key(), data=text_or_empty().cast("binary"))
     texts = work.select("key", "data", F.lit(1).cast("long").alias("copies"))
-    choices = max(2 * min_bytes // 3, 1)
-    spans = materialize_result(
-        docs.sparkSession, "spans", lambda: _merge_ranges(_repeated_ranges(texts, min_bytes, choices, block_bytes))
-    )
+
+    def list_spans() -> DataFrame:
+        found = _repeated_spans(texts, min_bytes, max(2 * min_bytes // 3, 1), block_bytes)
+        return found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+    spans = materialize_result(docs.sparkSession, "spans", list_spans)
     gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(data))),
                        (low, high) -> string(substring(data, low + 1, high - low)))"""
     work = work.join(spans, "key", "left").withColumns(
