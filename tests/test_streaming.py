@@ -1,6 +1,7 @@
 """Streams: results equal the batch ones, whatever the arrival order, and replays change nothing."""
 
 import os
+import re
 import time
 from decimal import Decimal
 from functools import partial
@@ -27,11 +28,24 @@ def backdated(file: Path, days: int) -> Path:
     return file
 
 
-def shuffled_bytes(spark) -> int:
-    """What the session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
+def shuffled_rows(spark, folder: Path, action) -> int:
+    """How many rows an action writes to shuffles, by an event log that is kept while it runs."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text())))
 
 
 class Inbox:
@@ -123,9 +137,8 @@ def test_a_small_batch_shuffles_no_more_after_a_long_history(spark, inbox, tmp_p
     def cost_of_one_row(seq, *history):
         deliveries = [partial(inbox.deliver, *records) for records in history]
         replay(partial(start, inbox.stream, store, str(inbox.checkpoint)), deliveries)
-        before = shuffled_bytes(spark)
-        inbox.run(start, store, {**films(0, 1)[0], "src_seq": seq, "gross": str(seq)})
-        return shuffled_bytes(spark) - before
+        update = {**films(0, 1)[0], "src_seq": seq, "gross": str(seq)}
+        return shuffled_rows(spark, tmp_path / f"log-{seq}", partial(inbox.run, start, store, update))
 
     early = cost_of_one_row(10**6, films(0, 200))
     late = cost_of_one_row(10**7, films(200, 9800), *(films(10_000 + 900 * n, 900) for n in range(4)))
