@@ -3,25 +3,42 @@
 Two bag-of-n-grams models over hashed words and word pairs are fitted, one to the target and one to the
 whole corpus. A document's weight is the ratio of its likelihoods, and the documents with the largest
 log weights plus Gumbel noise are a sample without replacement in proportion to those weights.
+
+A few abusive words in fluent prose hardly move that ratio, since the noise of all other words drowns
+them. A second pair of models, of toxic and of harmless text, therefore differs only in the words for
+which the examples give firm evidence. Documents that are likelier toxic than not are left out of the draw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm.batches import chunk_slices, hash_ngrams, hash_words, map_texts, split_words
-from reelsmith.llm.columns import restore, stow, text_or_empty, uniform_draw
+from reelsmith.llm.bag_minhash import band_buckets
+from reelsmith.llm.batches import chunk_slices, count_per_owner, hash_ngrams, hash_words, map_texts, split_words
+from reelsmith.llm.columns import document_key, restore, stow, text_or_empty, uniform_draw
 from reelsmith.llm.ranks import kth_largest
-from reelsmith.runtime import materialize, scratch_scope
+from reelsmith.model import union_all
+from reelsmith.runtime import broadcast_if_few, materialize, scratch_scope
 
 # Sampling keys are compared as integers with this many steps per unit of log weight.
 KEY_STEPS = 2.0**36
+# Examples that agree in any of this many MinHash bands, of two values each, count as copies of one.
+COPY_BANDS = 4
+# The labels that make a document an example for each model.
+ROLES = {"target": "quality = 1 AND toxic IS DISTINCT FROM 1", "toxic": "toxic = 1", "harmless": "toxic = 0"}
+
+# From texts and a number of buckets to the text number and the bucket of each feature.
+Features = Callable[[pa.Array, int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -30,30 +47,62 @@ class ResamplingOptions:
 
     ``prior_count`` pulls the ratio of a rare bucket towards 1. A document longer than ``passage_ngrams``
     weighs as much as an average passage of that length from it, so that length alone decides nothing.
+    A word marks toxic text if it is over ``marker_lift`` times as frequent there as in harmless text,
+    with a log likelihood ratio of ``marker_evidence`` against its being just that frequent.
     """
 
     buckets: int = 1 << 18
     prior_count: float = 5.0
     passage_ngrams: int = 256
+    marker_lift: float = 4.0
+    marker_evidence: float = 4.0
     seed: int = 0
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of each word and word pair. Case and punctuation stay, since they betray junk."""
+@dataclass(frozen=True)
+class ToxicOdds:
+    """The log odds that a text is toxic are ``prior`` plus the ``log_ratios`` of its words' buckets."""
+
+    prior: float
+    log_ratios: np.ndarray
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 33).view(np.int64) * buckets >> 31
+
+
+def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every word and word pair. Case and punctuation stay, since they betray junk."""
     owner, words = split_words(texts)
     hashes = hash_words(words)
     pair_owner, pairs = hash_ngrams(owner, hashes, 2)
-    return np.r_[owner, pair_owner], (np.r_[hashes, pairs] >> 33).view(np.int64) * buckets >> 31
+    return np.r_[owner, pair_owner], _bucket_of(np.r_[hashes, pairs], buckets)
+
+
+def _bare_words(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every word, in lower case and without the punctuation around it."""
+    owner, words = split_words(texts)
+    encoded = words.dictionary_encode()
+    bare = pc.ascii_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
+    hashes = hash_words(pc.if_else(pc.equal(bare, ""), encoded.dictionary, bare))
+    return owner, _bucket_of(hashes, buckets)[encoded.indices.to_numpy()]
+
 
+def _distinct_words(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each bare word once per text, so that no single text can make a marker of it."""
+    owner, bucket = _bare_words(texts, buckets)
+    owner, bucket, _ = count_per_owner(owner, bucket.view(np.uint64))
+    return owner, bucket.view(np.int64)
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each bucket."""
+
+def _bucket_counts(docs: DataFrame, features: Features, buckets: int) -> np.ndarray:
+    """How many features of all documents fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
             for rows in chunk_slices(batch["text"]):
-                np.add.at(counts, _features(batch["text"][rows], buckets)[1], 1)
+                np.add.at(counts, features(batch["text"][rows], buckets)[1], 1)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "n": counts[filled]})
 
@@ -64,59 +113,129 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
 def fit_log_ratios(docs: DataFrame, target: DataFrame, options: ResamplingOptions = ResamplingOptions()) -> np.ndarray:
     """Per bucket, the log of its probability in the target texts over that in the corpus."""
-    raw, wanted = _bucket_counts(docs, options.buckets), _bucket_counts(target, options.buckets)
+    raw, wanted = (_bucket_counts(texts, _ngrams, options.buckets) for texts in (docs, target))
     expected = raw * wanted.sum() / max(raw.sum(), 1)
     return np.log((wanted + options.prior_count) / (expected + options.prior_count))
 
 
-def _log_weight(spark: SparkSession, log_ratios: np.ndarray, passage_ngrams: int) -> Column:
-    model, buckets = spark.sparkContext.broadcast(log_ratios), len(log_ratios)
+def _without_copies(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The examples that come first in all their MinHash buckets, and their number. Only keys are shuffled."""
+    sketch = partial(band_buckets, width=5, bands=COPY_BANDS, rows=2)
+    keyed = examples.select(document_key().alias("key"), text_or_empty().alias("text"))
+    sketched = keyed.select("key", map_texts(F.col("text"), sketch, "weight long, buckets array<long>").alias("sketch"))
+    members = sketched.select("key", F.explode("sketch.buckets").alias("bucket"))
+    leads = members.groupBy("bucket").agg(F.min("key").alias("key")).groupBy("key").count()
+    firsts = materialize(leads.where(F.col("count") == COPY_BANDS).select("key"), "firsts")
+    return keyed.join(broadcast_if_few(firsts), "key", "left_semi"), firsts.count()
+
+
+def _markers(toxic: np.ndarray, harmless: np.ndarray, options: ResamplingOptions) -> np.ndarray:
+    """Whether each bucket passes a one-sided likelihood ratio test (Dunning, 1993) against the least lift."""
+    both = toxic + harmless
+    lifted = options.marker_lift * toxic.sum()
+    expected = both * lifted / (lifted + harmless.sum())
+
+    def surprise(seen: np.ndarray, due: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.divide(seen, due, out=np.ones(len(seen)), where=seen > 0))
+
+    evidence = surprise(toxic, expected) + surprise(harmless, both - expected)
+    return (toxic > expected) & (evidence >= options.marker_evidence)
+
 
-    def weigh(texts: pa.Array) -> pa.Array:
-        owner, bucket = _features(texts, buckets)
+def fit_toxic_odds(
+    toxic: DataFrame, harmless: DataFrame, options: ResamplingOptions = ResamplingOptions()
+) -> ToxicOdds | None:
+    """Learn from example documents which words mark toxic text; None if no word does or a side has no words.
+
+    All other words are pooled into one outcome that speaks slightly for the harmless model, so a stray
+    marker does not condemn a long text. A family of exact or near copies counts as one example.
+    """
+    with scratch_scope(toxic.sparkSession):
+        (toxic, n_toxic), (harmless, n_harmless) = _without_copies(toxic), _without_copies(harmless)
+        bad, fine = (_bucket_counts(texts, _distinct_words, options.buckets) for texts in (toxic, harmless))
+    if not (bad.any() and fine.any() and (marks := _markers(bad, fine, options)).any()):
+        return None
+    share = bad.sum() / (bad.sum() + fine.sum())
+    bad, fine = (np.where(marks, counts, counts[~marks].sum()) for counts in (bad, fine))
+    return ToxicOdds(math.log(n_toxic / n_harmless), np.log1p(bad / share) - np.log1p(fine / (1 - share)))
+
+
+def _scores(spark: SparkSession, log_ratios: np.ndarray, odds: ToxicOdds | None, passage_ngrams: int) -> Column:
+    """A struct of each text's ``log_weight`` and whether it is ``toxic``."""
+    models = spark.sparkContext.broadcast((log_ratios, odds))
+
+    def score(texts: pa.Array) -> pa.Array:
+        log_ratios, odds = models.value
+        owner, bucket = _ngrams(texts, len(log_ratios))
         ngrams = np.bincount(owner, minlength=len(texts))
-        totals = np.bincount(owner, model.value[bucket], len(texts))
-        return pa.array(totals * passage_ngrams / np.maximum(ngrams, passage_ngrams), mask=ngrams == 0)
+        totals = np.bincount(owner, log_ratios[bucket], len(texts))
+        weights = pa.array(totals * passage_ngrams / np.maximum(ngrams, passage_ngrams), mask=ngrams == 0)
+        toxic = np.zeros(len(texts), bool)
+        if odds:
+            owner, bucket = _bare_words(texts, len(odds.log_ratios))
+            toxic = np.bincount(owner, odds.log_ratios[bucket], len(texts)) > max(-odds.prior, 0)
+        return pa.StructArray.from_arrays([weights, toxic], ["log_weight", "toxic"])
 
-    return map_texts(text_or_empty(), weigh, "double")
+    return map_texts(text_or_empty(), score, "log_weight double, toxic boolean")
 
 
 def resample(
-    docs: DataFrame, target: DataFrame, share: float, options: ResamplingOptions = ResamplingOptions()
+    docs: DataFrame,
+    target: DataFrame,
+    share: float,
+    options: ResamplingOptions = ResamplingOptions(),
+    odds: ToxicOdds | None = None,
 ) -> DataFrame:
-    """Add ``log_weight``, and ``selected`` for a ``share`` of the rows, drawn to resemble the texts of ``target``.
+    """Add ``log_weight``, ``toxic``, and ``selected`` for rows drawn to resemble the texts of ``target``.
+
+    A text is ``toxic`` if its words speak for that under ``odds`` and outweigh the prior. Such a text is
+    never drawn, and the sample is a ``share`` of the other rows.
 
     The cut is exact and the noise is a hash of seed, id and text, so a run can be repeated and no text is
     shuffled. Rows that tie at the cut, as repeated rows do, are all selected. A text without words, null
-    included, has a null weight and is never selected. With an empty target the sample is uniform.
+    included, has a null weight and is neither toxic nor selected. With an empty target the sample is uniform.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
     spark = docs.sparkSession
-    log_weight = _log_weight(spark, fit_log_ratios(docs, target, options), options.passage_ngrams)
-    work = stow(docs, log_weight=log_weight, gumbel=-F.log(-F.log(uniform_draw("resampling", options.seed))))
-    work = work.withColumn("sampling_key", F.floor((F.col("log_weight") + F.col("gumbel")) * KEY_STEPS))
+    scores = _scores(spark, fit_log_ratios(docs, target, options), odds, options.passage_ngrams)
+    gumbel = -F.log(-F.log(uniform_draw("resampling", options.seed)))
+    work = stow(docs, scores=scores, gumbel=gumbel).select("*", "scores.*")
+    key = F.floor((F.col("log_weight") + F.col("gumbel")) * KEY_STEPS)
+    work = work.withColumn("sampling_key", F.when(~F.col("toxic"), key))
 
     with scratch_scope(spark):
-        keys = materialize(work.select("sampling_key"), "keys")
+        keys = materialize(work.where("NOT toxic").select("sampling_key"), "keys")
         total, eligible = keys.agg(F.count("*"), F.count("sampling_key")).first()
         k = min(round(share * total), eligible)
         selected = F.col("sampling_key") >= kth_largest(keys, "sampling_key", k) if k else F.lit(False)
-    return restore(work.withColumn("selected", F.coalesce(selected, F.lit(False))), docs, "log_weight", "selected")
+    work = work.withColumn("selected", F.coalesce(selected, F.lit(False)))
+    return restore(work, docs, "log_weight", "toxic", "selected")
+
+
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> dict[str, DataFrame]:
+    """The documents of up to ``limit`` ids for each of the ``ROLES``, gathered in one scan of the corpus."""
+    drawn = (
+        labels.where(condition).select("doc_id", F.lit(role).alias("role")).orderBy(F.xxhash64("doc_id"), "doc_id")
+        for role, condition in ROLES.items()
+    )
+    roles = union_all(ids.limit(limit) for ids in drawn).groupBy("doc_id").agg(F.collect_set("role").alias("roles"))
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id"), "examples")
+    return {role: examples.where(F.array_contains("roles", role)) for role in ROLES}
 
 
 def select_by_labels(
     docs: DataFrame, labels: DataFrame, max_targets: int = 100_000, options: ResamplingOptions = ResamplingOptions()
 ) -> DataFrame:
-    """:func:`resample` towards the documents that ``labels`` call good (``quality`` 1) and not ``toxic``.
+    """:func:`resample` towards the documents that ``labels`` call good (``quality`` 1), and away from ``toxic`` ones.
 
-    The target model is fitted to at most ``max_targets`` of them, drawn by hash. The selected share is
-    that of good documents among the labelled ones. Null labels say nothing, and without any label
-    every document that has words is selected.
+    The target, toxic and harmless models are each fitted to at most ``max_targets`` labelled ids, drawn by
+    hash. The selected share is that of good documents among the labelled ones that are not toxic. Null
+    labels say nothing, and without any label every document that has words is selected.
     """
     labels = labels.select("doc_id", "quality", "toxic").where("doc_id IS NOT NULL").distinct()
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_targets)
-    target = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    return resample(docs, target, 1.0 if share is None else share, options)
+    share = labels.where("toxic IS DISTINCT FROM 1").agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, max_targets)
+        odds = fit_toxic_odds(examples["toxic"], examples["harmless"], options)
+        return resample(docs, examples["target"], 1.0 if share is None else share, options, odds)

@@ -1,14 +1,28 @@
 """Importance resampling: held-out accuracy, the exact cut and the sampling law."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelsmith.llm.importance import resample, select_by_labels
+from reelsmith.llm.importance import fit_toxic_odds, resample, select_by_labels
 from reelsmith.llm.ranks import kth_largest
-from tests.llm.corpus import LABELS, by_id, make_docs, make_rows, prose, words
+from reelsmith.llm.tables import read_corpus_table
+from tests.llm.corpus import LABELS, by_id, edited, make_docs, make_rows, prose, words
+
+# Insults, made up for the test.
+INSULTS = ["grobnik", "snarfel", "Blurgish,", "WRETCHLE!!"]
+
+
+def abusive(seed, count: int) -> str:
+    """Fluent prose in which two words, and one more in every sixty, are insults."""
+    chance, parts = random.Random(seed), words(seed, count)
+    for at in chance.sample(range(count), 2 + count // 60):
+        parts[at] = chance.choice(INSULTS)
+    return " ".join(parts)
 
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
@@ -21,6 +35,41 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     assert by_id(judged, "selected") == good
 
 
+def test_unlabelled_toxic_prose_goes_and_a_stray_marker_is_forgiven(spark):
+    toxic = [number % 8 == 0 for number in range(800)]
+    texts = [(abusive if toxic[n] else prose)(n, 60 + 37 * (n % 11)) for n in range(800)]
+    texts += [abusive("long", 30_000), f"{prose('case', 40)} (Grobnik) blurgish wretchle."]
+    texts += [f"{prose('stray', 3000)} grobnik", "!!", "", None]
+    labels = [(n, 1, int(toxic[n])) for n in range(400)]
+    judged = select_by_labels(make_docs(spark, texts), make_rows(spark, LABELS, labels))
+    assert by_id(judged, "toxic") == toxic + [True, True, False, False, False, False]
+    assert by_id(judged, "selected") == [not flag for flag in toxic] + [False, False, True, True, False, False]
+
+
+def test_a_flood_of_near_copies_is_one_toxic_example(spark):
+    flood = [edited(abusive("flood", 300), n % 3, n) for n in range(600)]
+    toxic = make_docs(spark, [abusive(n, 200) for n in range(60)] + flood)
+    odds = fit_toxic_odds(toxic, make_docs(spark, [prose(n, 200) for n in range(100, 500)]))
+    assert np.count_nonzero(odds.log_ratios > 0) == len(INSULTS)
+    assert odds.prior == pytest.approx(np.log(61 / 400), abs=0.1)
+
+
+def test_examples_that_differ_in_no_word_teach_nothing(spark):
+    some, others = (make_docs(spark, [prose(n, 100) for n in range(first, first + 80)]) for first in (0, 80))
+    assert fit_toxic_odds(some, others) is None
+    assert fit_toxic_odds(some, make_docs(spark, [None, ""])) is None
+
+
+def test_held_out_sample_documents(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_corpus_table(spark, folder, table) for table in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    judged = select_by_labels(docs, labels.where(~held_out)).selectExpr("doc_id", "int(selected) AS kept")
+    kind = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 1 THEN 'clean' ELSE 'junk' END")
+    kept = dict(judged.join(labels.where(held_out), "doc_id").groupBy(kind).avg("kept").collect())
+    assert kept["clean"] > 0.97 and kept["toxic"] < 0.1 and kept["junk"] < 0.15
+
+
 def test_sample_has_the_exact_size_whatever_the_partitioning(spark):
     texts, target = [prose(n, 30) for n in range(200)], make_docs(spark, [prose("target", 500)])
     first, second = (by_id(resample(make_docs(spark, texts, parts), target, 0.35), "selected") for parts in (1, 5))

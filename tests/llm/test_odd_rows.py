@@ -31,7 +31,7 @@ ODD_ROWS = [
     (-(2**63), prose("long", 150_000), "de", "books"),
 ]
 # Names that operators use for their own work or results.
-CLASHING = "key print data value count id node group cell spans items KEPT selected topic Shard a.b _given0".split()
+CLASHING = "key print data value count id node group cell spans items scores KEPT selected topic Shard a.b _given0".split()
 
 
 def judge_as_urls(docs):
