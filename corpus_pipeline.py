@@ -28,7 +28,7 @@ def _showing(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what importance resampling towards the well-labelled documents selects. Texts without words go."""
+    """Keep what importance resampling towards the well-labelled documents selects. Toxic and wordless texts go."""
     judged = select_by_labels(_showing(docs, "doc_id", "text"), read_corpus_table(spark, sf_dir, "labels"))
     return restore(judged.where("selected"), docs)
 
