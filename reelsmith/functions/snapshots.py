@@ -26,6 +26,8 @@ SNAPSHOT_KEYS = {
 # Drawn anew by every process, so that no stored text can imitate it.
 _END_MARK = uuid.uuid4().hex
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def to_snapshot() -> Column:
     """The cleaned columns as one JSON object. Null values keep their keys."""
@@ -33,12 +35,16 @@ def to_snapshot() -> Column:
     return F.to_json(F.expr(f"named_struct({fields})"), {"ignoreNullFields": "false"})
 
 
+def _marked(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+
 def parse_marked(text: Column | str) -> Column:
     """Parse a text as the first element of a JSON array that ends in a mark.
 
     Spark's parser ignores whatever follows a complete value. The mark brings such text to light.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(_marked(text))
 
 
 def marked_value(parsed: str, data_type: str) -> Column:
@@ -47,6 +53,16 @@ def marked_value(parsed: str, data_type: str) -> Column:
     return F.when(complete, F.try_variant_get(parsed, "$[0]", data_type))
 
 
+def last_values(text: Column) -> Column:
+    """The snapshot keys of a JSON object that may repeat a key, as a variant; null unless the text is all JSON.
+
+    Spark's variant parser refuses such an object unless the session says otherwise. Here the last value counts.
+    """
+    elements = F.from_json(_marked(text), "array<string>", _STRICT_JSON)
+    fields = F.from_json(text, ", ".join(f"`{key}` variant" for key in SNAPSHOT_KEYS), _STRICT_JSON)
+    return F.when(F.get(elements, 1) == _END_MARK, F.to_variant_object(fields))
+
+
 def _typed_field(snapshot: Column | str, key: str, json_types: str, data_type: str) -> Column:
     value = F.try_variant_get(snapshot, f"$['{key}']", "variant")
     return F.when(F.schema_of_variant(value).rlike(f"^(?:{json_types})"), value.try_cast(data_type))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.numbers import nan_to_null
-from reelsmith.functions.snapshots import integer_field, marked_value, number_field, parse_marked, string_field
+from reelsmith.functions.snapshots import (
+    integer_field,
+    last_values,
+    marked_value,
+    number_field,
+    parse_marked,
+    string_field,
+)
 from reelsmith.functions.text import MISSING_TEXT, split_list
 from reelsmith.model import ACTOR, Catalog
 from reelsmith.operators.cleaning import CleaningOptions
@@ -21,8 +28,9 @@ def with_snapshot(movies: DataFrame) -> DataFrame:
     return (
         movies.withColumn("_outer", parse_marked(F.when(raw.rlike(r'\A\s*"'), raw)))
         .withColumn("_text", F.coalesce(marked_value("_outer", "string"), raw))
-        .withColumn("_inner", parse_marked(F.when(text.rlike(r"\A\s*\{"), text)))
-        .withColumn("snapshot", marked_value("_inner", "variant"))
+        .withColumn("_text", F.when(text.rlike(r"\A\s*\{"), text))
+        .withColumn("_inner", parse_marked(text))
+        .withColumn("snapshot", F.coalesce(marked_value("_inner", "variant"), last_values(text)))
         .withColumn("form", F.expr(form))
         .drop("_outer", "_text", "_inner")
     )

@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+import pytest
+
 from reelsmith.model import FEED_CELLS, KINDS, Catalog
 from reelsmith.operators import constraints, maintenance, quality, snapshots
 from reelsmith.plans import checks, loading
@@ -109,8 +111,11 @@ def test_spot_check_draws_by_seed_and_takes_all_of_few(spark, awkward_dir):
     assert quality.spot_check(*inputs, size=10_000).count() == store.read("movie").count()
 
 
-def test_a_repeated_key_is_an_object_and_trailing_text_is_not(spark):
-    texts = ['{"votes":1,"votes":2}', '{"votes":1},"end of text"']
+@pytest.mark.parametrize("lenient", ["false", "true"])
+def test_a_repeated_key_is_an_object_and_trailing_text_is_not(spark, settings, lenient):
+    settings("spark.sql.variant.allowDuplicateKeys", lenient)
+    texts = ['{"votes":1,"votes":2}', '{"votes":1,"votes":"2"}', '{"votes":3,"other":{"a":1,"a":2}}']
+    texts += ['{"votes":1},"end of text"', '{"votes":1,"votes":2} x', "{'votes':1}", '{"votes":NaN}', '{"votes":1']
     catalog = make_catalog(spark, movie=[{"movie_id": str(n), "raw_row": text} for n, text in enumerate(texts)])
     found = snapshots.with_snapshot_fields(catalog.movie).orderBy("movie_id")
-    assert rows(found, "form", "votes") == [("object", 2), ("absent", None)]
+    assert rows(found, "form", "votes") == [("object", 2), ("object", None), ("object", 3), *[("absent", None)] * 5]
