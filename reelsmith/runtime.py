@@ -23,10 +23,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# With these, adaptive execution splits a join's hot key even where that costs a further shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -104,10 +110,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run a computation of many steps and keep only its result, as :func:`materialize` would.
 
-    Each step's shuffle files go as soon as its table is written, and those tables go at the end.
+    Each step's shuffle files go as soon as its table is written, and those tables go at the end. Hot join
+    keys are split in a caller's own session as they are in one from :func:`build_session`.
     """
     path = temporary_path(spark, label)
-    with scratch_scope(spark), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+    with scratch_scope(spark), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true", **SKEW_SETTINGS}):
         return write_and_read(compute(), path)
 
 

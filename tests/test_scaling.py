@@ -70,6 +70,23 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, settings, plan):
     assert "skew=true" in plan(joined)
 
 
+def test_steps_split_a_hot_key_in_a_session_that_would_not(spark, settings, plan):
+    for setting in runtime.SKEW_SETTINGS:
+        settings(setting, "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+
+    def compute():
+        facts = spark.range(50_000, numPartitions=8).selectExpr("if(id < 1000, id, 0) AS key", "id")
+        totals = facts.join(spark.range(1000).toDF("key"), "key").groupBy("key").agg(F.sum("id").alias("total"))
+        assert len(totals.collect()) == 1000 and "skew=true" in plan(totals)
+        return totals
+
+    runtime.materialize_result(spark, "totals", compute)
+    assert {spark.conf.get(setting) for setting in runtime.SKEW_SETTINGS} == {"false"}
+
+
 def test_only_few_rows_are_broadcast(spark, settings, plan):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     plans = [plan(spark.range(99).join(runtime.broadcast_if_few(spark.range(size), 10), "id")) for size in (10, 11)]
