@@ -1,4 +1,4 @@
-"""Finding personal data: validated patterns give seeds, and the words around seeds reveal more.
+"""Finding personal data: validated patterns and labelled fields give seeds, and the words around seeds reveal more.
 
 Everything here is DataFrame code. The bootstrap runs on a graph between *contexts*, such as ``call me
 on _``, and the distinct identifiers seen in them. Identifiers travel as hashes, never in the clear.
@@ -28,6 +28,13 @@ IDENTIFIER = (
     r"|(?=[\p{L}._%+/-]*+[0-9@])(?=[\p{L}\p{N}._%+@/-]{6})"
     r"[\p{L}\p{N}]++(?:[._%+@/-][\p{L}\p{N}]++)*+)"
 )
+# Names of form and configuration fields. An identifier after one of them and a colon or equals sign is a seed.
+FIELD_LABELS = {
+    "phone": "tel|telephone|phone|phone number|fax",
+    "account": "iban|account number",
+    "personal_id": "ssn|social security number|passport number",
+    "secret": "password|passwd|secret|token|(?:api|access|secret)[ _-]?key",
+}
 CONTEXT_CHARACTERS = 48
 # Standard deviations of the Wilson bound on a context's precision: 99% confidence.
 WILSON_Z = 2.58
@@ -100,33 +107,52 @@ def _is_valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _labelled_kind(before: Column) -> Column:
+    """The kind that a field label at the end of ``before`` announces, if any."""
+    fields = {kind: rf"""(?i)(?<!\p{{L}})(?:{names})[ ."']*+[:=][ "']*+\z""" for kind, names in FIELD_LABELS.items()}
+    return F.coalesce(*(F.when(before.rlike(pattern), kind) for kind, pattern in fields.items()))
+
+
 def _contexts(before: Column, after: Column) -> Column:
-    """The lexical patterns around a match: one word before, two words before, and a word on each side."""
+    """The lexical patterns around a match: one word before, two words before, and a word on each side.
+
+    A fourth is the word before with any punctuation, so that ``tel: _`` and ``tel - _`` pool their evidence.
+    """
 
     def words(side: Column, pattern: str) -> Column:
         return F.regexp_substr(F.regexp_replace(F.lower(side), r"\s+", " "), F.lit(pattern))
 
     one, two = (words(before, rf"(?<!\p{{L}})(?:\p{{L}}++[^\p{{L}}\p{{N}}]*+){{{count}}}\z") for count in (1, 2))
     following, slot = words(after, r"^[^\p{L}\p{N}]*+\p{L}++"), F.lit("_")
-    return F.array_compact(F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following)))
+    loose = F.concat(F.regexp_substr(one, F.lit(r"\p{L}+")), F.lit(" … _"))
+    return F.array_compact(F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following), loose))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """The seed patterns' matches, ``valid`` or not, and the identifiers that overlap none of them."""
+    """The seed patterns' matches, ``valid`` or not, and the identifiers that overlap none of them.
+
+    An identifier with a field ``label`` yields to valid matches only, since a key may hold a long run of digits.
+    """
+
+    def overlaps(chosen: Column) -> Column:
+        in_text = Window.partitionBy("key")
+        ends_before = F.max(F.when(chosen, F.col("end"))).over(in_text.orderBy("start"))
+        starts_after = F.min(F.when(chosen, F.col("start"))).over(in_text.orderBy(F.desc("start")))
+        return F.coalesce((ends_before > F.col("start")) | (starts_after < F.col("end")), F.lit(False))
+
+    by_rule = F.col("kind").isNotNull()
     matches = _matches(texts).select(
         "key",
         "kind",
         "start",
         "end",
         _is_valid(F.col("kind"), F.col("value")).alias("valid"),
+        F.when(~by_rule, _labelled_kind(F.col("before"))).alias("label"),
         fingerprint(F.lower("value")).alias("instance"),
         _contexts(F.col("before"), F.col("after")).alias("contexts"),
     )
-    by_rule, in_text = F.col("kind").isNotNull(), Window.partitionBy("key")
-    ends_before = F.max(F.when(by_rule, F.col("end"))).over(in_text.orderBy("start"))
-    starts_after = F.min(F.when(by_rule, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    overlaps = F.coalesce((ends_before > F.col("start")) | (starts_after < F.col("end")), F.lit(False))
-    return matches.distinct().withColumn("overlaps", overlaps).where(by_rule | ~F.col("overlaps")).drop("overlaps")
+    yields = F.when(F.col("label").isNull(), overlaps(by_rule)).otherwise(overlaps(F.col("valid")))
+    return matches.distinct().withColumn("yields", yields).where(by_rule | ~F.col("yields")).drop("yields")
 
 
 def _score_contexts(edges: DataFrame, known: DataFrame, instances: int) -> DataFrame:
@@ -157,7 +183,7 @@ def _bootstrap(mentions: DataFrame, listed: DataFrame | None, options: Bootstrap
     edges = materialize(mentions.select("instance", F.explode("contexts").alias("context")).distinct(), "edges")
     instances = mentions.select("instance").distinct().count()
 
-    seeds = mentions.where("valid").select("instance", "kind")
+    seeds = mentions.where("valid OR label IS NOT NULL").selectExpr("instance", "nvl(kind, label) AS kind")
     if listed is not None:
         listed = listed.where("kind IS NOT NULL").select(fingerprint(F.lower("value")).alias("instance"), "kind")
         seeds = seeds.union(listed.join(mentions, "instance", "left_semi"))
@@ -193,9 +219,10 @@ def find_personal_data(
 
     Offsets count code points, and the end is exclusive. Spans ``by_rule`` are the leftmost matches of each
     seed pattern that pass their check: IP parts up to 255, 14 to 19 card digits with a right Luhn sum, 10 to
-    15 phone digits. They and the optional ``seeds`` (``kind``, ``value``) start the bootstrap, which scores
-    contexts by the identifiers in them and identifiers by their contexts, in turn. Matches that fail their
-    check serve as counter-examples and are never reported.
+    15 phone digits. They, the values of ``FIELD_LABELS`` and the optional ``seeds`` (``kind``, ``value``) start the
+    bootstrap, which scores contexts by the identifiers in them and identifiers by their contexts, in turn.
+    A known identifier is reported wherever it occurs. Unlabelled matches that fail their check serve as
+    counter-examples and are not reported.
 
     A null or empty text has no spans. Copies of a text add no evidence, repeated rows get equal spans,
     and ids may be null or reused. Seeds with a null kind or value are ignored.

@@ -78,3 +78,14 @@ def test_copies_and_failed_checks_teach_nothing(spark):
     texts = ["write to ann@example.org"] * 50 + ["write to room101b"]
     texts += [f"host 10.0.0.{n} answers" for n in range(60)] + ["host 10.0.0.999 answers"]
     assert discovered(spark, texts) == set()
+
+
+def test_labelled_fields_teach_contexts_that_find_unlabelled_values(spark):
+    keys = [f"fake{n:04}key" for n in range(30)] + ["fake" + "1" * 15 + "key"]
+    texts = [f'{prose(n, 5)} API_KEY = "{key}" {prose(-n, 5)}' for n, key in enumerate(keys)]
+    texts += ["| api_key | fake9999key |", f"pasted {keys[0]} by mistake", "Tel.: 555-0142", "hotel: room101b"]
+    texts += [f"{prose(n, 5)} order number AB{n:05}" for n in range(200)]
+
+    expected = {("secret", key) for key in [*keys, "fake9999key"]} | {("phone", "555-0142")}
+    assert discovered(spark, texts) == expected
+    assert discovered(spark, texts, options=BootstrapOptions(iterations=0)) == expected - {("secret", "fake9999key")}
