@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.llm.columns import document_key, restore, stow, text_or_empty
-from reelsmith.runtime import broadcast_if_few, fence, materialize, materialize_result
+from reelsmith.runtime import broadcast_if_few, fence, materialize, materialize_result, splittable
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Item signatures of up to this many values, 28 bytes each, are broadcast; more are joined by a shuffle.
@@ -88,7 +88,8 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, options: Containment
 
         suspects = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi")
         suspects = _with_shingles(suspects, options.shingle_words).withColumnRenamed("shingles", "present")
-        pairs = candidates.join(suspects, "key").join(items, "item")
+        # Items go to the documents, so that the shingles of all texts that quote one item never meet in a task.
+        pairs = splittable(candidates.join(items, "item")).join(suspects, "key")
         pairs = pairs.withColumn("shared", F.size(F.array_intersect("present", "shingles"))).where("shared >= needed")
         found = F.struct("item_id", (F.col("shared") / F.size("shingles")).alias("containment"))
         found = pairs.select("key", found.alias("found")).distinct()
