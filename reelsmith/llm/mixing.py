@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.batches import count_per_owner, hash_words, map_texts, mix, split_words
 from reelsmith.llm.columns import group_key, restore, stow, text_or_empty, uniform_draw
-from reelsmith.runtime import broadcast_if_few, materialize, materialize_result, splittable
+from reelsmith.llm.lookups import look_up
+from reelsmith.runtime import materialize, materialize_result, splittable
 
 # Shorter words are mostly function words and say nothing about a topic.
 KEYWORD_CHARACTERS = 7
@@ -93,8 +94,8 @@ def _rake_in_memory(cells: DataFrame, axes: int, options: RakingOptions) -> Data
             weights = np.minimum(weights * factor, MAX_WEIGHT)
         if np.abs(np.minimum(weights, 1) - before).max(initial=0) < options.tolerance:
             break
-    raked = pa.table({"cell": table["cell"], "probability": np.minimum(weights, 1)})
-    return cells.sparkSession.createDataFrame(raked, "cell array<string>, probability double")
+    raked = pa.table({"cell": table["cell"], "load": tokens.astype(float), "probability": np.minimum(weights, 1)})
+    return cells.sparkSession.createDataFrame(raked, "cell array<string>, load double, probability double")
 
 
 def _rake_by_joins(cells: DataFrame, axes: int, options: RakingOptions) -> DataFrame:
@@ -110,7 +111,7 @@ def _rake_by_joins(cells: DataFrame, axes: int, options: RakingOptions) -> DataF
             cells = materialize(scaled.drop("value", "reached"), "cells")
         if cells.where(F.abs(probability - F.col("before")) >= options.tolerance).isEmpty():
             break
-    return cells.select("cell", probability.alias("probability"))
+    return cells.select("cell", F.col("tokens").alias("load"), probability.alias("probability"))
 
 
 def mix_to_targets(
@@ -136,6 +137,6 @@ def mix_to_targets(
         rake = _rake_in_memory if cells.count() <= options.local_cells else _rake_by_joins
         return rake(_with_goals(cells, list(targets.values()), budget), len(targets), options)
 
-    probabilities = broadcast_if_few(materialize_result(docs.sparkSession, "probabilities", calibrate))
-    work = work.join(probabilities, "cell", "left").withColumn("sampled", F.col("draw") < F.col("probability"))
+    probabilities = materialize_result(docs.sparkSession, "probabilities", calibrate)
+    work = look_up(work, probabilities, "cell").withColumn("sampled", F.col("draw") < F.col("probability"))
     return restore(work, docs, "probability", "sampled")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelsmith.llm.bag_minhash import bag_tokens, band_buckets
 from reelsmith.llm.batches import dense_codes, map_texts
 from reelsmith.llm.columns import document_key, fingerprint, restore, stow, text_or_empty
+from reelsmith.llm.lookups import look_up
 from reelsmith.operators.components import connected_components, smallest_connected
 from reelsmith.runtime import materialize, materialize_result, splittable
 
@@ -162,7 +163,7 @@ def _components(texts: DataFrame, options: NearDuplicateOptions) -> DataFrame:
 
 
 def _classes(docs: DataFrame, options: NearDuplicateOptions) -> DataFrame:
-    """For each distinct text's ``print``, the document key of its class's ``leader``, and the ``class_size``."""
+    """For each text's ``print``: its ``load`` in rows, the key of its class's ``leader``, and the ``class_size``."""
 
     def compute() -> DataFrame:
         texts = docs.select(fingerprint(text_or_empty()).alias("print"), text_or_empty().alias("text"))
@@ -171,7 +172,7 @@ def _classes(docs: DataFrame, options: NearDuplicateOptions) -> DataFrame:
         placed = copies.join(_components(texts, options), "print", "left")
         placed = materialize(placed.withColumn("component", F.coalesce("component", "print")), "placed")
         classes = placed.groupBy("component").agg(F.min("first")["key"].alias("leader"), F.sum("n").alias("class_size"))
-        return placed.join(splittable(classes), "component").select("print", "leader", "class_size")
+        return placed.join(splittable(classes), "component").selectExpr("print", "n AS load", "leader", "class_size")
 
     return materialize_result(docs.sparkSession, "classes", compute)
 
@@ -184,7 +185,7 @@ def classify_near_duplicates(docs: DataFrame, options: NearDuplicateOptions = Ne
     all texts without words, null included, are one class. Repeated rows count as copies and all come
     back. ``class_id`` is null only if all ids of the class are.
     """
-    work = stow(docs, print=fingerprint(text_or_empty())).join(_classes(docs, options), "print", "left")
+    work = look_up(stow(docs, print=fingerprint(text_or_empty())), _classes(docs, options), "print")
     return restore(work.withColumn("class_id", F.col("leader.doc_id")), docs, "class_id", "class_size")
 
 

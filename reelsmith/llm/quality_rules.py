@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.batches import dense_codes, flat_bytes, map_texts, split_words
 from reelsmith.llm.columns import group_key, restore, stow, text_or_empty
-from reelsmith.runtime import broadcast_if_few, materialize, materialize_result, splittable
+from reelsmith.llm.lookups import look_up
+from reelsmith.runtime import materialize, materialize_result, splittable
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -154,12 +155,14 @@ def apply_quality_rules(docs: DataFrame, options: QualityOptions = QualityOption
     """
 
     def fit() -> DataFrame:
-        return adaptive_limits(materialize(quality_sketches(docs, options), "sketches"), options)
+        sketches = materialize(quality_sketches(docs, options), "sketches")
+        loads = sketches.groupBy("group").agg(F.sum("count").alias("load"))
+        return adaptive_limits(sketches, options).join(loads, "group")
 
-    limits = broadcast_if_few(materialize_result(docs.sparkSession, "limits", fit))
+    limits = materialize_result(docs.sparkSession, "limits", fit)
     outside = "ratios[limit.rule] < limit.low OR ratios[limit.rule] > limit.high"
     repetitive = 100 * F.col("n_repeat_words") > options.max_repeat_percent * F.col("n_words")
-    work = _measure(docs, options).join(limits, "group", "left")
+    work = look_up(_measure(docs, options), limits, "group")
     work = work.withColumns(
         {
             "base_failed": (F.col("n_words") < options.min_words) | repetitive,
