@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.batches import chunk_slices, map_texts
 from reelsmith.llm.columns import text_or_empty
+from reelsmith.llm.lookups import look_up
 from reelsmith.llm.warc_format import (
     HTTP_HEAD,
-    RECORD_END,
     chunked_response,
+    compress_record,
     format_record,
     http_payload,
     parse_records,
 )
-from reelsmith.runtime import broadcast_if_few, materialize, splittable
+from reelsmith.runtime import materialize, splittable
+from reelsmith.sources.filesystem import Location
 
 # The name that the WARC standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,6 +51,7 @@ SEGMENT_COLUMNS = {
     "total": "warc-segment-total-length",
 }
 BATCH_BYTES = 1 << 22
+RENAMING_THREADS = 16
 
 
 @dataclass(frozen=True)
@@ -93,8 +97,20 @@ def _page_records(page: dict, date: str, options: ArchiveOptions) -> Iterator[by
         yield format_record(common | segment, block[start : start + size])
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Give the files that the text writer has just committed their usual ending."""
+
+    def rename(name: str) -> None:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        list(pool.map(rename, folder.names("part-*.txt")))
+
+
 def write_archives(pages: DataFrame, path: str, options: ArchiveOptions = ArchiveOptions()) -> None:
-    """Write one record per row of ``page_id``, ``url`` and ``html`` to gzipped archives in a new folder.
+    """Write one record per row of ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
+
+    Each record is compressed on its own, as the standard recommends and indexes of offsets need.
 
     The payload is the HTML in UTF-8, empty if null. Of equal payloads of at least ``min_revisit_bytes``,
     that with the largest id is the response and the others revisit it; a hash settles ties, and a null id
@@ -107,18 +123,21 @@ def write_archives(pages: DataFrame, path: str, options: ArchiveOptions = Archiv
         for batch in batches:
             for rows in chunk_slices(batch["payload"], BATCH_BYTES):
                 records = [record for page in batch[rows].to_pylist() for record in _page_records(page, date, options)]
-                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+                # The text writer insists on a separator, and so supplies each member's last byte.
+                members = [compress_record(record)[:-1] for record in records]
+                yield pa.record_batch({"record": pa.array(members, pa.binary())})
 
     pages = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
     pages = pages.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     large = pages.where(F.length("payload") >= options.min_revisit_bytes).groupBy("digest")
-    originals = large.agg(F.max(F.struct("page_id", "name"))["name"].alias("original"), F.count("*").alias("copies"))
-    originals = materialize(originals.where("copies > 1").drop("copies"), "originals")
+    originals = large.agg(F.max(F.struct("page_id", "name"))["name"].alias("original"), F.count("*").alias("load"))
+    originals = materialize(originals.where("load > 1"), "originals")
 
-    records = pages.join(broadcast_if_few(originals), "digest", "left").mapInArrow(serialize, "record binary")
+    records = look_up(pages, originals, "digest").mapInArrow(serialize, "record binary")
     writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", options.file_records)
-    writer.text(path, compression="gzip", lineSep=RECORD_END)
+    writer.text(path, compression="none", lineSep="\0")
+    _name_as_archives(Location(pages.sparkSession, path))
 
 
 def _stored_records(spark: SparkSession, path: str, segmented: bool) -> DataFrame:

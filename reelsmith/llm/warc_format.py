@@ -9,8 +9,9 @@ import zlib
 from collections.abc import Iterator, Mapping
 
 LINE_END = b"\r\n"
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_LEVEL = 6
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$")
@@ -49,6 +50,16 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
+def compress_record(record: bytes) -> bytes:
+    """A record and its ``RECORD_END`` as a gzip member of its own, so that a reader can seek to it.
+
+    The result always ends in a zero byte. That is the top byte of the member's size, or, from 16 MB on, of
+    the size of an empty member that follows it.
+    """
+    member = gzip.compress(record + RECORD_END, GZIP_LEVEL, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline().rstrip(LINE_END).decode(errors="replace"):

@@ -1,13 +1,22 @@
 """Exact round trips through archives, and archives that are made up, and partly broken, for the test."""
 
 import gzip
+import zlib
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reelsmith.llm import lookups
 from reelsmith.llm.warc import ArchiveOptions, read_archives, resolve_revisits, write_archives
-from reelsmith.llm.warc_format import HTTP_HEAD, chunked_response, format_record, http_payload, parse_records
+from reelsmith.llm.warc_format import (
+    HTTP_HEAD,
+    chunked_response,
+    compress_record,
+    format_record,
+    http_payload,
+    parse_records,
+)
 from tests.llm.corpus import PAGES, make_rows, prose
 
 
@@ -38,7 +47,9 @@ def test_foreign_and_broken_framing(message, payload):
     assert http_payload(message) == payload
 
 
-def test_round_trip_with_segments_spread_over_files(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_round_trip_with_segments_spread_over_files(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\x00😀"
     bodies = [None, "", lookalike, *["é" * 500] * 3, *["x" * 999] * 2, prose(1, 8000)]
     records = [(number, f"http://a.test/{number} \r\nX: y", html) for number, html in enumerate(bodies)]
@@ -59,6 +70,27 @@ def test_round_trip_with_segments_spread_over_files(spark, tmp_path):
         assert content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n")
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    write_archives(make_rows(spark, PAGES, [(n, None, prose(n, 50)) for n in range(5)], 1), str(tmp_path / "archives"))
+    (archive,) = (tmp_path / "archives").glob("part-*")
+    assert archive.name.endswith(".warc.gz")
+
+    rest, ids = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        ((fields, _),) = parse_records(member.decompress(rest))
+        assert member.eof
+        ids.append(fields["page-id"])
+        rest = member.unused_data
+    assert sorted(ids) == list("01234")
+
+
+@pytest.mark.parametrize("size", [0, 2**24 - 5, 2**24])
+def test_a_compressed_record_of_any_size_ends_in_zero(size):
+    member = compress_record(b"x" * size)
+    assert member[-1] == 0 and gzip.decompress(member) == b"x" * size + b"\r\n\r\n"
+
+
 def test_faults_are_reported_record_by_record(spark, tmp_path):
     message = chunked_response(b"hello world", 4)
     a, b, c, size = message[:90], message[90:100], message[100:], len(message)
