@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelsmith.llm.columns import fingerprint, restore, stow, text_or_empty
 from reelsmith.llm.ranks import number_rows
 from reelsmith.operators.ranges import range_number
-from reelsmith.runtime import materialize, materialize_result, splittable
+from reelsmith.runtime import broadcast_if_few, materialize, materialize_result, splittable
 
 # Propagation ends after an iteration that moves no more than this share of the linked documents.
 SETTLED_SHARE = 0.0001
@@ -117,11 +117,39 @@ def _propagate(edges: DataFrame, placed: DataFrame, room: list[int], iterations:
     return placed
 
 
-def _place(nodes: DataFrame, links: DataFrame, shards: int, iterations: int) -> DataFrame:
-    nodes = materialize(nodes.distinct(), "nodes")
+def _node(doc_id: str, repeat: str = "0L") -> Column:
+    return F.expr(f"named_struct('id', {doc_id}, 'repeat', {repeat})")
+
+
+def _as_nodes(docs: DataFrame) -> DataFrame:
+    """The stowed rows, each with a ``node`` of its own: its id and its number among the rows with that id."""
+    work = stow(docs, first=_node("doc_id"))
+    reused = materialize(work.groupBy("first").count().where("count > 1").select("first"), "reused")
+    if reused.isEmpty():
+        return work.withColumnRenamed("first", "node")
+
+    reused = broadcast_if_few(reused)
+    sharing = work.join(reused, "first", "left_semi").withColumn("node", F.monotonically_increasing_id())
+    content = F.xxhash64(F.struct(*work.columns).cast("string"))
+    sharing = number_rows(materialize(sharing.select("*", _lot(content)), "sharing"), ["first"], "lot", "node")
+    sharing = sharing.withColumn("first", _node("first.id", "number")).select(work.columns)
+    return work.join(reused, "first", "left_anti").unionByName(sharing).withColumnRenamed("first", "node")
+
+
+def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Both directions of the links between present ids, and of those from an id's later rows to its first."""
+    ids = nodes.where("node.repeat = 0").select("node.id")
     links = links.select("a", "b").where("a != b")
-    links = links.join(nodes.toDF("a"), "a", "left_semi").join(nodes.toDF("b"), "b", "left_semi")
-    edges = materialize(links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct(), "edges")
+    links = links.join(ids.toDF("a"), "a", "left_semi").join(ids.toDF("b"), "b", "left_semi")
+    later = nodes.where("node.repeat > 0 AND node.id IS NOT NULL").select("node", _node("node.id"))
+    pairs = links.select(_node("a"), _node("b")).union(later).toDF("a", "b")
+    both_ways = "inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))"
+    return pairs.selectExpr(both_ways).distinct()
+
+
+def _place(nodes: DataFrame, links: DataFrame, shards: int, iterations: int) -> DataFrame:
+    nodes = materialize(nodes.select("node"), "nodes")
+    edges = materialize(_edges(nodes, links), "edges")
 
     # Nodes with the same smallest neighbour start side by side, which saves the first few iterations.
     linked = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("hub"))
@@ -138,17 +166,16 @@ def _place(nodes: DataFrame, links: DataFrame, shards: int, iterations: int) ->
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int = 24, iterations: int = 10) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, a gapless shuffled position in it, cutting few ``links`` (``a``, ``b``).
 
-    The shards' numbers of documents differ by at most one, so a linked group that exceeds a shard is
-    split. Ties are settled by hashes of the ids, and the result does not depend on partitioning. Rows that
-    share a ``doc_id``, null included, are one document and get the same place. Links are undirected;
-    repeated ones count once, and those to null or absent ids are ignored. Texts are not read.
+    The shards' numbers of rows differ by at most one, so a linked group that exceeds a shard is split.
+    Ties are settled by hashes, and the result does not depend on partitioning. Every row gets a slot of
+    its own, also a repeated one. Rows that share a ``doc_id`` count as linked, unless it is null. Links are
+    undirected; repeated ones count once, and those to null or absent ids are ignored. No text is needed.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    nodes = docs.select(F.col("doc_id").alias("node"))
+    nodes = _as_nodes(docs)
     places = materialize_result(docs.sparkSession, "places", lambda: _place(nodes, links, shards, iterations))
-    work = stow(docs, id=F.col("doc_id")).join(places.toDF("node", "shard", "slot"), F.expr("id <=> node"))
-    return restore(work, docs, "shard", "slot")
+    return restore(nodes.join(places.toDF("node", "shard", "slot"), "node"), docs, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -32,6 +32,7 @@ ODD_ROWS = [
 ]
 # Names that operators use for their own work or results.
 CLASHING = "key print data value count id node group cell spans items scores KEPT selected topic Shard a.b _given0".split()
+CLASHING += "load salt salts lot repeat number".split()
 
 
 def judge_as_urls(docs):
@@ -52,7 +53,7 @@ CASES = {
         "size(benchmark_items)",
         [0, 0, 1, 1, 0, 0, 0],
     ),
-    "shards": (lambda docs: assign_shards(docs, link_equal_texts(docs)), "int(shard < 5) + slot", [1] * 7),
+    "shards": (lambda docs: assign_shards(docs, link_equal_texts(docs)), "int(shard < 7) + slot", [1] * 7),
     "mixing": (
         lambda docs: mix_to_targets(add_tokens_and_topics(docs), {"source": 1.0, "lang": 1.0}, 1.0),
         "int(sampled)",

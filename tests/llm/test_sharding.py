@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reelsmith.llm.sharding import assign_shards, link_equal_texts, link_shared_paragraphs, write_shards
-from tests.llm.corpus import make_docs, make_rows, prose
+from tests.llm.corpus import DOCUMENTS, make_docs, make_rows, prose
 
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -40,6 +40,18 @@ def test_copies_stay_together_unless_they_exceed_a_shard(spark):
     assert max(Counter(results[0][n] for n in range(130, 330)).values()) > 55
 
 
+def test_rows_with_null_and_reused_ids_get_slots_of_their_own(spark):
+    records = [(None, f"unnamed {n % 7}") for n in range(40)] + [(1, "again")] * 3 + [(1, "other")]
+    records += [(n, f"single {n}") for n in range(2, 60)]
+    results = []
+    for partitions in (1, 4):
+        sharded = assign_shards(make_rows(spark, DOCUMENTS, records, partitions), make_rows(spark, LINKS, [(2, 1)]), 4)
+        places = checked_places(sharded, 4)
+        results.append(Counter(sharded.select("doc_id", "text", "shard", "slot").collect()))
+        assert {row.shard for row in results[-1] if row.doc_id == 1} == {places[2]}
+    assert results[0] == results[1] and Counter(row[:2] for row in results[0]) == Counter(records)
+
+
 def test_only_long_lines_link(spark):
     shared = prose("shared", 60)
     docs = make_docs(spark, [f"menu\n{shared}", f"{shared}\n{prose(1, 60)}", f"menu\n{prose(2, 60)}", None])
