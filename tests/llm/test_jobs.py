@@ -1,5 +1,6 @@
 """The ready-made jobs and the whole pipeline on the sample tables."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -48,6 +49,16 @@ def test_personal_data_digests(spark, sample_dir, texts):
     assert_same_rows(found, [(doc_id, *digest(text)) for doc_id, text in texts.items()])
 
 
+def test_the_bootstrap_adds_the_access_tokens_and_nothing_else(spark, sample_dir, texts):
+    listed = rows(jobs.personal_data_spans(spark, sample_dir), "doc_id", "spans")
+    found = {(n, kind, int(a), int(b)) for n, spans in listed for kind, a, b in re.findall(r"(\w+):(\d+):(\d+)", spans)}
+    by_rule = {(n, *span) for n, text in texts.items() for span in test_personal_data.plain_spans(text)}
+    token = re.compile(r"(?i)\btoken\W+([0-9a-f]{40})")
+    tokens = {(n, "secret", *match.span(1)) for n, text in texts.items() for match in token.finditer(text)}
+    assert tokens and tokens <= found
+    assert {texts[n][a:b] for n, _, a, b in found - by_rule} == {texts[n][a:b] for n, _, a, b in tokens}
+
+
 def test_repeated_passage_digests(spark, sample_dir, texts):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
