@@ -6,6 +6,7 @@ under quotas; documents without links fill each shard's remaining room at the en
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,20 +14,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.llm.columns import fingerprint, restore, stow, text_or_empty
+from reelsmith.llm.lookups import look_up
 from reelsmith.llm.ranks import number_rows
 from reelsmith.operators.ranges import range_number
-from reelsmith.runtime import broadcast_if_few, materialize, materialize_result, splittable
+from reelsmith.runtime import broadcast_if_few, materialize, materialize_result, shuffle_partitions
 
 # Propagation ends after an iteration that moves no more than this share of the linked documents.
 SETTLED_SHARE = 0.0001
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """Edges from ``node`` to ``neighbour``, and the ``salts`` of the hubs: nodes with over a partition's share of them.
+
+    There are thus fewer hubs than shuffle partitions, which bounds their broadcast.
+    """
+
+    edges: DataFrame
+    hubs: DataFrame
+
+    def joined(self, end: str, facts: DataFrame) -> _Graph:
+        """Join a table with one row per node to that ``end`` of the edges, dealing a hub's edges over its salts."""
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            marked = rows.join(F.broadcast(self.hubs.toDF(end, "salts")), end, "left")
+            return marked.withColumn("salt", F.expr(salt)).drop("salts")
+
+        edges = salted(self.edges, "pmod(xxhash64(node, neighbour), nvl(salts, 1))")
+        copies = salted(facts, "explode(sequence(0, nvl(salts, 1) - 1))")
+        return _Graph(edges.join(copies, [end, "salt"]).drop("salt"), self.hubs)
+
+
 def link_by_keys(docs: DataFrame, keys: Column) -> DataFrame:
     """Links ``a``–``b`` between documents that share a string of the array ``keys``: a star around the smallest id."""
     members = docs.select(F.col("doc_id").alias("a"), F.explode(F.transform(keys, fingerprint)).alias("key"))
     members = materialize(members, "members")
-    hubs = members.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last")
-    return members.join(splittable(hubs.select("key", "b")), "key").where("a != b").select("a", "b")
+    hubs = members.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("load")).where("load > 1")
+    return look_up(members, materialize(hubs, "hubs"), "key").where("a != b").select("a", "b")
 
 
 def link_equal_texts(docs: DataFrame) -> DataFrame:
@@ -55,9 +79,9 @@ def _lot(leading: Column) -> Column:
     return (F.shiftleft(leading, 24) + F.shiftrightunsigned(F.xxhash64("node"), 40)).alias("lot")
 
 
-def _wishes(edges: DataFrame, placed: DataFrame, step: int) -> DataFrame:
+def _wishes(graph: _Graph, placed: DataFrame, step: int) -> DataFrame:
     """The nodes with more neighbours in a ``target`` shard than at ``home``. A larger gain has a smaller ``lot``."""
-    votes = edges.join(placed.toDF("neighbour", "shard"), "neighbour").selectExpr("node", "shard", "1 AS vote")
+    votes = graph.joined("neighbour", placed.toDF("neighbour", "shard")).edges.selectExpr("node", "shard", "1 AS vote")
     votes = votes.union(placed.withColumn("vote", F.lit(0))).groupBy("node", "shard")
     votes = votes.agg(F.sum("vote").alias("votes"), (F.min("vote") == 0).alias("at_home"))
     choice = F.struct("votes", F.xxhash64(F.lit(step), "shard").alias("draw"), "shard")
@@ -71,10 +95,10 @@ def _wishes(edges: DataFrame, placed: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _without_crossings(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+def _without_crossings(wishes: DataFrame, graph: _Graph) -> DataFrame:
     """Let a node wait if a neighbour that it would join is leaving for a larger gain, lest the two swap for ever."""
-    leaving = wishes.selectExpr("node AS neighbour", "home AS target", "lot AS rival")
-    waiting = edges.join(wishes, "node").join(leaving, ["neighbour", "target"]).where("rival < lot")
+    leaving = wishes.selectExpr("node AS neighbour", "home AS vacated", "lot AS rival")
+    waiting = graph.joined("node", wishes).joined("neighbour", leaving).edges.where("vacated = target AND rival < lot")
     return wishes.join(waiting.select("node").distinct(), "node", "left_anti")
 
 
@@ -99,13 +123,13 @@ def _granted(wishes: DataFrame, quotas: dict[tuple[int, int], int]) -> DataFrame
     return queue.where("number < quota")
 
 
-def _propagate(edges: DataFrame, placed: DataFrame, room: list[int], iterations: int, few: float) -> DataFrame:
+def _propagate(graph: _Graph, placed: DataFrame, room: list[int], iterations: int, few: float) -> DataFrame:
     """Move nodes until only a ``few`` do. What leaves the cluster is one count per pair of shards."""
     for step in range(iterations):
-        wishes = materialize(_wishes(edges, placed, step), "wishes")
+        wishes = materialize(_wishes(graph, placed, step), "wishes")
         if wishes.isEmpty():
             break
-        wishes = materialize(_without_crossings(wishes, edges), "wishes")
+        wishes = materialize(_without_crossings(wishes, graph), "wishes")
         demand = {(home, target): count for home, target, count in wishes.groupBy("home", "target").count().collect()}
         quotas = _grant_quotas(demand, room)
         if quotas:
@@ -136,27 +160,29 @@ def _as_nodes(docs: DataFrame) -> DataFrame:
     return work.join(reused, "first", "left_anti").unionByName(sharing).withColumnRenamed("first", "node")
 
 
-def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _link_graph(nodes: DataFrame, links: DataFrame) -> _Graph:
     """Both directions of the links between present ids, and of those from an id's later rows to its first."""
-    ids = nodes.where("node.repeat = 0").select("node.id")
-    links = links.select("a", "b").where("a != b")
-    links = links.join(ids.toDF("a"), "a", "left_semi").join(ids.toDF("b"), "b", "left_semi")
     later = nodes.where("node.repeat > 0 AND node.id IS NOT NULL").select("node", _node("node.id"))
-    pairs = links.select(_node("a"), _node("b")).union(later).toDF("a", "b")
+    pairs = links.where("a != b").select(_node("a"), _node("b")).union(later).toDF("a", "b")
     both_ways = "inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))"
-    return pairs.selectExpr(both_ways).distinct()
+    edges = materialize(pairs.selectExpr(both_ways).distinct(), "pairs")
+
+    share = edges.count() // shuffle_partitions(nodes.sparkSession) + 1
+    hubs = materialize(edges.groupBy("node").agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1"), "hubs")
+    present = _Graph(edges, hubs).joined("node", nodes).joined("neighbour", nodes.toDF("neighbour"))
+    return _Graph(materialize(present.edges, "edges"), hubs)
 
 
 def _place(nodes: DataFrame, links: DataFrame, shards: int, iterations: int) -> DataFrame:
     nodes = materialize(nodes.select("node"), "nodes")
-    edges = materialize(_edges(nodes, links), "edges")
+    graph = _link_graph(nodes, links)
 
     # Nodes with the same smallest neighbour start side by side, which saves the first few iterations.
-    linked = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("hub"))
+    linked = graph.edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("hub"))
     loads = _even_parts(linked.count(), shards)
     room = [capacity - load for capacity, load in zip(_even_parts(nodes.count(), shards), loads)]
     placed = materialize(_deal(linked.select("node", _lot(F.xxhash64("hub"))), loads), "placed")
-    placed = _propagate(edges, placed, room, iterations, SETTLED_SHARE * sum(loads))
+    placed = _propagate(graph, placed, room, iterations, SETTLED_SHARE * sum(loads))
 
     unlinked = nodes.join(placed, "node", "left_anti").withColumn("lot", F.xxhash64("node"))
     placed = placed.union(_deal(unlinked, room)).withColumn("lot", F.xxhash64(F.lit("slot"), "node"))

@@ -52,6 +52,16 @@ def test_rows_with_null_and_reused_ids_get_slots_of_their_own(spark):
     assert results[0] == results[1] and Counter(row[:2] for row in results[0]) == Counter(records)
 
 
+def test_salting_a_hub_changes_no_place(spark, settings):
+    docs = make_docs(spark, [""] * 90)
+    links = make_rows(spark, LINKS, [*((n, 0) for n in range(1, 30)), (40, 41), (42, 999)])
+    results = []
+    for partitions in (1, 16):
+        settings("spark.sql.shuffle.partitions", partitions)
+        results.append(checked_places(assign_shards(docs, links, 2), 2))
+    assert results[0] == results[1] and len({results[0][n] for n in range(30)}) == 1
+
+
 def test_only_long_lines_link(spark):
     shared = prose("shared", 60)
     docs = make_docs(spark, [f"menu\n{shared}", f"{shared}\n{prose(1, 60)}", f"menu\n{prose(2, 60)}", None])
