@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsmith.model import INPUT_SCHEMAS, ddl
-from reelsmith.runtime import temporary_path
+from reelsmith.runtime import DENSE_CODEC, temporary_path
 from reelsmith.sources.csv_files import unpack_files
 from reelsmith.sources.filesystem import Location
 
@@ -35,7 +35,8 @@ def feed_deliveries(feed: DataFrame, inbox: str, count: int) -> list[Delivery]:
     spark = feed.sparkSession
     waiting, target = Location(spark, temporary_path(spark, "deliveries")), Location(spark, inbox)
     target.make_folder()
-    feed.withColumn("delivery", _delivery_no("src_seq", count)).write.partitionBy("delivery").parquet(waiting.path)
+    dealt = feed.withColumn("delivery", _delivery_no("src_seq", count))
+    dealt.write.partitionBy("delivery").parquet(waiting.path, compression=DENSE_CODEC)
 
     def deliver(number: int) -> None:
         if (folder := waiting / f"delivery={number}").exists():

@@ -55,3 +55,7 @@ def test_loadings_add_up_over_common_and_rare_words(spark, monkeypatch, common_w
     texts = [("sea", ["ship"]), ("sea", ["ship", "moon"]), ("tie", ["ship", "moon"]), ("none", ["odd"])]
     found = themes._strongest_themes(spark.createDataFrame(texts, "movie_key string, words array<string>"), lexicon, 3)
     assert_same_rows([(*row[:2], float(row[2])) for row in rows(found)], [("sea", 1, 0.571429), ("tie", 2, 0.5)])
+
+
+def test_a_stream_of_merges_moves_packed_keys(bytes_per_row):
+    assert bytes_per_row(JOBS["stream_upsert"]) < 3000
