@@ -8,7 +8,7 @@ from reelsmith.operators import overlap
 from reelsmith.plans import loading
 from reelsmith.statements import statement
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_folder, rows, run_sql, write_folder
+from tests.helpers import assert_same_rows, cast_catalog, read_folder, rows, run_sql, write_folder
 
 SCHEMA = "src_seq bigint, movie_key string, genres array<string>, directors array<string>, actors array<string>"
 
@@ -72,3 +72,17 @@ def test_a_long_chain_is_rewritten_only_a_few_times(spark, monkeypatch):
     marked = overlap.mark_applied(spark.createDataFrame(chain, SCHEMA), head_rows=5)
     assert sorted(rows(marked, "src_seq", "applied")) == [(n, n % 2 == 0) for n in range(80)]
     assert written.count("undecided") <= 8 < written.count("head-ends")
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_long_and_short_movies_are_decided_alike_without_a_walk(spark, monkeypatch, limit):
+    monkeypatch.delattr(overlap, "_walk_heads")
+    monkeypatch.setattr(overlap, "GATHERED_LINKS", limit)
+    monkeypatch.setattr(overlap, "FEW_KEYS", limit)
+    stored = cast_catalog(spark, {"Tide": ["Ann"]})
+    key = overlap.matching_movies(stored.movie).first().movie_key
+    casts = {-65: ["Ann", "Bo"], -1: ["Bo"], 0: [], 63: ["Bo", "Cy"], 2**40: ["Di"]}
+    records = [(seq, key, [], [], cast) for seq, cast in casts.items()]
+    fed = spark.createDataFrame(records, SCHEMA.replace("movie_key string", "movie_key binary"))
+    marked = overlap.mark_applied(fed, stored)
+    assert sorted(rows(marked, "src_seq", "applied")) == [(seq, seq not in (-65, 63)) for seq in casts]

@@ -59,3 +59,7 @@ def test_loadings_add_up_over_common_and_rare_words(spark, monkeypatch, common_w
 
 def test_a_stream_of_merges_moves_packed_keys(bytes_per_row):
     assert bytes_per_row(JOBS["stream_upsert"]) < 3000
+
+
+def test_overlaps_with_stored_links_are_found_in_few_passes(bytes_per_row):
+    assert bytes_per_row(JOBS["upsert_skip_overlap"]) < 1500
