@@ -63,3 +63,7 @@ def test_a_stream_of_merges_moves_packed_keys(bytes_per_row):
 
 def test_overlaps_with_stored_links_are_found_in_few_passes(bytes_per_row):
     assert bytes_per_row(JOBS["upsert_skip_overlap"]) < 1500
+
+
+def test_stored_views_shuffle_only_the_links_of_their_subject(bytes_per_row):
+    assert bytes_per_row(JOBS["lasting_catalog"]) < 1700
