@@ -6,6 +6,7 @@ import pytest
 
 from reelsmith.jobs import JOBS
 from reelsmith.learning import themes
+from reelsmith.loader import create_catalog, load_in_increments
 from tests.helpers import assert_same_rows, rows, write_folder
 from tests.traffic import FEED_ROWS, film_tables, moved_bytes, task_metrics
 
@@ -67,3 +68,12 @@ def test_overlaps_with_stored_links_are_found_in_few_passes(bytes_per_row):
 
 def test_stored_views_shuffle_only_the_links_of_their_subject(bytes_per_row):
     assert bytes_per_row(JOBS["lasting_catalog"]) < 1700
+
+
+def test_increments_write_dense_tables(bytes_per_row, tmp_path):
+    def load(spark, data_dir):
+        store = create_catalog(spark, str(tmp_path / "catalog"))
+        load_in_increments(store, "feed", spark.read.parquet(f"{data_dir}/movie_feed.parquet"), 3)
+        return store.read("movie")
+
+    assert bytes_per_row(load) < 1700
