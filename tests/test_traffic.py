@@ -77,3 +77,7 @@ def test_increments_write_dense_tables(bytes_per_row, tmp_path):
         return store.read("movie")
 
     assert bytes_per_row(load) < 1700
+
+
+def test_links_are_listed_through_digests(bytes_per_row):
+    assert bytes_per_row(JOBS["upsert_links"]) < 1700
