@@ -81,3 +81,7 @@ def test_increments_write_dense_tables(bytes_per_row, tmp_path):
 
 def test_links_are_listed_through_digests(bytes_per_row):
     assert bytes_per_row(JOBS["upsert_links"]) < 1700
+
+
+def test_a_first_load_marks_skipped_rows_where_they_lie(bytes_per_row):
+    assert bytes_per_row(JOBS["load_skip_overlap"]) < 1300
