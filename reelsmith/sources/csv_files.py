@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions import csv_text
 from reelsmith.model import FEED_CELLS
-from reelsmith.runtime import materialize
+from reelsmith.runtime import materialize, session_settings
 from reelsmith.sources.filesystem import Location, without_wildcards
 
 WHOLE_FILE_BYTES = 16 * 2**20
@@ -208,6 +208,11 @@ def scanned_file_name() -> Column:
     return F.expr(f"{_FILE_NAME} AS file_name")
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """With these Spark looks up named files with a task for each core, not with a task and a report for each file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 def parse_files(
     spark: SparkSession,
     path: str,
@@ -222,9 +227,10 @@ def parse_files(
     size = F.when(~F.col("_metadata.file_name").rlike(_COMPRESSED), F.col("_metadata.file_size"))
     large = F.coalesce(size > whole_file_bytes, F.lit(True))
 
-    texts = spark.read.text(paths, wholetext=True).where(~large)
+    with session_settings(spark, listing_settings(spark)):
+        texts = spark.read.text(paths, wholetext=True).where(~large)
+        lines = spark.read.text(paths, lineSep="\n").where(large)
     parsed = parse_texts(texts.select(name, F.col("value").alias("csv_text")))
-    lines = spark.read.text(paths, lineSep="\n").where(large)
     if lines.isEmpty():
         return parsed
     lines = lines.select(name, F.col("_metadata.file_block_start").alias("split_start"), size.alias("size"), "value")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsmith.loader import LoadOptions, load_feed
@@ -21,6 +23,24 @@ STAGING_SCHEMAS = {
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _arriving_names(spark: SparkSession, inbox: str, max_batch_files: int) -> DataFrame:
+    """A stream with the ``file_name`` of each new file.
+
+    A file source looks up every batch's files under the live settings of the session that defined it. It is
+    therefore defined in a session of its own, and handed to the caller's through a view.
+    """
+    session, view = spark.newSession(), f"arrivals_{uuid.uuid4().hex}"
+    for key, value in {**spark.conf.getAll, **csv_files.listing_settings(spark)}.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    reader = session.readStream.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
+    reader.load(inbox, "binaryFile", _FILE_SCHEMA).select(csv_files.scanned_file_name()).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("file_name")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def start_csv_staging(
     inbox: str,
     store: TableStore,
@@ -33,8 +53,6 @@ def start_csv_staging(
     The stream carries only the names of new files, so that a large one can be parsed in pieces.
     """
     store.create(STAGING_SCHEMAS)
-    reader = store.spark.readStream.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
-    arrivals = reader.load(inbox, "binaryFile", _FILE_SCHEMA)
 
     def commit(files: DataFrame, base: Version, batch: Batch) -> None:
         names = [row.file_name for row in files.collect()]
@@ -42,7 +60,7 @@ def start_csv_staging(
         tables = {"staging": clean(csv_files.records(parsed), options), "unstaged_files": csv_files.refusals(parsed)}
         store.commit(base, append=tables, batch=batch)
 
-    return start_committing(arrivals.select(csv_files.scanned_file_name()), store, checkpoint, commit)
+    return start_committing(_arriving_names(store.spark, inbox, max_batch_files), store, checkpoint, commit)
 
 
 def unstaged_files(inbox: str, store: TableStore) -> DataFrame:

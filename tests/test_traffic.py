@@ -7,6 +7,7 @@ import pytest
 from reelsmith.jobs import JOBS
 from reelsmith.learning import themes
 from reelsmith.loader import create_catalog, load_in_increments
+from tests.awkward import HEADER
 from tests.helpers import assert_same_rows, rows, write_folder
 from tests.traffic import FEED_ROWS, film_tables, moved_bytes, task_metrics
 
@@ -85,3 +86,13 @@ def test_links_are_listed_through_digests(bytes_per_row):
 
 def test_a_first_load_marks_skipped_rows_where_they_lie(bytes_per_row):
     assert bytes_per_row(JOBS["load_skip_overlap"]) < 1300
+
+
+def test_watched_files_do_not_each_get_a_task(spark, tmp_path):
+    files = [(number, f"{number}.csv", f"{HEADER}\nFilm {number}\n") for number in range(450)]
+    data_dir = write_folder(tmp_path / "data", feed_files=files)
+
+    def run():
+        assert JOBS["stream_csv_folder"](spark, data_dir).count() == len(files)
+
+    assert len(task_metrics(spark, tmp_path / "log", run)) < len(files) / 2
