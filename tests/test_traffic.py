@@ -96,3 +96,7 @@ def test_watched_files_do_not_each_get_a_task(spark, tmp_path):
         assert JOBS["stream_csv_folder"](spark, data_dir).count() == len(files)
 
     assert len(task_metrics(spark, tmp_path / "log", run)) < len(files) / 2
+
+
+def test_merged_links_are_counted_through_digests(bytes_per_row):
+    assert bytes_per_row(JOBS["upsert_feed"]) < 1500
