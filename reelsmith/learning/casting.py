@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.learning.split import TRAINING_END, is_older
 from reelsmith.model import ACTOR, DIRECTOR, Catalog, union_all
+from reelsmith.operators.numbering import number_ids, to_ids, to_numbers
 from reelsmith.runtime import materialize, run_together, shuffle_partitions, splittable, spread
 
 PROPAGATION_STEPS = 3
@@ -32,13 +33,16 @@ PRIOR_DIRECTORS = 2
 _PAIR = ["director_id", "actor_id"]
 
 
-def _credits(catalog: Catalog, movies: DataFrame) -> list[DataFrame]:
-    """The distinct director links and actor links of those movies that have both."""
-    links = [catalog.named_links(kind).select("movie_id", kind.id_column).distinct() for kind in (DIRECTOR, ACTOR)]
-    for each in links:
-        movies = movies.join(each.select("movie_id").distinct(), "movie_id")
-    credits = (each.join(splittable(movies.select("movie_id")), "movie_id") for each in links)
-    return run_together(movies.sparkSession, (partial(materialize, rows, "credits") for rows in credits))
+def _credits(catalog: Catalog, movies: DataFrame, actors: DataFrame) -> list[DataFrame]:
+    """The distinct director links and actor links of those numbered movies that have both.
+
+    Movies and actors go by their numbers.
+    """
+    directed = to_numbers(catalog.named_links(DIRECTOR).select("movie_id", "director_id"), movies)
+    acted = to_numbers(catalog.links(ACTOR).select("movie_id", "actor_id"), actors, movies)
+    directed = materialize(directed.distinct(), "directed")
+    acted = materialize(acted.distinct().join(directed.select("movie_id").distinct(), "movie_id"), "credits")
+    return [materialize(directed.join(acted.select("movie_id").distinct(), "movie_id"), "credits"), acted]
 
 
 def _set_digest(member: str) -> Column:
@@ -134,16 +138,21 @@ def favourites(directed: DataFrame, acted: DataFrame, count: int = 10) -> DataFr
         rates = rates.join(readers.select("ranking").distinct(), "ranking", "left_semi")
         depth *= DEEPENING
 
-    offers = union_all(readings).where("is_new").groupBy("cohort", "actor_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("score"), "actor_id"))
+    # A reading offers an actor at most twice, so this many offers hold the best score of each of the best actors.
+    offers = union_all(readings).where("is_new").select("cohort", "actor_id", "score", place.alias("place"))
+    offers = offers.where(f"place <= {2 * len(readings) * count}")
+    offers = offers.groupBy("cohort", "actor_id").agg(F.max("score").alias("score"))
     best = splittable(offers.withColumn("place", place).where(f"place <= {count}"))
     return best.join(cohorts, "cohort").select("director_id", "place", "actor_id", "score")
 
 
 def suggest_cast(catalog: Catalog, training_end: date = TRAINING_END, count: int = 10) -> DataFrame:
     """For each director of the older movies, the ``count`` best-scoring actors they have not worked with."""
-    suggested = favourites(*_credits(catalog, catalog.movie.where(is_older(training_end))), count)
-    return materialize(suggested, "suggestions")
+    movies = number_ids(catalog.movie.where(is_older(training_end)), "movie_id")
+    actors = number_ids(catalog.entities(ACTOR), "actor_id")
+    suggested = favourites(*_credits(catalog, movies, actors), count)
+    return materialize(to_ids(suggested, actors, "actor_id"), "suggestions")
 
 
 def found_pairs(suggested: DataFrame, catalog: Catalog, training_end: date = TRAINING_END) -> Row:
@@ -151,8 +160,10 @@ def found_pairs(suggested: DataFrame, catalog: Catalog, training_end: date = TRA
 
     Pairs are counted between cohorts and multiplied out by their members.
     """
-    directed, acted = _credits(catalog, catalog.movie)
-    ages = catalog.movie.select("movie_id", is_older(training_end).alias("older"))
+    movies, actors = number_ids(catalog.movie, "movie_id"), number_ids(catalog.entities(ACTOR), "actor_id")
+    directed, acted = _credits(catalog, movies, actors)
+    ages = to_numbers(catalog.movie.select("movie_id", is_older(training_end).alias("older")), movies)
+    suggested = to_numbers(suggested.select(*_PAIR), actors)
     (_, crews), (_, casts) = run_together(
         suggested.sparkSession, [partial(_cohorts, directed, "director_id"), partial(_cohorts, acted, "actor_id")]
     )

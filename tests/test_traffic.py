@@ -100,3 +100,7 @@ def test_watched_files_do_not_each_get_a_task(spark, tmp_path):
 
 def test_merged_links_are_counted_through_digests(bytes_per_row):
     assert bytes_per_row(JOBS["upsert_feed"]) < 1500
+
+
+def test_cast_suggestions_move_numbers_for_ids(bytes_per_row):
+    assert bytes_per_row(JOBS["suggest_cast"]) < 1100
