@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.model import ACTOR, DIRECTOR, Catalog, per_kind
+from reelsmith.model import ACTOR, DIRECTOR, Catalog, per_kind, union_all
 from reelsmith.operators import set_overlap
 from reelsmith.operators.analytics import active_years, total_gross
 from reelsmith.operators.components import name_groups
+from reelsmith.operators.numbering import number_ids, to_ids, to_numbers
 from reelsmith.operators.walks import open_network
 from reelsmith.runtime import materialize, run_together, splittable
 
@@ -52,8 +53,12 @@ def costar_pairs(catalog: Catalog, min_movies: int = 2) -> DataFrame:
 
 def similar_movies(catalog: Catalog, min_people: int = 3, top: int = 5) -> DataFrame:
     """For each movie, the others with the most similar set of directors and actors."""
-    nearest = set_overlap.nearest_sets(_people(catalog).toDF("owner", "element"), min_people, top)
-    return nearest.selectExpr(
+    movies, members = number_ids(catalog.movie, "movie_id"), []
+    for role, kind in enumerate((DIRECTOR, ACTOR)):
+        links = to_numbers(catalog.links(kind), number_ids(catalog.entities(kind), kind.id_column), movies)
+        members.append(links.selectExpr("movie_id AS owner", f"2 * {kind.id_column} + {role} AS element"))
+    nearest = set_overlap.nearest_sets(union_all(members), min_people, top)
+    return to_ids(nearest, movies, "left_id", "right_id").selectExpr(
         "left_id AS movie_id", "place", "right_id AS similar_id", "shared AS shared_people", "similarity"
     )
 

@@ -104,3 +104,7 @@ def test_merged_links_are_counted_through_digests(bytes_per_row):
 
 def test_cast_suggestions_move_numbers_for_ids(bytes_per_row):
     assert bytes_per_row(JOBS["suggest_cast"]) < 1100
+
+
+def test_the_search_for_similar_movies_moves_numbers_for_ids(bytes_per_row):
+    assert bytes_per_row(JOBS["similar_movies"]) < 1000
