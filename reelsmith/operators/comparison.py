@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.keys import digest
 from reelsmith.functions.numbers import nan_to_null
 from reelsmith.model import KINDS, MEASURES, Catalog, conform, union_all
 from reelsmith.runtime import splittable
@@ -18,10 +19,11 @@ def _entries(catalog: Catalog) -> DataFrame:
     """The identity of every movie, entity and sound link, and the compared ``fields`` of the movies."""
     movies = catalog.movie.withColumns({"title_key": F.lower("title"), "rating": nan_to_null("rating")})
     tables = {"movie": movies.withColumn("fields", F.struct(*COMPARED_FIELDS))}
+    titles = movies.select(digest("movie_id").alias("movie"), "title_key", "year_start")
     for kind in KINDS:
-        pairs = splittable(catalog.links(kind).select("movie_id", kind.id_column).distinct())
+        pairs = splittable(catalog.digested_links(kind).distinct())
         tables[kind.name] = catalog.entities(kind)
-        tables[kind.link_table] = pairs.join(catalog.entities(kind), kind.id_column).join(movies, "movie_id")
+        tables[kind.link_table] = pairs.join(catalog.digested_names(kind), "entity").join(titles, "movie")
     schema = {**_IDENTITY, "fields": tables["movie"].schema["fields"].dataType.simpleString()}
     return union_all(conform(rows.withColumn("table_name", F.lit(table)), schema) for table, rows in tables.items())
 

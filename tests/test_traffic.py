@@ -108,3 +108,7 @@ def test_cast_suggestions_move_numbers_for_ids(bytes_per_row):
 
 def test_the_search_for_similar_movies_moves_numbers_for_ids(bytes_per_row):
     assert bytes_per_row(JOBS["similar_movies"]) < 1000
+
+
+def test_catalogs_are_compared_through_digests(bytes_per_row):
+    assert bytes_per_row(JOBS["compare_catalogs"]) < 1600
