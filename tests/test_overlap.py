@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from reelsmith import loader
+from reelsmith.model import ACTOR
 from reelsmith.operators import overlap
 from reelsmith.plans import loading
 from reelsmith.statements import statement
 from tests import brute_force
-from tests.helpers import assert_same_rows, cast_catalog, read_folder, rows, run_sql, write_folder
+from tests.helpers import assert_same_rows, cast_catalog, make_feed, read_folder, rows, run_sql, write_folder
 
 SCHEMA = "src_seq bigint, movie_key string, genres array<string>, directors array<string>, actors array<string>"
 
@@ -86,3 +88,25 @@ def test_long_and_short_movies_are_decided_alike_without_a_walk(spark, monkeypat
     fed = spark.createDataFrame(records, SCHEMA.replace("movie_key string", "movie_key binary"))
     marked = overlap.mark_applied(fed, stored)
     assert sorted(rows(marked, "src_seq", "applied")) == [(seq, seq not in (-65, 63)) for seq in casts]
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_movies_with_one_or_more_applied_rows_get_each_link_once(spark, monkeypatch, tmp_path, limit):
+    monkeypatch.setattr(overlap, "GATHERED_LINKS", limit)
+    records = [
+        *[(1, "Tide", "1", "Stars: Ann, Bo, Ann")] * 2,
+        (2, "TIDE", "2", "Stars: Bo, Cy"),
+        (3, "Dock", "3", "Stars: Ann"),
+        (4, "DOCK", "4", "Director: Ann | Stars: Di"),
+        (5, "dock", "5", "Stars: Di, Ed"),
+        (6, "Void", "6", None),
+    ]
+    feed = make_feed(spark, [dict(zip(("src_seq", "movies", "rating", "stars"), record)) for record in records])
+    store = loader.create_catalog(spark, str(tmp_path / "catalog"))
+    assert loader.load_feed(store, feed, loading.SKIP_OVERLAP).successful == len(records)
+
+    catalog = store.catalog()
+    casts = rows(catalog.named_links(ACTOR).join(catalog.movie, "movie_id"), "title", "name")
+    assert sorted(rows(catalog.movie, "title", "rating")) == [("Dock", 4.0), ("Tide", 1.0), ("Void", 6.0)]
+    assert sorted(casts) == [("Dock", "Ann"), ("Dock", "Di"), ("Tide", "Ann"), ("Tide", "Bo")]
+    assert sorted(rows(catalog.entities(ACTOR), "name")) == [("Ann",), ("Bo",), ("Di",)]

@@ -7,6 +7,7 @@ import pytest
 from reelsmith.jobs import JOBS
 from reelsmith.learning import themes
 from reelsmith.loader import create_catalog, load_in_increments
+from reelsmith.plans.loading import SKIP_OVERLAP, loaded_store
 from tests.awkward import HEADER
 from tests.helpers import assert_same_rows, rows, write_folder
 from tests.traffic import FEED_ROWS, film_tables, moved_bytes, task_metrics
@@ -88,6 +89,13 @@ def test_a_first_load_marks_skipped_rows_where_they_lie(bytes_per_row):
     assert bytes_per_row(JOBS["load_skip_overlap"]) < 1300
 
 
+def test_movies_with_one_applied_row_are_written_without_a_shuffle(bytes_per_row):
+    def load(spark, data_dir):
+        return loaded_store(spark, data_dir, options=SKIP_OVERLAP).read("movie")
+
+    assert bytes_per_row(load) < 650
+
+
 def test_watched_files_do_not_each_get_a_task(spark, tmp_path):
     files = [(number, f"{number}.csv", f"{HEADER}\nFilm {number}\n") for number in range(450)]
     data_dir = write_folder(tmp_path / "data", feed_files=files)
