@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from reelsmith.llm import jobs
 from tests.helpers import assert_same_rows, rows
-from tests.llm import test_decontamination, test_personal_data, test_repeats
+from tests.llm import test_decontamination, test_personal_data, test_repeats, test_shared_passages
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,8 @@ def test_repeated_passage_digests(spark, sample_dir, texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), test_repeats.brute_force(texts.values(), 400))
     ]
+    shared = [sum(b - a for a, b in spans) for spans in test_shared_passages.brute_force(texts.values(), 51)]
+    expected = [(*row, words > 0, words) for row, words in zip(expected, shared)]
     assert_same_rows(rows(jobs.repeated_passages(spark, sample_dir)), expected)
 
 
